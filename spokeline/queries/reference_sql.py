@@ -1,0 +1,42 @@
+"""What the queries return, stated a second time in plain SQL for DuckDB.
+
+``sql/<query>.sql`` reads the stored tables by name. It may use the terms in ``sql/terms``, such
+as ``valid_trips``, as if they were tables. The tests compare each query with its statement.
+"""
+
+import re
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def reference_sql() -> dict[str, str]:
+    """A self-contained statement for every query that has one."""
+    folder = files(__package__) / "sql"
+    terms = _statements(folder / "terms")
+    return {name: with_terms(statement, terms) for name, statement in _statements(folder).items()}
+
+
+def with_terms(statement: str, terms: dict[str, str] | None = None) -> str:
+    """The statement, preceded by the definitions of the terms that it uses."""
+    terms = terms or _statements(files(__package__) / "sql" / "terms")
+    definitions = [f"{name} AS (\n{terms[name]})" for name in _terms_used(statement, terms)]
+    if not definitions:
+        return statement
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"
+
+
+def _terms_used(statement: str, terms: dict[str, str]) -> list[str]:
+    """The terms that a statement needs, each after those that it needs itself."""
+    used: list[str] = []
+    for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
+        if name in terms:
+            used += [*_terms_used(terms[name], terms), name]
+    return list(dict.fromkeys(used))
+
+
+def _statements(folder: Traversable) -> dict[str, str]:
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name)
+        if entry.name.endswith(".sql")
+    }
