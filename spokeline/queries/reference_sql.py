@@ -1,42 +1,54 @@
 """What the queries return, stated a second time in plain SQL for DuckDB.
 
-``sql/<query>.sql`` reads the stored tables by name. It may use the terms in ``sql/terms``, such
-as ``valid_trips``, as if they were tables. The tests compare each query with its statement.
+``sql/<query>.sql`` reads the stored tables by name, and may use the terms in ``sql/terms``, such
+as ``valid_trips``, as if they were tables. Trips come from ``raw_trips`` unless the file has a
+line ``-- trips: <term>``. The tests compare each query with its statement.
 """
 
 import re
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
+from string import Template
+
+_SQL_FOLDER = Path(__file__).parent / "sql"
+
+# Arguments for DuckDB's regular expression functions.
+_PATTERNS = {
+    "not_blank": (
+        r"'[^\x09-\x0D\x1C-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
+        r"\x{2028}\x{2029}\x{205F}\x{3000}]'"
+    ),
+    "clock_time": r"'^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$'",
+    "padding": r"'^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'",
+    "utf16_order": r"'([\x{E000}-\x{FFFF}])', chr(1114111) || '\1', 'g'",
+}
 
 
 def reference_sql() -> dict[str, str]:
     """A self-contained statement for every query that has one."""
-    folder = files(__package__) / "sql"
-    terms = _statements(folder / "terms")
-    return {name: with_terms(statement, terms) for name, statement in _statements(folder).items()}
+    return {name: with_terms(statement) for name, statement in _statements(_SQL_FOLDER).items()}
 
 
-def with_terms(statement: str, terms: dict[str, str] | None = None) -> str:
+def with_terms(statement: str) -> str:
     """The statement, preceded by the definitions of the terms that it uses."""
-    terms = terms or _statements(files(__package__) / "sql" / "terms")
-    definitions = [f"{name} AS (\n{terms[name]})" for name in _terms_used(statement, terms)]
-    if not definitions:
-        return statement
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"
+    source = re.search(r"^-- trips: (\w+)$", statement, re.MULTILINE)
+    values = {**_PATTERNS, "trips": source[1] if source else "raw_trips"}
+    terms = {
+        name: Template(text).safe_substitute(values)
+        for name, text in _statements(_SQL_FOLDER / "terms").items()
+    }
+    statement = Template(statement).safe_substitute(values)
+    definitions = ",\n".join(f"{name} AS (\n{terms[name]})" for name in _needed(statement, terms))
+    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
-def _terms_used(statement: str, terms: dict[str, str]) -> list[str]:
+def _needed(statement: str, terms: dict[str, str]) -> list[str]:
     """The terms that a statement needs, each after those that it needs itself."""
     used: list[str] = []
     for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
         if name in terms:
-            used += [*_terms_used(terms[name], terms), name]
+            used += [*_needed(terms[name], terms), name]
     return list(dict.fromkeys(used))
 
 
-def _statements(folder: Traversable) -> dict[str, str]:
-    return {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name)
-        if entry.name.endswith(".sql")
-    }
+def _statements(folder: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}

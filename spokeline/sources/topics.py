@@ -71,23 +71,18 @@ class FolderTopics:
 
     def read(self, *topics: str) -> DataFrame:
         """All messages that the topics hold now. A topic never written to is empty."""
-        return self._scan(self.spark.read, topics)
+        # The commits are named one by one: Spark takes two scans of one path for the same data.
+        logs = []
+        for topic in topics:
+            folder = self._folder(topic).create()
+            commits = [f"{folder.path}/{name}" for name in folder.names()]
+            logs.append(_stored_log(self.spark.read, topic, commits or folder.path))
+        return reduce(DataFrame.unionByName, logs)
 
     def stream(self, *topics: str) -> DataFrame:
         """The topics as a stream, from their earliest message."""
-        return self._scan(self.spark.readStream.options(**self._stream_options), topics)
-
-    def _scan(
-        self, reader: DataFrameReader | DataStreamReader, topics: tuple[str, ...]
-    ) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in _STORED_TYPES.items())
-        reader = reader.schema(schema).option("recursiveFileLookup", "true")
-        logs = [
-            reader.parquet(self._folder(topic).create().path).select(
-                F.lit(topic).alias("topic"), "*"
-            )
-            for topic in topics
-        ]
+        reader = self.spark.readStream.options(**self._stream_options)
+        logs = [_stored_log(reader, topic, self._folder(topic).create().path) for topic in topics]
         return reduce(DataFrame.unionByName, logs)
 
     def _folder(self, topic: str) -> Folder:
@@ -96,6 +91,14 @@ class FolderTopics:
         return self._root.child(topic)
 
 
+def _stored_log(
+    reader: DataFrameReader | DataStreamReader, topic: str, paths: str | list[str]
+) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in _STORED_TYPES.items())
+    log = reader.load(paths, "parquet", schema, recursiveFileLookup=True)
+    return log.select(F.lit(topic).alias("topic"), "*")
+
+
 def _with_log_places(messages: DataFrame, commit_id: str) -> DataFrame:
     """Give the messages the stored columns that they lack.
 
