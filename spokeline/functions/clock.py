@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 # Seconds from the first clock time, 0001-01-01 00:00:00, to the end of the year 9999.
@@ -30,7 +31,7 @@ def to_seconds(time: Column) -> Column:
 def to_microseconds(time: Column) -> Column:
     """Like ``to_seconds``, for times that have fractions of a second."""
     seconds = (time - moment(_FIRST_CLOCK_TIME)).cast("decimal(18, 6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return (seconds * MICROSECONDS).cast("bigint")
 
 
 def from_seconds(seconds: Column) -> Column:

@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def computed_once(value: Column) -> Column:
-    """Generator: the value itself, evaluated once per row.
+def computed_once(**columns: Column) -> Column:
+    """Generator: the given columns, each evaluated once per row.
 
     Spark pushes a filter through a projection by copying the expression into it, so a parsed
     value would be parsed again for every condition on it. Filters do not cross a generator.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))

@@ -20,12 +20,15 @@ _WHITE_SPACE = "".join(
     chr(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1)
 )
 _SPACE_AND_CONTROLS = "".join(chr(point) for point in range(0x21))
-_ORDER_ENCODING = "UTF-16BE"
+
+FINGERPRINT = "STRUCT<high: BIGINT, low: BIGINT>"
 
 
 def is_filled(text: Column | str) -> Column:
     """True if the text has a character that is not white space; false for null."""
-    return F.isnotnull(text) & (F.ltrim(text, F.lit(_WHITE_SPACE)) != "")
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly all text starts with a visible ASCII character, which is much cheaper to test.
+    return text.isNotNull() & (text.between("!", "~") | (F.ltrim(text, F.lit(_WHITE_SPACE)) != ""))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -58,7 +61,7 @@ def name_order(name: Column | str) -> Column:
 
     Spark's own string order is by code point, which places emoji differently.
     """
-    return F.encode(name, _ORDER_ENCODING)
+    return F.encode(name, "UTF-16BE")
 
 
 def smallest_name(name: Column | str) -> Column:
@@ -66,10 +69,11 @@ def smallest_name(name: Column | str) -> Column:
     return F.min_by(name, name_order(name))
 
 
-def digest(*texts: Column) -> Column:
-    """A SHA-256 fingerprint of the texts, so that a shuffle can carry 32 bytes in their place.
+def fingerprint(*texts: Column) -> Column:
+    """A 128-bit hash of the texts, so that a shuffle can carry 16 bytes in their place.
 
-    The lengths are hashed too: null differs from empty text, and ("ab", "c") from ("a", "bc").
+    Among a trillion different rows, the chance that any two collide is about one in 10^15.
     """
-    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string") for text in texts]
-    return F.unhex(F.sha2(F.concat_ws(":", *lengths, *texts), 256))
+    # Spark's hash skips nulls, so ("a", null) would otherwise equal (null, "a").
+    parts = [part for text in texts for part in (text.isNull(), text)]
+    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])

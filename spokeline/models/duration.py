@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.clock import is_weekend
 from spokeline.functions.text import ascii_lower, or_empty, trimmed
-from spokeline.operators.lookup import join_lookup
+from spokeline.operators.lookup import Lookup, join_lookup
 from spokeline.operators.trips import ROUTE, has_route
-from spokeline.sources.folders import Folder
-from spokeline.sources.scratch import StoredTable, materialize, scratch_scope
+from spokeline.sources.scratch import materialize, scratch_scope
 
 
 class _Effect(NamedTuple):
@@ -39,9 +38,6 @@ _FEATURES = [key for effect in _EFFECTS for key in effect.keys]
 
 def train(trips: DataFrame, path: str) -> None:
     """Learn from timed trips, in one pass over them, and store the model in a new folder."""
-    folder = Folder(trips.sparkSession, path)
-    if folder.exists():
-        raise FileExistsError(folder.path)
     with scratch_scope():
         cells = materialize(
             _with_features(trips)
@@ -51,16 +47,18 @@ def train(trips: DataFrame, path: str) -> None:
         unexplained = F.sum(F.col("trips") * (F.col("log_mean") - F.col("log_estimate")))
         for effect in _EFFECTS:
             size = unexplained / (F.sum("trips") + effect.prior_trips)
-            values = cells.groupBy(*effect.keys).agg(size.alias("effect"))
-            cells = _add_effect(cells, effect, StoredTable.write(values, folder.child(effect.name)))
+            values = Lookup.store(cells.groupBy(*effect.keys).agg(size.alias("effect")))
+            values.rows.write.parquet(f"{path}/{effect.name}")
+            cells = _add_effect(cells, effect, values)
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_sec`` to timed trips, from their stations, start time and user type."""
-    folder = Folder(trips.sparkSession, path)
     scored = _with_features(trips)
     for effect in _EFFECTS:
-        scored = _add_effect(scored, effect, StoredTable.open(folder.child(effect.name)))
+        schema = scored.select(*effect.keys).schema.add("effect", "double")
+        values = trips.sparkSession.read.schema(schema).parquet(f"{path}/{effect.name}")
+        scored = _add_effect(scored, effect, Lookup.measure(values))
     predicted = F.greatest(F.expm1("log_estimate"), F.lit(0.0))
     return scored.select(*trips.columns, predicted.alias("predicted_sec"))
 
@@ -79,7 +77,7 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def _add_effect(rows: DataFrame, effect: _Effect, values: StoredTable) -> DataFrame:
+def _add_effect(rows: DataFrame, effect: _Effect, values: Lookup) -> DataFrame:
     estimate = F.col("log_estimate") + F.coalesce("effect", F.lit(0.0))
     joined = join_lookup(rows, values, effect.keys, "left")
     return joined.withColumn("log_estimate", estimate).drop("effect")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import join_lookup
 from spokeline.operators.trips import has_start, trip_count
-from spokeline.sources.scratch import materialize, materialize_observed
+from spokeline.sources.scratch import materialize
 
 CLUSTERS = 3
 MIN_TRIPS = 24
@@ -28,15 +28,15 @@ def cluster_stations(
     """
     hour = F.hour("started_at")
     shares = [F.count_if(F.col("hour") == start) / F.count("*") for start in _HOURS]
-    profiles, totals = materialize_observed(
+    profiles = materialize(
         trips.where(has_start())
         .select(F.col("fromStation").alias("station"), hour.alias("hour"))
         .groupBy("station")
         .agg(trip_count(), F.array(*shares).alias("profile"))
-        .where(F.col("tripCount") >= min_trips),
-        stations=F.count("*"),
+        .where(F.col("tripCount") >= min_trips)
     )
-    if totals["stations"]:
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         assigned = _best_kmeans(vectors, clusters, restarts).transform(vectors).drop("features")
         assigned = _fill_empty_clusters(materialize(assigned), clusters)
@@ -47,7 +47,8 @@ def cluster_stations(
 
 def _best_kmeans(vectors: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(vectors)
+        kmeans = KMeans(k=clusters, initSteps=clusters + 1, seed=seed, predictionCol="cluster")
+        return kmeans.fit(vectors)
 
     with ThreadPoolExecutor(restarts) as pool:
         return min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)

@@ -1,34 +1,61 @@
 """Joining many rows to a table of one row per key, when a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.sources.scratch import StoredTable, materialize, store
+from spokeline.sources.scratch import materialize_observed
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# The session setting that limits a broadcast lookup, in bytes of uncompressed rows.
+BROADCAST_LIMIT_SETTING = "spark.spokeline.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+_FIELD_OVERHEAD_BYTES = 16
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table and its measured size. File sizes would hide how far it expands in memory."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "Lookup":
+        """Write the rows to scratch space, measuring them on the way."""
+        stored, totals = materialize_observed(rows, size_bytes=_size_bytes(rows))
+        return cls(stored, totals["size_bytes"])
+
+    @classmethod
+    def measure(cls, stored: DataFrame) -> "Lookup":
+        """Measure a table that is stored already."""
+        return cls(stored, stored.agg(_size_bytes(stored)).first()[0])
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.size_bytes == 0
+
+
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame | StoredTable,
-    keys: Sequence[str],
-    how: JoinType = "inner",
-    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` without sending all rows of a key to one task.
 
-    The lookup table is stored and measured. If it is small it is broadcast and the rows do not
-    move; otherwise the join is salted.
+    If the lookup measures small it is broadcast and the rows do not move. Otherwise the join is
+    salted.
     """
-    stored = lookup if isinstance(lookup, StoredTable) else store(lookup)
-    if stored.size_bytes <= broadcast_limit_bytes:
-        return rows.join(F.broadcast(stored.rows), list(keys), how)
-    return _salted_join(rows, stored.rows, list(keys), how)
+    if not isinstance(lookup, Lookup):
+        lookup = Lookup.store(lookup)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if lookup.size_bytes <= limit:
+        return rows.join(F.broadcast(lookup.rows), list(keys), how)
+    return _salted_join(rows, lookup.rows, list(keys), how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
@@ -48,8 +75,17 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinT
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more rows than an even shuffle partition: fewer than there are partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    even_share = (counts.agg(F.sum("_rows")).first()[0] or 1) / partitions
+    counts, totals = materialize_observed(
+        rows.groupBy(*keys).agg(F.count("*").alias("_rows")), row_count=F.sum("_rows")
+    )
+    even_share = (totals["row_count"] or 1) / partitions
     return counts.where(F.col("_rows") > even_share).select(
         *keys, F.ceil(F.col("_rows") / even_share).alias("_salts")
     )
+
+
+def _size_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about the memory that the rows take, erring on the large side."""
+    texts = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
+    row_bytes = F.octet_length(texts) + _FIELD_OVERHEAD_BYTES * len(rows.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))

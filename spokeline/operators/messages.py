@@ -51,8 +51,8 @@ def parse_trips(messages: DataFrame, *extra_fields: str) -> DataFrame:
     schema = ", ".join(f"{name} STRING" for name in (*fields, _UNREADABLE))
     parsed = F.col("_parsed")
     is_object = parsed.isNotNull() & parsed[_UNREADABLE].isNull()
-    return messages.withColumn(
-        "_parsed", computed_once(F.from_json("msg_value", schema, _STRICT_JSON))
+    return messages.select(
+        "*", computed_once(_parsed=F.from_json("msg_value", schema, _STRICT_JSON))
     ).select(
         *messages.columns,
         is_object.alias("is_object"),

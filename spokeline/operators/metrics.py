@@ -38,32 +38,50 @@ ALL_TALLIES = tuple(Tally)
 def tally(
     trips: DataFrame, kinds: Sequence[Tally] = ALL_TALLIES, extra_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Sum valid trips into (day, kind, station, count, total_duration_sec) rows.
+    """Sum valid trips into (day, station, kind, count, total_duration_sec) rows.
 
-    Every trip counts under ``TRIPS``, with an empty station. One with a start station counts
-    there under ``DEPARTURES``. One with both stations counts at each under ``TRAFFIC``, on its
-    start day, so a round trip counts twice.
+    Every trip counts under ``TRIPS``, which has an empty station and the total duration. One
+    with a start station counts there under ``DEPARTURES``. One with both stations counts at each
+    under ``TRAFFIC``, on its start day, so a round trip counts twice.
     """
-    counted_at = {
-        Tally.TRIPS: [F.lit("")],
-        Tally.DEPARTURES: [F.when(has_start(), F.col("fromStation"))],
-        Tally.TRAFFIC: [
-            F.when(has_route(), F.col("fromStation")),
-            F.when(has_route(), F.col("toStation")),
-        ],
-    }
-    marks = [
-        F.struct(F.lit(kind.value).alias("kind"), station.alias("station"))
-        for kind in kinds
-        for station in counted_at[kind]
-    ]
-    return (
+    # A trip leaves up to three marks, and one sum over them serves all kinds.
+    marks = []
+    if Tally.TRIPS in kinds:
+        marks.append(_mark(F.lit(""), starts=True, routed=F.lit(False)))
+    if Tally.DEPARTURES in kinds or Tally.TRAFFIC in kinds:
+        origin = F.when(has_start(), F.col("fromStation"))
+        marks.append(_mark(origin, starts=True, routed=has_route()))
+    if Tally.TRAFFIC in kinds:
+        destination = F.when(has_route(), F.col("toStation"))
+        marks.append(_mark(destination, starts=False, routed=F.lit(True)))
+    sums = (
         trips.select(*extra_keys, "day", "durationSec", F.inline(F.array(*marks)))
         .where(F.col("station").isNotNull())
-        .groupBy(*extra_keys, "day", "kind", "station")
-        .agg(F.count("*").alias("count"), total_duration())
+        .groupBy(*extra_keys, "day", "station")
+        .agg(
+            F.count_if("starts").alias("starts"),
+            F.count_if("routed").alias("routed"),
+            total_duration(),
+        )
     )
 
+    is_whole_day = F.col("station") == ""
+    counts = {
+        Tally.TRIPS: F.when(is_whole_day, F.col("starts")),
+        Tally.DEPARTURES: F.when(~is_whole_day, F.col("starts")),
+        Tally.TRAFFIC: F.col("routed"),
+    }
+    entries = [
+        F.struct(F.lit(kind.value).alias("kind"), counts[kind].alias("count")) for kind in kinds
+    ]
+    seconds = F.when(is_whole_day, F.col("total_duration_sec")).alias("total_duration_sec")
+    tallies = sums.select(*extra_keys, "day", "station", F.inline(F.array(*entries)), seconds)
+    return tallies.where(F.col("count") > 0)
+
+
+def _mark(station: Column, starts: bool, routed: Column) -> Column:
+    return F.struct(station.alias("station"), F.lit(starts).alias("starts"), routed.alias("routed"))
+
 
 def leading_stations(tallies: DataFrame, size: int = TOP_STATIONS) -> DataFrame:
     """The ``size`` highest tallies of each day and kind, ties going to the smaller name."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeline.sources.scratch import materialize
 
-_SEGMENT = "_segment"
+_RANGE = "_range"
 _PREVIOUS_ROW = -1
 
 
@@ -55,23 +55,23 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     columns: Mapping[str, Running],
-    segment: Column | None = None,
+    segment: str | None = None,
 ) -> DataFrame:
     """Add running aggregates within each group of non-null ``keys``, taken in ``order``.
 
-    ``segment`` must never fall as ``order`` rises, and must bound the rows that share it. If
-    there is no such expression, the rows are cut into ranges of equal size instead.
+    The column ``segment`` must never fall as ``order`` rises, and must bound the rows that share
+    it. Without one, the rows are cut into ranges of equal size. Either way they are read twice,
+    so materialize them first if they are costly to compute.
     """
     if segment is None:
         # Range bounds come from a sample, so they are fixed by storing the outcome.
         ranged = rows.repartitionByRange(*keys, *order)
-        segmented = materialize(ranged.withColumn(_SEGMENT, F.spark_partition_id()))
-    else:
-        segmented = rows.withColumn(_SEGMENT, segment)
+        segmented = materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+        return with_running(segmented, keys, order, columns, _RANGE).drop(_RANGE)
 
-    segment_keys = [*keys, _SEGMENT]
+    segment_keys = [*keys, segment]
     inside = Window.partitionBy(*segment_keys).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(_SEGMENT)
+    across = Window.partitionBy(*keys).orderBy(segment)
     carries, results = [], []
     for name, running in columns.items():
         carry = f"_carried_{name}"
@@ -85,5 +85,5 @@ def with_running(
         carries.append(running.aggregate(part).over(carried_segments).alias(carry))
         results.append(result.alias(name))
 
-    carried = segmented.groupBy(*segment_keys).agg(*carries)
-    return segmented.join(carried, segment_keys).select(*rows.columns, *results)
+    carried = rows.groupBy(*segment_keys).agg(*carries)
+    return rows.join(carried, segment_keys).select(*rows.columns, *results)

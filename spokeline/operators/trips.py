@@ -13,21 +13,18 @@ ROUTE = ("fromStation", "toStation")
 
 def with_trip_values(rows: DataFrame) -> DataFrame:
     """Add what the metrics read: ``day``, ``durationSec``, ``fromStation`` and ``toStation``."""
-    return rows.withColumn("durationSec", computed_once(duration_of("tripduration"))).withColumns(
-        {
-            "day": day_of("start_time"),
-            "fromStation": or_empty("from_station_name"),
-            "toStation": or_empty("to_station_name"),
-        }
+    return rows.select(
+        "*",
+        computed_once(day=day_of("start_time"), durationSec=duration_of("tripduration")),
+        or_empty("from_station_name").alias("fromStation"),
+        or_empty("to_station_name").alias("toStation"),
     )
 
 
 def with_start_clock(rows: DataFrame) -> DataFrame:
     """Add ``started_at`` and ``trip_date``, which are null unless the start is a clock time."""
-    started_at = computed_once(clock_time(F.col("start_time")))
-    return rows.withColumn("started_at", started_at).withColumn(
-        "trip_date", F.col("started_at").cast("date")
-    )
+    clocked = rows.select("*", computed_once(started_at=clock_time(F.col("start_time"))))
+    return clocked.withColumn("trip_date", F.col("started_at").cast("date"))
 
 
 def is_valid() -> Column:

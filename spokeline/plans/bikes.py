@@ -4,65 +4,51 @@ A bike has at most one ride per second, so a stretch of the calendar bounds its
 on single rides is grouped by bike and such a stretch, never by bike alone.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokeline.functions.clock import from_seconds, to_seconds, whole_seconds
+from spokeline.functions.clock import SECONDS_PER_DAY, from_seconds, to_seconds, whole_seconds
 from spokeline.functions.text import is_filled
 from spokeline.operators.ranking import last_per_key
-from spokeline.operators.running import Running, running_max, with_running
+from spokeline.operators.running import running_max, with_running
 from spokeline.operators.trips import ROUTE, has_start, timed_trips, total_duration
 from spokeline.schemas import LOAD_ORDER
 from spokeline.sources.scratch import materialize
 
-_STRETCH_SEC = 32 * 86_400
+_STRETCH_SEC = 32 * SECONDS_PER_DAY
 
 # Widths in seconds of the time cells in which overlapping rides meet, finest first.
 _CELL_WIDTHS = (1 << 10, 1 << 15, 1 << 20)
 
 
-def rides(rows: DataFrame, *columns: str) -> DataFrame:
-    """The last loaded trip of each ``bikeid`` and ``start``, in seconds, with ``columns``."""
-    trips = (
-        timed_trips(rows)
-        .where(is_filled("bikeid"))
-        .select("bikeid", to_seconds(F.col("started_at")).alias("start"), *columns, *LOAD_ORDER)
-    )
-    return last_per_key(trips, ["bikeid", "start"], LOAD_ORDER).drop(*LOAD_ORDER)
-
-
 def usage(rows: DataFrame) -> DataFrame:
     """Each bike's rides, riding time, active days and longest wait between two rides."""
     start = F.col("start")
-    in_stretch = Window.partitionBy("bikeid", "stretch").orderBy("start")
-    date = from_seconds(start).cast("date")
+    day_no = F.floor(start / SECONDS_PER_DAY)
     stretches = (
-        rides(rows, "durationSec")
-        .withColumn("stretch", _stretch())
+        _rides(rows, "durationSec")
         .withColumns(
             {
-                "idle": start - F.lag(start).over(in_stretch) - F.lag("durationSec").over(in_stretch),
-                "opens_date": ~date.eqNullSafe(F.lag(date).over(in_stretch)),
+                "idle": _idle_before("start", "start", "durationSec", _in_stretch()),
+                "opens_day": ~day_no.eqNullSafe(F.lag(day_no).over(_in_stretch())),
             }
         )
         .groupBy("bikeid", "stretch")
         .agg(
             F.count("*").alias("ride_count"),
             total_duration(),
-            F.count_if("opens_date").alias("active_days"),
+            F.count_if("opens_day").alias("active_days"),
             F.min(start).alias("first"),
             F.max(start).alias("last"),
             F.max_by("durationSec", start).alias("last_duration"),
             F.max("idle").alias("idle_within"),
         )
     )
-    in_bike = Window.partitionBy("bikeid").orderBy("stretch")
-    idle_before = F.col("first") - F.lag("last").over(in_bike) - F.lag("last_duration").over(in_bike)
-    longest_idle = F.max(F.greatest("idle_within", "idle_before"))
+    across_stretches = Window.partitionBy("bikeid").orderBy("stretch")
+    idle_between = _idle_before("first", "last", "last_duration", across_stretches)
+    longest_idle = F.max(F.greatest("idle_within", "idle"))
     return (
-        stretches.withColumn("idle_before", idle_before)
+        stretches.withColumn("idle", idle_between)
         .groupBy("bikeid")
         .agg(
             F.sum("ride_count").alias("ride_count"),
@@ -77,51 +63,59 @@ def usage(rows: DataFrame) -> DataFrame:
 
 def relocations(rows: DataFrame) -> DataFrame:
     """Rides that start at another station than the bike's previous ride ended at."""
-    previous_ride = running_max(F.struct("start", "toStation")).before_row()
-    followed = _along_bike(rides(rows, *ROUTE), {"previous": previous_ride})
-    left_at = F.col("previous.toStation")
+    ride, previous, left_at = F.col("ride"), F.col("previous"), F.col("previous.toStation")
     was_moved = has_start() & is_filled(left_at) & (F.col("fromStation") != left_at)
-    return followed.where(was_moved).select(
-        "bikeid",
-        from_seconds(F.col("start")).alias("start_time"),
-        from_seconds(F.col("previous.start")).alias("previous_start_time"),
-        left_at.alias("left_at"),
-        F.col("fromStation").alias("found_at"),
+    is_at_edge = previous.isNull() | F.col("next_start").isNull()
+    candidates = (
+        _rides(rows, *ROUTE)
+        .withColumn("ride", F.struct("start", "toStation"))
+        .withColumns({"previous": F.lag(ride).over(_in_stretch()), "next_start": _next_start()})
+        .where(was_moved | is_at_edge)
+    )
+    # Only the first and last rides of a bike's stretches meet; every other ride stays alone.
+    edges = Window.partitionBy("bikeid", F.when(~is_at_edge, F.col("start"))).orderBy("start")
+    return (
+        candidates.withColumn("previous", F.coalesce(previous, F.lag(ride).over(edges)))
+        .where(was_moved)
+        .select(
+            "bikeid",
+            from_seconds(F.col("start")).alias("start_time"),
+            from_seconds(previous["start"]).alias("previous_start_time"),
+            left_at.alias("left_at"),
+            F.col("fromStation").alias("found_at"),
+        )
     )
 
 
 def overlaps(rows: DataFrame) -> DataFrame:
     """Pairs of one bike's rides in which the later starts before the earlier has ended.
 
-    A ride is listed in the time cells that it spans, at a cell width that suits its duration.
-    It meets only rides that start in those cells while some earlier ride is still under way, so
-    the work follows the number of overlaps and not the square of a bike's rides.
+    A sweep first finds the few rides that overlap any other. Each earlier one is listed in the
+    time cells that it spans, at a cell width that suits its duration, and meets the later ones
+    that start there. So the work follows the overlaps, not the square of a bike's rides.
     """
     start, duration, width = F.col("start"), F.col("durationSec"), F.col("width")
-    end = start + whole_seconds(duration)
-    followed = _along_bike(
-        rides(rows, "durationSec"),
-        {"busy_until": running_max(end).before_row(), "last_start": running_max(start).whole_group()},
-    )
+    involved = _overlapping_rides(rows)
 
     fine, medium, coarse = _CELL_WIDTHS
-    reach = F.least(end - 1, "last_start")
-    span = reach - start
+    span = F.col("reach") - start
+    suited_width = F.when(span < medium, fine).when(span < coarse, medium).otherwise(coarse)
+    spanned_cells = F.sequence(F.floor(start / width), F.floor(F.col("reach") / width))
     earlier = (
-        followed.where(span > 0)
-        .withColumn("width", F.when(span < medium, fine).when(span < coarse, medium).otherwise(coarse))
-        .withColumn("cell", F.explode(F.sequence(F.floor(start / width), F.floor(reach / width))))
+        involved.where("overruns")
+        .withColumn("width", suited_width)
+        .withColumn("cell", F.explode(spanned_cells))
         .select("bikeid", "width", "cell", start.alias("first"), duration.alias("first_duration"))
     )
     later = (
-        followed.where(start < F.col("busy_until"))
+        involved.where("is_overrun")
         .withColumn("width", F.explode(F.lit(list(_CELL_WIDTHS))))
         .select("bikeid", "width", F.floor(start / width).alias("cell"), start, duration)
     )
 
     first_remaining = F.col("first_duration") - (start - F.col("first"))
     return (
-        earlier.join(later, ["bikeid", "width", "cell"])
+        earlier.join(later.hint("merge"), ["bikeid", "width", "cell"])
         .where((start > F.col("first")) & (first_remaining > 0))
         .select(
             "bikeid",
@@ -132,10 +126,49 @@ def overlaps(rows: DataFrame) -> DataFrame:
     )
 
 
-def _along_bike(bike_rides: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-    return with_running(materialize(bike_rides), ["bikeid"], ["start"], columns, _stretch())
+def _overlapping_rides(rows: DataFrame) -> DataFrame:
+    """Rides that may run into a later one, up to the second ``reach``, or that are run into."""
+    start = F.col("start")
+    end = start + whole_seconds(F.col("durationSec"))
+    swept = with_running(
+        materialize(_rides(rows, "durationSec")),
+        ["bikeid"],
+        ["start"],
+        {"busy_until": running_max(end).before_row(), "last": running_max(start).whole_group()},
+        segment="stretch",
+    )
+    reach = F.least(end - 1, "last")
+    next_stretch = (F.col("stretch") + 1) * _STRETCH_SEC
+    marked = swept.select(
+        "bikeid",
+        "start",
+        "durationSec",
+        reach.alias("reach"),
+        (reach >= F.coalesce(_next_start(), next_stretch)).alias("overruns"),
+        (start < F.col("busy_until")).alias("is_overrun"),
+    )
+    return materialize(marked.where(F.col("overruns") | F.col("is_overrun")))
+
+
+def _rides(rows: DataFrame, *columns: str) -> DataFrame:
+    """The last loaded trip of each ``bikeid`` and ``start``, in seconds, with ``columns``."""
+    trips = (
+        timed_trips(rows)
+        .where(is_filled("bikeid"))
+        .select("bikeid", to_seconds(F.col("started_at")).alias("start"), *columns, *LOAD_ORDER)
+    )
+    rides = last_per_key(trips, ["bikeid", "start"], LOAD_ORDER).drop(*LOAD_ORDER)
+    return rides.withColumn("stretch", F.floor(F.col("start") / _STRETCH_SEC))
+
+
+def _in_stretch() -> WindowSpec:
+    return Window.partitionBy("bikeid", "stretch").orderBy("start")
+
+
+def _next_start() -> Column:
+    return F.lead("start").over(_in_stretch())
 
 
-def _stretch() -> Column:
-    """Consecutive stretches of whole days."""
-    return F.floor(F.col("start") / _STRETCH_SEC)
+def _idle_before(start: str, last_start: str, last_duration: str, window: WindowSpec) -> Column:
+    """Seconds from the end of the previous row's last ride to this row's start."""
+    return F.col(start) - F.lag(last_start).over(window) - F.lag(last_duration).over(window)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.text import digest, or_empty
+from spokeline.functions.text import fingerprint, or_empty
 from spokeline.operators.lookup import join_lookup
 from spokeline.schemas import TRIP_FIELDS
 from spokeline.sources.scratch import materialize
@@ -19,7 +19,7 @@ def repeated_loads(rows: DataFrame) -> DataFrame:
     one named can hold them all, so the search goes on from there. It ends at the load itself at
     the latest, and after one step for a new load or a plain rerun.
     """
-    content = digest(F.col("row_no").cast("string"), *map(or_empty, TRIP_FIELDS))
+    content = fingerprint(F.col("row_no").cast("string"), *map(or_empty, TRIP_FIELDS))
     held = materialize(rows.select("load_id", content.alias("content")))
 
     first_holders = held.groupBy("content").agg(

@@ -71,14 +71,10 @@ def peak_concurrency(rows: DataFrame) -> DataFrame:
         .select(F.inline(events))
         .groupBy("second")
         .agg(F.sum("change").alias("net_change"), (F.max("change") > 0).alias("has_start"))
+        .withColumn("day_no", F.floor(F.col("second") / SECONDS_PER_DAY))
     )
-    swept = with_running(
-        seconds,
-        [],
-        ["second"],
-        {"under_way": running_sum(F.col("net_change"))},
-        segment=F.floor(F.col("second") / SECONDS_PER_DAY),
-    )
+    under_way = {"under_way": running_sum(F.col("net_change"))}
+    swept = with_running(seconds, [], ["second"], under_way, segment="day_no")
     time = from_seconds(F.col("second"))
     return (
         swept.where("has_start")

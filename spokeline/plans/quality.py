@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.clock import clock_time
-from spokeline.functions.text import digest, is_blank, is_filled, or_empty
+from spokeline.functions.text import fingerprint, is_blank, is_filled, or_empty
+from spokeline.operators.lookup import join_lookup
 from spokeline.operators.trips import has_route, has_start, is_valid, timed_trips, with_trip_values
-from spokeline.schemas import TRIP_FIELDS
+from spokeline.schemas import LOAD_ORDER, TRIP_FIELDS
 
 CLOCK_TOLERANCE_SEC = 60
 
@@ -58,9 +59,14 @@ def clock_mismatches(rows: DataFrame, tolerance_sec: float = CLOCK_TOLERANCE_SEC
 
 def repeated_trip_ids(rows: DataFrame) -> DataFrame:
     """Trip ids on more than one row. A ``version_count`` above 1 means that the rows disagree."""
+    identified = rows.where(is_filled("trip_id"))
+    # Few ids repeat, so the ids alone are counted before any whole rows are compared.
+    repeated = identified.groupBy("trip_id").count().where(F.col("count") > 1).select("trip_id")
+    versions = identified.select(
+        "trip_id", *LOAD_ORDER, fingerprint(*map(or_empty, TRIP_FIELDS)).alias("version")
+    )
     return (
-        rows.where(is_filled("trip_id"))
-        .withColumn("version", digest(*map(or_empty, TRIP_FIELDS)))
+        join_lookup(versions, repeated, ["trip_id"], "left_semi")
         .groupBy("trip_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -69,5 +75,4 @@ def repeated_trip_ids(rows: DataFrame) -> DataFrame:
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        .where(F.col("row_count") > 1)
     )

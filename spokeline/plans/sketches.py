@@ -77,7 +77,8 @@ def frequent_routes(rows: DataFrame, share: float = FREQUENT_ROUTE_SHARE) -> Dat
     tracked = F.lit(items_to_track(error_share=share / 4))
     sketches = (
         routed_trips(rows)
-        .select(_route_text().alias("route"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .select(_route_text().alias("route"))
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(
             trip_count(),

@@ -8,11 +8,12 @@ from spokeline.operators.ranking import standing
 from spokeline.operators.running import running_min, running_sum, with_running
 from spokeline.operators.trips import has_start, timed_trips, trip_count, valid_trips
 from spokeline.schemas import LOG_ORDER
+from spokeline.sources.scratch import materialize
 
 
 def totals_changelog(log: DataFrame) -> DataFrame:
     """For each valid trip, its day's count and average just after it arrived."""
-    trips = valid_trips(parse_trips(log)).select(*LOG_ORDER, "day", "durationSec")
+    trips = materialize(valid_trips(parse_trips(log)).select(*LOG_ORDER, "day", "durationSec"))
     totals = {"tripCount": running_sum(F.lit(1)), "total_sec": running_sum(F.col("durationSec"))}
     return with_running(trips, ["day"], LOG_ORDER, totals).select(
         "partition_no",
@@ -31,7 +32,7 @@ def leader_changes(log: DataFrame) -> DataFrame:
     """
     trips = valid_trips(parse_trips(log)).where(has_start())
     counted = with_running(
-        trips.select(*LOG_ORDER, "day", "fromStation"),
+        materialize(trips.select(*LOG_ORDER, "day", "fromStation")),
         ["day", "fromStation"],
         LOG_ORDER,
         {"tripCount": running_sum(F.lit(1))},

@@ -1,4 +1,4 @@
-"""Auditing and repairing the topics. The ``log`` arguments hold messages as ``Topics.read`` does."""
+"""Auditing and repairing the topics. A ``log`` holds messages as ``Topics.read`` gives them."""
 
 from collections.abc import Sequence
 
@@ -80,7 +80,8 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 def _offset_runs(log: DataFrame, partition: list[str]) -> DataFrame:
     """Runs of consecutive offsets. The shuffle carries one bit per message, in 64-bit words."""
     offset, bits = F.col("log_offset"), F.col("bits")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(offset, _WORD_BITS).cast("int"))
+    place_in_word = F.pmod(offset, _WORD_BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place_in_word)
     words = log.groupBy(*partition, F.shiftright(offset, _WORD_SHIFT).alias("word")).agg(
         F.bit_or(bit).alias("bits")
     )

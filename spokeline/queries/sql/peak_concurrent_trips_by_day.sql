@@ -3,7 +3,10 @@ WITH spans AS (
     FROM timed_trips
     WHERE durationSec > 0
 )
-SELECT moments.started_at::DATE AS trip_date, count(*) AS peak_trips, moments.started_at AS peak_time
+SELECT
+    moments.started_at::DATE AS trip_date,
+    count(*) AS peak_trips,
+    moments.started_at AS peak_time
 FROM (SELECT DISTINCT started_at, begins FROM spans) AS moments
 JOIN spans ON spans.begins <= moments.begins AND moments.begins < spans.ends
 GROUP BY moments.started_at

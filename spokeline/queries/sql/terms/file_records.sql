@@ -1,6 +1,6 @@
 -- The cells of every record. The header is row 0.
 WITH numbered AS (
-    SELECT file_id, line_text, row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS row_no
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) - 1 AS row_no
     FROM trip_file_lines
     WHERE line_text <> ''
 )

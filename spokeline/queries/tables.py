@@ -86,8 +86,8 @@ def trips_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rows = Workspace(spark).table("trips"), raw_trips(spark, data_dir)
     loaded_at = F.col("loaded_at")
     month = F.trunc(loaded_at.cast("date"), "month")
-    months = rows.select(month, F.add_months(month, 1)).distinct().collect()
-    appends = [rows.where((loaded_at >= start) & (loaded_at < end)) for start, end in sorted(months)]
+    months = sorted(rows.select(month, F.add_months(month, 1)).distinct().collect())
+    appends = [rows.where((loaded_at >= start) & (loaded_at < end)) for start, end in months]
     for loads in appends or [rows]:
         trip_tables.append_by_date(loads, table)
     return trip_tables.compact_by_date(spark, table)

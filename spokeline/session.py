@@ -5,12 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "spokeline", conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session for the jobs. Master, memory and catalog come from ``spark-submit``."""
-    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(conf or {})}
+    settings = {**_SESSION_SETTINGS, **(conf or {})}
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     for key, value in _unset(spark, local_defaults(spark)).items():
         spark.conf.set(key, value)

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 DEFAULT_SCHEMA = "db"
 
 
+def quoted(name: str) -> str:
+    """One name, quoted for use in a SQL statement."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def identifier(name: str) -> str:
-    """A dotted name, quoted for use in a SQL statement."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    """A dotted name, with each part quoted."""
+    return ".".join(map(quoted, name.split(".")))
 
 
 def literal(text: str) -> str:
@@ -20,7 +25,8 @@ def literal(text: str) -> str:
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create the schema unless it exists. Its tables go to ``location`` or to the warehouse."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {_location_clause(location)}")
+    location_clause = f"LOCATION {literal(location)}" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {location_clause}")
 
 
 def create_schema_of(spark: SparkSession, table: str) -> None:
@@ -37,18 +43,14 @@ def create_table(
     partition_by: str | None = None,
     exist_ok: bool = False,
     provider: str = "parquet",
-    location: str | None = None,
 ) -> None:
-    """Create a table and, if need be, its schema. Fails if the table exists, unless allowed.
-
-    The table is empty and owned by the catalog, or with ``location`` reads the files there.
-    """
+    """Create an empty table and, if need be, its schema. Fails if it exists, unless allowed."""
     create_schema_of(spark, table)
     condition = "IF NOT EXISTS" if exist_ok else ""
     partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {condition} {identifier(table)} ({columns}) "
-        f"USING {identifier(provider)} {partitioning} {_location_clause(location)}"
+        f"USING {identifier(provider)} {partitioning}"
     )
 
 
@@ -71,7 +73,8 @@ def append_new(
     if spark.catalog.tableExists(table):
         low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
         stored = spark.table(table).where(F.col(keys[0]).between(low, high))
-        rows = rows.join(stored, list(keys), "left_anti")
+        if not stored.isEmpty():
+            rows = rows.join(stored, list(keys), "left_anti")
     else:
         create_table(spark, table, rows.schema.toNullable().toDDL(), partition_by)
     append(rows, table, partition_by)
@@ -102,7 +105,3 @@ def run_sql(spark: SparkSession, statements: Sequence[str], into: str | None = N
     create_schema_of(spark, into)
     result.write.format("parquet").saveAsTable(into)
     return spark.table(into)
-
-
-def _location_clause(location: str | None) -> str:
-    return f"LOCATION {literal(location)}" if location else ""

@@ -47,12 +47,13 @@ def customer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, data_dir: str, schema: str) -> None:
-    """Offer the folder's tables to SQL as ``schema.name``. They are neither copied nor owned."""
-    for name, columns in _COLUMNS.items():
+    """Offer the folder's tables to SQL as views ``schema.name``. No data is copied."""
+    catalog.create_schema(spark, schema)
+    for name in _COLUMNS:
         stored = Folder(spark, _path(data_dir, name))
         if stored.exists():
-            table = f"{schema}.{name}"
-            catalog.create_table(spark, table, columns, exist_ok=True, location=stored.path)
+            view, files = catalog.identifier(f"{schema}.{name}"), catalog.quoted(stored.path)
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(self._hadoop_path).toString()
 
@@ -41,10 +41,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size_bytes(self) -> int:
-        """The total size of the files below the folder."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
-
 
 class StagedFolder(Folder):
     """A new folder that this object made under a unique name, and therefore may delete."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeline.operators.ranking import last_per_key
-from spokeline.sources.catalog import create_schema_of, identifier
+from spokeline.sources.catalog import create_schema_of, identifier, quoted
 from spokeline.sources.folders import Folder, StagedFolder
 
 FOLD_AFTER_BATCHES = 64
@@ -44,6 +44,9 @@ class KeyedTable:
         self._view = view
         self._fold_after = fold_after
         self._own_folders: dict[str, StagedFolder] = {}
+        if view:
+            create_schema_of(spark, view)
+            self._point_view()
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace one row per key. Returns the batch's rows as they are stored."""
@@ -58,16 +61,14 @@ class KeyedTable:
         """Make ``rows`` the whole table. Returns them as they are stored."""
         return self._commit(self._stamped(rows, batch_id), batch_id, _FULL)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or ``before`` a batch.
 
         A job that reads its own table passes its batch id, so that a repeated batch sees what
-        the first attempt saw. ``matching`` holds key columns and narrows the rows to those keys.
+        the first attempt saw.
         """
         folders = self._live_folders(before)
         rows = self._scan(folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = last_per_key(rows, self._keys, [_BATCH])
         return rows.drop(_BATCH)
@@ -110,23 +111,32 @@ class KeyedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).alias(name) for name in self._stored_schema.names]
-            return self._spark.range(1).select(*nulls).to(self._stored_schema).limit(0)
+            return self._spark.sql(self._no_rows_sql())
         paths = [f"{self._folder.path}/{name}" for name in folders]
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
+    def _no_rows_sql(self) -> str:
+        nulls = ", ".join(
+            f"CAST(NULL AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
+            for field in self._stored_schema
+        )
+        return f"SELECT {nulls} WHERE false"
+
     def _point_view(self) -> None:
         columns = ", ".join(map(identifier, self._stored_schema.names[:-1]))
         keys = ", ".join(map(identifier, self._keys))
-        files = f"{self._folder.path}/{{{','.join(self._live_folders())}}}".replace("`", "``")
-        create_schema_of(self._spark, self._view)
+        folders = self._live_folders()
+        glob = f"{self._folder.path}/{{{','.join(folders)}}}"
+        source = f"parquet.{quoted(glob)}" if folders else f"({self._no_rows_sql()})"
+        # Unlike CREATE OR REPLACE, ALTER leaves no moment in which the view is missing.
+        verb = "ALTER" if self._spark.catalog.tableExists(self._view) else "CREATE"
         self._spark.sql(
             f"""
-            CREATE OR REPLACE VIEW {identifier(self._view)} AS
+            {verb} VIEW {identifier(self._view)} AS
             SELECT {columns}
             FROM (
                 SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {_BATCH} DESC) AS _age
-                FROM parquet.`{files}`
+                FROM {source}
             )
             WHERE _age = 1
             """

@@ -7,7 +7,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,31 +15,12 @@ from spokeline.session import runs_on_one_machine
 from spokeline.sources.folders import Folder, StagedFolder, unique_name
 
 _scoped_folders: ContextVar[list[StagedFolder] | None] = ContextVar("scoped_folders", default=None)
-_application_folders: dict[tuple[str, str], str] = {}
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """Rows in a folder of Parquet files, with the measured size of those files."""
-
-    rows: DataFrame
-    size_bytes: int
-
-    @classmethod
-    def write(cls, rows: DataFrame, folder: Folder) -> "StoredTable":
-        """Write the rows to a folder that holds none yet."""
-        rows.write.mode("append").parquet(folder.path)
-        return cls(folder.spark.read.schema(rows.schema).parquet(folder.path), folder.size_bytes())
-
-    @classmethod
-    def open(cls, folder: Folder) -> "StoredTable":
-        """The table that an earlier run wrote to the folder."""
-        return cls(folder.spark.read.parquet(folder.path), folder.size_bytes())
+_application_folders: dict[tuple[str, str], Folder] = {}
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, for the topics, tables or model of one run."""
-    return _shared_folder(spark).child(unique_name(label)).path
+    return Folder(spark, _shared_path(spark)).child(unique_name(label)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,7 +29,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, the result is read by column and has a true size. Spark can then
     choose join strategies for it, and size estimates do not compound in an iterative job.
     """
-    return store(rows).rows
+    spark = rows.sparkSession
+    folder = StagedFolder(_application_folder(spark, _shared_path(spark)), "table")
+    scope = _scoped_folders.get()
+    if scope is not None:
+        scope.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,15 +45,6 @@ def materialize_observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named_totals)), observation.get
 
 
-def store(rows: DataFrame) -> StoredTable:
-    """Write the rows to scratch space."""
-    folder = StagedFolder(_application_folder(_shared_folder(rows.sparkSession)), "table")
-    scope = _scoped_folders.get()
-    if scope is not None:
-        scope.append(folder)
-    return StoredTable.write(rows, folder)
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Delete the tables materialized within the block when it ends.
@@ -85,18 +62,19 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
+def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
-        return Folder(spark, named)
+        return named
     if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _application_folder(Folder(spark, f"file:{tempfile.gettempdir()}"))
+    return _application_folder(spark, f"file:{tempfile.gettempdir()}").path
 
 
-def _application_folder(parent: Folder) -> Folder:
+def _application_folder(spark: SparkSession, parent: str) -> Folder:
     """This application's own folder under ``parent``, which goes when the application ends."""
-    key = (parent.spark.sparkContext.applicationId, parent.path)
+    key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
-        _application_folders[key] = StagedFolder(parent, "spokeline").discard_on_exit().path
-    return Folder(parent.spark, _application_folders[key])
+        folder = StagedFolder(Folder(spark, parent), "spokeline")
+        _application_folders[key] = folder.discard_on_exit()
+    return _application_folders[key]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spokeline.functions.clock import moment
+from spokeline.session import default_conf
 from spokeline.sources.folders import Folder, StagedFolder, unique_name
 
 _ORIGIN_TYPES = {"source": "STRING", "row_no": "BIGINT"}
@@ -28,6 +29,8 @@ _STORED_TYPES = {
     **_ORIGIN_TYPES,
 }
 _TOPIC_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+# With one open file per topic, a task does not have to sort its messages by topic.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class Topics(Protocol):
@@ -64,7 +67,8 @@ class FolderTopics:
         commit_id = commit_id or unique_name("commit")
         with StagedFolder(self._root.child("_staging")) as staged:
             stored = _with_log_places(messages, commit_id)
-            stored.write.mode("append").partitionBy("topic").parquet(staged.path)
+            with default_conf(messages.sparkSession, _WRITE_WITHOUT_SORTING):
+                stored.write.mode("append").partitionBy("topic").parquet(staged.path)
             targets = {name: self._folder(name.removeprefix("topic=")) for name in staged.names()}
             for name, topic_folder in targets.items():
                 staged.hand_over(name, topic_folder.child(commit_id))

@@ -11,7 +11,7 @@ from spokeline.schemas import LOG_ORDER, TRIP_TOPIC
 from spokeline.sources.catalog import identifier
 from spokeline.sources.keyed_table import KeyedTable
 from spokeline.sources.topics import Topics
-from spokeline.streaming.runner import Batch, StreamSettings, start, start_upserts
+from spokeline.streaming.runner import StreamSettings, start_upserts
 
 SESSION_GAP_SEC = 3600
 
@@ -21,7 +21,7 @@ _SLOTS = (
     "tripCount BIGINT, total_duration_sec DOUBLE"
 )
 _SESSIONS_VIEW = """
-    CREATE OR REPLACE VIEW {sessions} AS
+    CREATE VIEW IF NOT EXISTS {sessions} AS
     WITH marked AS (
         SELECT *, first_start - lag(last_start) OVER bike > INTERVAL {gap_sec:d} SECONDS AS resumes
         FROM {slots}
@@ -62,7 +62,7 @@ def start_bike_positions(
         .agg(F.max_by(position, F.struct("started_at", *LOG_ORDER)).alias("latest"))
         .select("bikeid", "latest.*")
     )
-    stored = KeyedTable(topics.spark, settings.folder("positions"), _POSITIONS, ["bikeid"], view=table)
+    stored = KeyedTable(topics.spark, settings.folder("positions"), _POSITIONS, ["bikeid"], table)
     return start_upserts(positions, settings, stored)
 
 
@@ -93,14 +93,8 @@ def start_bike_sessions(
             total_duration(),
         )
     )
-    slots_view = f"{table}_slots"
-    stored = KeyedTable(topics.spark, settings.folder("slots"), _SLOTS, ["bikeid", "slot"], slots_view)
-    sessions_view = _SESSIONS_VIEW.format(
-        sessions=identifier(table), slots=identifier(slots_view), gap_sec=gap_sec
-    )
-
-    def update(batch: Batch) -> None:
-        stored.upsert(batch.rows, batch.id)
-        topics.spark.sql(sessions_view)
-
-    return start(slots, settings, update)
+    spark, slots_view = topics.spark, f"{table}_slots"
+    stored = KeyedTable(spark, settings.folder("slots"), _SLOTS, ["bikeid", "slot"], slots_view)
+    names = {"sessions": identifier(table), "slots": identifier(slots_view)}
+    spark.sql(_SESSIONS_VIEW.format(**names, gap_sec=gap_sec))
+    return start_upserts(slots, settings, stored)

@@ -5,12 +5,14 @@ is cut into slots as long as the tolerance, and each content keeps only its firs
 per slot and topic. That settles every message without forming pairs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokeline.functions.clock import to_microseconds
-from spokeline.functions.text import digest
+from spokeline.functions.clock import MICROSECONDS, to_microseconds
+from spokeline.functions.text import FINGERPRINT, fingerprint
 from spokeline.operators.lookup import join_lookup
 from spokeline.schemas import MIRROR_TOPIC, TRIP_TOPIC
 from spokeline.sources.keyed_table import KeyedTable
@@ -25,13 +27,15 @@ _ALERTS = (
     "topic STRING, partition_no BIGINT, log_offset BIGINT, appended_at TIMESTAMP_NTZ, "
     "msg_key STRING"
 )
-_RECENT = f"{_ALERTS}, content BINARY, time BIGINT, is_judged BOOLEAN"
+_RECENT = f"{_ALERTS}, content {FINGERPRINT}, time BIGINT, is_judged BOOLEAN"
 
 
 class MirrorWatch:
     """Watches two topics and keeps the alerts queryable under the name ``table``.
 
-    Each topic must arrive in the order of ``appended_at``; one may lag behind the other.
+    Each topic must arrive in the order of ``appended_at``; one may lag behind the other. By
+    default the watch waits for the slower one. With ``max_lag_sec`` it stops waiting once that
+    topic is so far behind, so that a topic which has gone silent raises alerts too.
     """
 
     def __init__(
@@ -41,13 +45,16 @@ class MirrorWatch:
         table: str,
         topic_names: tuple[str, str] = (TRIP_TOPIC, MIRROR_TOPIC),
         tolerance_sec: int = MIRROR_TOLERANCE_SEC,
+        max_lag_sec: float = math.inf,
     ):
+        spark = topics.spark
         self._topics = topics
         self._settings = settings
         self._topic_names = topic_names
-        self._tolerance = tolerance_sec * 1_000_000
-        self._alerts = KeyedTable(topics.spark, settings.folder("alerts"), _ALERTS, _MESSAGE_KEYS, table)
-        self._recent = KeyedTable(topics.spark, settings.folder("recent"), _RECENT, _MESSAGE_KEYS)
+        self._tolerance = tolerance_sec * MICROSECONDS
+        self._max_lag = max_lag_sec * MICROSECONDS
+        self._alerts = KeyedTable(spark, settings.folder("alerts"), _ALERTS, _MESSAGE_KEYS, table)
+        self._recent = KeyedTable(spark, settings.folder("recent"), _RECENT, _MESSAGE_KEYS)
 
     def start(self) -> StreamingQuery:
         """Judge each message once both topics have moved past the time that its copy had."""
@@ -66,7 +73,7 @@ class MirrorWatch:
         recent = self._recent.read(before=batch.id)
         arrived = batch.rows.withColumns(
             {
-                "content": digest(F.col("msg_key"), F.col("msg_value")),
+                "content": fingerprint(F.col("msg_key"), F.col("msg_value")),
                 "time": to_microseconds(F.col("appended_at")),
                 "is_judged": F.lit(False),
             }
@@ -76,7 +83,8 @@ class MirrorWatch:
             first=F.max(F.when(self._on_first_topic(), time)),
             second=F.max(F.when(~self._on_first_topic(), time)),
         )
-        settled_before = min(newest["first"] or 0, newest["second"] or 0) - self._tolerance
+        slower, faster = sorted(reached or 0 for reached in newest.values())
+        settled_before = int(max(slower, faster - self._max_lag)) - self._tolerance
 
         is_due = ~F.col("is_judged") & (time < settled_before)
         # Even numbers leave room for ``finish`` to write after any batch.

@@ -32,7 +32,7 @@ def start_station_tally(
 ) -> StreamingQuery:
     """Keep every station's starts plus ends per day queryable under the name ``table``."""
     columns = "day STRING, station STRING, count BIGINT"
-    stored = KeyedTable(topics.spark, settings.folder("tally"), columns, ["day", "station"], view=table)
+    stored = KeyedTable(topics.spark, settings.folder("tally"), columns, ["day", "station"], table)
     trips = routed_trips(parse_trips(topics.stream(input_topic)))
     return start_upserts(tally(trips, [Tally.TRAFFIC]), settings, stored)
 
@@ -83,7 +83,8 @@ def start_estimated_stations(
     reported = F.call_function("approx_top_k", station, F.lit(size), F.lit(tracked))
     # Where no station stands out the sketch reports none. Any are then right, and one from each
     # hash class makes them differ.
-    stand_ins = [F.min(F.when(F.pmod(F.xxhash64(station), size) == n, station)) for n in range(size)]
+    hash_class = F.pmod(F.xxhash64(station), size)
+    stand_ins = [F.min(F.when(hash_class == number, station)) for number in range(size)]
     days = (
         routed_trips(parse_trips(topics.stream(input_topic)))
         .select("day", F.explode(F.array(*ROUTE)).alias("station"))

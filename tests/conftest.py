@@ -9,6 +9,10 @@ from spokeline.session import build_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--dataset", default="sf0.01", help="the folder in TEST_DATA_DIR to query")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
@@ -31,8 +35,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir(request):
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--dataset", "sf0.01"))
 
 
 @pytest.fixture

@@ -4,9 +4,11 @@ import json
 import math
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +62,19 @@ def sent(spark, values, first_offset=0):
     return frame(spark, rows, schemas.MESSAGE_LOG)
 
 
+def crash_once(job, owner, step):
+    """Run the job so that it crashes just after ``owner.step`` has done its work."""
+    real_step = getattr(owner, step)
+
+    def step_then_crash(*arguments):
+        real_step(*arguments)
+        raise RuntimeError("simulated crash")
+
+    with patch.object(owner, step, step_then_crash):
+        with pytest.raises(Exception, match="simulated crash"):
+            job()
+
+
 def run_duckdb(data_dir, statement):
     """The result of a self-contained statement over the folder's tables."""
     with duckdb.connect() as connection:
