@@ -48,8 +48,8 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("job", choices=_TABLE_JOBS)
     options.add_table(parser)
 
-    parser = options.add_command(commands, watch_mirror, *streaming, options.add_table)
-    parser.add_argument("--mirror-topic", default=MIRROR_TOPIC)
+    options.add_command(commands, repair_mirror, *reading, _add_mirror)
+    parser = options.add_command(commands, watch_mirror, *streaming, _add_mirror, options.add_table)
     parser.add_argument(
         "--max-lag", type=float, default=math.inf, help="seconds to wait for a lagging topic"
     )
@@ -95,6 +95,12 @@ def compact_topic(spark: SparkSession, arguments: Namespace) -> None:
     topic_upkeep.compact_topic(topics.read(arguments.input_topic), topics, arguments.target_topic)
 
 
+def repair_mirror(spark: SparkSession, arguments: Namespace) -> None:
+    """Send the messages that were lost on one of the two trip topics to that topic."""
+    topics, names = options.topics(spark, arguments), (arguments.input_topic, arguments.mirror)
+    topic_upkeep.repair_mirror(topics.read(*names), topics, *names)
+
+
 def publish(spark: SparkSession, arguments: Namespace) -> None:
     """Keep one of the further running results current on its topic."""
     topics, stream = options.topics(spark, arguments), options.stream(arguments)
@@ -114,7 +120,7 @@ def watch_mirror(spark: SparkSession, arguments: Namespace) -> None:
         options.topics(spark, arguments),
         options.stream(arguments),
         arguments.table,
-        (arguments.input_topic, arguments.mirror_topic),
+        (arguments.input_topic, arguments.mirror),
         max_lag_sec=arguments.max_lag,
     )
     watch.start().awaitTermination()
@@ -124,3 +130,7 @@ def watch_mirror(spark: SparkSession, arguments: Namespace) -> None:
 
 def _add_input_topic(parser: ArgumentParser) -> None:
     parser.add_argument("--input-topic", default=TRIP_TOPIC, help="default: %(default)s")
+
+
+def _add_mirror(parser: ArgumentParser) -> None:
+    parser.add_argument("--mirror", default=MIRROR_TOPIC, help="its copy (default: %(default)s)")

@@ -83,6 +83,12 @@ def _mark(station: Column, starts: bool, routed: Column) -> Column:
     return F.struct(station.alias("station"), F.lit(starts).alias("starts"), routed.alias("routed"))
 
 
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up the tallies that share a day, station and kind."""
+    sums = [F.sum(name).alias(name) for name in ("count", "total_duration_sec")]
+    return tallies.groupBy("day", "station", "kind").agg(*sums)
+
+
 def leading_stations(tallies: DataFrame, size: int = TOP_STATIONS) -> DataFrame:
     """The ``size`` highest tallies of each day and kind, ties going to the smaller name."""
     return top_per_group(tallies, ["day", "kind"], [F.desc("count"), name_order("station")], size)

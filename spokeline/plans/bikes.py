@@ -87,6 +87,18 @@ def relocations(rows: DataFrame) -> DataFrame:
     )
 
 
+def rebalancing(rows: DataFrame) -> DataFrame:
+    """Bikes taken from and brought to each station between rides, on the date they turned up."""
+    ends = relocations(rows).select(
+        F.col("start_time").cast("date").alias("trip_date"),
+        F.posexplode(F.array("left_at", "found_at")).alias("end", "station"),
+    )
+    return ends.groupBy("trip_date", "station").agg(
+        F.count_if(F.col("end") == 0).alias("bikes_taken"),
+        F.count_if(F.col("end") == 1).alias("bikes_brought"),
+    )
+
+
 def overlaps(rows: DataFrame) -> DataFrame:
     """Pairs of one bike's rides in which the later starts before the earlier has ended.
 

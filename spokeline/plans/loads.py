@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.text import fingerprint, or_empty
 from spokeline.operators.lookup import join_lookup
+from spokeline.operators.running import running_min, with_running
 from spokeline.schemas import TRIP_FIELDS
 from spokeline.sources.scratch import materialize
 
@@ -47,17 +48,18 @@ def repeated_loads(rows: DataFrame) -> DataFrame:
 
 
 def _search_from(held: DataFrame, floors: DataFrame) -> DataFrame:
-    """Look up, for every row of the given loads, its first holder from the load's ``floor`` on."""
+    """Look up, for every row of the given loads, its first holder from the load's ``floor`` on.
+
+    Holders and searches are swept together from the last load down, keeping the lowest holder.
+    """
     sought = materialize(join_lookup(held, floors, ["load_id"]))
-    holders = (
-        sought.select("content", "floor")
-        .distinct()
-        .join(held, "content")
-        .where(F.col("load_id") >= F.col("floor"))
-        .groupBy("content", "floor")
-        .agg(F.min("load_id").alias("holder"))
+    holders = join_lookup(held, sought.select("content").distinct(), ["content"], "left_semi")
+    entries = holders.unionByName(sought, allowMissingColumns=True).withColumns(
+        {"depth": -F.coalesce("floor", "load_id"), "is_search": F.col("floor").isNotNull()}
     )
-    return _holder_range(join_lookup(sought, holders, ["content", "floor"]))
+    lowest_holder = running_min(F.when(~F.col("is_search"), F.col("load_id")))
+    swept = with_running(entries, ["content"], ["depth", "is_search"], {"holder": lowest_holder})
+    return _holder_range(swept.where("is_search"))
 
 
 def _holder_range(named: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import join_lookup
-from spokeline.operators.metrics import DAILY_METRICS, Tally, rank_tallies, tally
+from spokeline.operators.metrics import DAILY_METRICS, Tally, add_tallies, rank_tallies, tally
 from spokeline.operators.trips import ROUTE, valid_trips
 from spokeline.sources import catalog, table_rewrites
 from spokeline.sources.scratch import materialize, scratch_scope
@@ -32,21 +32,16 @@ def refresh(rows: DataFrame, table: str) -> DataFrame:
     catalog.create_table(spark, tallies_table, _TALLIES, "refresh_no", exist_ok=True)
 
     with scratch_scope():
-        _add_tallies(rows, tallies_table)
+        _store_new_tallies(rows, tallies_table)
     stale_days = materialize(_stale_days(spark, table, tallies_table))
     if not stale_days.isEmpty():
-        totals = (
-            spark.table(tallies_table)
-            .join(stale_days, "day", "left_semi")
-            .groupBy("day", "kind", "station")
-            .agg(*[F.sum(name).alias(name) for name in ("count", "total_duration_sec")])
-        )
+        totals = add_tallies(spark.table(tallies_table).join(stale_days, "day", "left_semi"))
         kept = spark.table(table).join(stale_days, "day", "left_anti")
         table_rewrites.replace_rows(kept.unionByName(rank_tallies(totals)), table)
     return spark.table(table).join(stale_days, "day", "left").fillna({"refresh_action": "kept"})
 
 
-def _add_tallies(rows: DataFrame, tallies_table: str) -> None:
+def _store_new_tallies(rows: DataFrame, tallies_table: str) -> None:
     """Tally the rows not counted yet. One commit stores them and how far each load is counted."""
     stored = rows.sparkSession.table(tallies_table)
     place, counted_through = F.struct("loaded_at", "row_no"), F.col("counted_through")

@@ -9,9 +9,10 @@ from spokeline.graph.components import connected_components
 from spokeline.graph.pagerank import pagerank
 from spokeline.graph.shortest_paths import shortest_paths
 from spokeline.operators.lookup import join_lookup
+from spokeline.operators.metrics import add_tallies, rank_tallies, tally
 from spokeline.operators.percentiles import exact_percentiles
 from spokeline.operators.ranking import standing
-from spokeline.operators.trips import routed_trips, station_uses
+from spokeline.operators.trips import routed_trips, station_uses, valid_trips
 from spokeline.sources.scratch import materialize
 
 
@@ -77,6 +78,17 @@ def identity_groups(rows: DataFrame) -> DataFrame:
     return join_lookup(members, groups, ["component"]).drop("component")
 
 
+def metrics_by_physical_station(rows: DataFrame) -> DataFrame:
+    """The daily metrics with all names of an identity group counted under its most used name."""
+    is_alias = F.col("station_name") != F.col("group_name")
+    aliases = identity_groups(rows).where(is_alias).select("station_name", "group_name").distinct()
+    # Tallies add up, so the names are replaced in them and not in every trip.
+    renamed = join_lookup(
+        tally(valid_trips(rows)), aliases.toDF("station", "group_name"), ["station"], "left"
+    ).withColumn("station", F.coalesce("group_name", "station"))
+    return rank_tallies(add_tallies(renamed))
+
+
 def _as_links(rows: DataFrame) -> DataFrame:
     return routed_trips(rows).select(
         F.col("fromStation").alias("src"),

@@ -1,14 +1,20 @@
 """Reports per station.
 
-Trips are summed first. A window here sees one row per date, hour of the week or name of a
-station, however many trips the station has.
+Trips are summed first. A window here sees one row per date, hour of the week, second of a date or
+name of a station, however many trips the station has.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.clock import iso_weekday
-from spokeline.functions.text import name_order
+from spokeline.functions.clock import (
+    END_OF_CALENDAR_SEC,
+    from_seconds,
+    iso_weekday,
+    to_seconds,
+    whole_seconds,
+)
+from spokeline.functions.text import is_filled, name_order
 from spokeline.operators.metrics import TOP_STATIONS, Tally, leading_stations, tally
 from spokeline.operators.trips import (
     ROUTE,
@@ -53,6 +59,39 @@ def net_flow(rows: DataFrame) -> DataFrame:
     return dates.withColumns({"net_flow": gained, "running_net_flow": F.sum(gained).over(so_far)})
 
 
+def stock_needs(rows: DataFrame) -> DataFrame:
+    """The bikes and free docks that a station needs at midnight to get through a date unaided.
+
+    A bike arrives when its duration, rounded up, has passed, which may be on a later date. Moves
+    within one second cancel out.
+    """
+    start = to_seconds(F.col("started_at"))
+    moves = [
+        F.struct(F.col(station).alias("station"), second.alias("second"), F.lit(n).alias("bikes"))
+        for station, second, n in (
+            ("fromStation", start, -1),
+            ("toStation", start + whole_seconds(F.col("durationSec")), 1),
+        )
+    ]
+    seconds = (
+        timed_trips(rows)
+        .select(F.inline(F.array(*moves)))
+        .where(is_filled("station") & (F.col("second") < END_OF_CALENDAR_SEC))
+        .groupBy("station", "second")
+        .agg(F.sum("bikes").alias("bikes"))
+        .withColumn("trip_date", from_seconds(F.col("second")).cast("date"))
+    )
+    since_midnight = Window.partitionBy("trip_date", "station").orderBy("second")
+    return (
+        seconds.withColumn("gained", F.sum("bikes").over(since_midnight))
+        .groupBy("trip_date", "station")
+        .agg(
+            F.greatest(-F.min("gained"), F.lit(0)).alias("bikes_needed"),
+            F.greatest(F.max("gained"), F.lit(0)).alias("free_docks_needed"),
+        )
+    )
+
+
 def busiest_streaks(rows: DataFrame, size: int = TOP_STATIONS) -> DataFrame:
     """Runs of consecutive dates on which a station was among the ``size`` busiest."""
     leaders = leading_stations(tally(timed_trips(rows), [Tally.TRAFFIC]), size)

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.functions.text import or_empty
 from spokeline.operators.messages import parse_trips, rejected_messages
 from spokeline.operators.metric_messages import ALL_METRICS, MetricTopic, encode_metrics
 from spokeline.operators.metrics import daily_metrics
@@ -59,6 +60,41 @@ def reconcile(log: DataFrame, first: str = TRIP_TOPIC, second: str = MIRROR_TOPI
     )
 
 
+def missing_copies(
+    log: DataFrame, first: str = TRIP_TOPIC, second: str = MIRROR_TOPIC
+) -> DataFrame:
+    """One message for each key and value that only one topic holds, addressed to the other.
+
+    A message that merely came twice on one topic was retried, not lost, and is not copied.
+    """
+    lacks_first, lacks_second = F.col("topic1_count") == 0, F.col("topic2_count") == 0
+    target = F.when(lacks_first, first).otherwise(second).alias("topic")
+    lost = reconcile(log, first, second).where(lacks_first | lacks_second)
+    return lost.select(target, "msg_key", "msg_value")
+
+
+def repair_mirror(
+    log: DataFrame, topics: Topics, first: str = TRIP_TOPIC, second: str = MIRROR_TOPIC
+) -> None:
+    """Send the messages that were lost on one of the two topics to that topic."""
+    topics.publish(missing_copies(log, first, second))
+
+
+def partition_summary(log: DataFrame) -> DataFrame:
+    """Each partition's size, offset and time range, and share of its topic's messages."""
+    size = F.octet_length(or_empty("msg_key")) + F.octet_length(or_empty("msg_value"))
+    partitions = log.groupBy("topic", "partition_no").agg(
+        F.count("*").alias("message_count"),
+        F.sum(size).alias("size_bytes"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        F.min("appended_at").alias("first_appended_at"),
+        F.max("appended_at").alias("last_appended_at"),
+    )
+    topic_messages = F.sum("message_count").over(Window.partitionBy("topic"))
+    return partitions.withColumn("topic_share", F.col("message_count") / topic_messages)
+
+
 def offset_gaps(log: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between a partition's first and last message."""
     partition = ["topic", "partition_no"]

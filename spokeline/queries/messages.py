@@ -8,7 +8,7 @@ from spokeline.operators.metric_messages import ALL_METRICS
 from spokeline.plans import topic_history, topic_upkeep
 from spokeline.plans.ingest import publish_trips
 from spokeline.queries.workspace import Workspace
-from spokeline.schemas import TRIP_TOPIC
+from spokeline.schemas import MIRROR_TOPIC, TRIP_TOPIC
 from spokeline.sources.datasets import message_log, raw_trips, trip_topic_log
 
 
@@ -63,6 +63,18 @@ def reconcile_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_upkeep.reconcile(message_log(spark, data_dir))
 
 
+def repair_trip_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages sent again so that neither trip topic lacks one that the other has."""
+    topics = Workspace(spark).topics
+    topic_upkeep.repair_mirror(message_log(spark, data_dir), topics)
+    return topics.read(TRIP_TOPIC, MIRROR_TOPIC).select("topic", "msg_key", "msg_value")
+
+
+def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each partition holds, and how evenly a topic's messages are spread."""
+    return topic_upkeep.partition_summary(message_log(spark, data_dir))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that the stored logs lack."""
     return topic_upkeep.offset_gaps(message_log(spark, data_dir))

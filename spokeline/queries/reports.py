@@ -111,6 +111,11 @@ def station_net_flow_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.net_flow(raw_trips(spark, data_dir))
 
 
+def station_stock_needs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needs at the start of each date."""
+    return stations.stock_needs(raw_trips(spark, data_dir))
+
+
 def station_top_three_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of dates on which a station stayed among the three busiest."""
     return stations.busiest_streaks(raw_trips(spark, data_dir))
@@ -131,6 +136,11 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bikes.relocations(raw_trips(spark, data_dir))
 
 
+def station_rebalancing_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that were taken from and brought to each station other than by a trip."""
+    return bikes.rebalancing(raw_trips(spark, data_dir))
+
+
 def bike_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible records: two rides of one bike at the same time."""
     return bikes.overlaps(raw_trips(spark, data_dir))
@@ -186,6 +196,11 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.identity_groups(raw_trips(spark, data_dir))
 
 
+def daily_metrics_by_physical_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics with renamed and respelled stations counted as one."""
+    return network.metrics_by_physical_station(raw_trips(spark, data_dir))
+
+
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service areas: groups of stations within which most trips stay."""
     return network.service_areas(raw_trips(spark, data_dir))

@@ -31,7 +31,9 @@ def start_ingest(
         report = ingest_lines(batch.rows, topics, loader, batch.commit_id)
         rejected.upsert(report.rejected, batch.id)
 
-    return start(read_lines(topics.spark.readStream, path), settings, load)
+    # A moved file keeps its date, and Spark would skip one that is a week older than the newest.
+    reader = topics.spark.readStream.option("maxFileAge", "36500d")
+    return start(read_lines(reader, path), settings, load)
 
 
 def rejected_files(spark: SparkSession, settings: StreamSettings) -> KeyedTable:

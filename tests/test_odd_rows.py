@@ -34,11 +34,13 @@ QUERIES = [
     "duration_percentiles_by_day",
     "peak_concurrent_trips_by_day",
     "period_rollup",
+    "repair_trip_topics",
     "repeated_loads",
     "repeated_trip_ids",
     "rolling_week_metrics",
     "route_duration_outliers",
     "route_matrix",
+    "station_stock_needs_by_day",
     "station_top_three_streaks",
     "stream_bike_sessions",
     "stream_distinct_trip_totals",

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -110,7 +111,8 @@ def test_watched_files_are_sent_once_despite_a_crash(spark, workspace, tmp_path)
     (tmp_path / "first.csv").write_text(f"{HEADER}\n1\n2\n")
     (tmp_path / "narrow.csv").write_text("trip_id\n3\n")
     crash_once(run, workspace.topics, "publish")
-    (tmp_path / "copy.csv").write_text(f"{HEADER}\n1\n2\n")
+    (tmp_path / "old copy.csv").write_text(f"{HEADER}\n1\n2\n")
+    os.utime(tmp_path / "old copy.csv", (1, 1))
     run()
 
     keys = rows_of(workspace.topics.read("Topic1", "Topic2").groupBy("topic", "msg_key").count())
