@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from spokeline.cli import options
 from spokeline.functions.csv_cells import CsvDialect
@@ -96,5 +96,5 @@ def _loader(arguments: Namespace) -> LoaderSettings:
     return LoaderSettings(arguments.to, arguments.limit, _dialect(arguments))
 
 
-def _exit_code(rejected_files: DataFrame) -> int:
-    return 0 if rejected_files.isEmpty() else 1
+def _exit_code(rejected_files: dict[str, str]) -> int:
+    return 1 if rejected_files else 0

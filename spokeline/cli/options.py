@@ -40,13 +40,21 @@ def add_topics(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics", metavar="FOLDER", help="keep topics as files in this folder")
     place.add_argument("--brokers", metavar="HOST:PORT,...", help="keep topics in Kafka")
+    parser.add_argument(
+        "--option",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option for Spark's file or Kafka source, such as maxOffsetsPerTrigger",
+    )
 
 
 def topics(spark: SparkSession, arguments: Namespace) -> Topics:
     """The topics chosen with ``add_topics``."""
     if arguments.brokers:
-        return KafkaTopics(spark, arguments.brokers)
-    return FolderTopics(spark, arguments.topics)
+        return KafkaTopics(spark, arguments.brokers, dict(arguments.option))
+    return FolderTopics(spark, arguments.topics, dict(arguments.option))
 
 
 def add_stream(parser: ArgumentParser) -> None:

@@ -15,6 +15,8 @@ _HASHED_FEATURES = 1 << 16
 _CLASSES_PER_DOUBLING = 2
 # The weight of the penalty on coefficients, in trips. It keeps rare stations near the average.
 _PRIOR_TRIPS = 5.0
+# Further passes of the optimiser no longer improve held-out accuracy.
+_PASSES = 15
 
 
 def is_customer() -> Column:
@@ -44,7 +46,7 @@ def train(trips: DataFrame, path: str) -> None:
             weightCol="count",
             regParam=_PRIOR_TRIPS / totals["trips"],
             standardization=False,
-            tol=1e-4,
+            maxIter=_PASSES,
         )
         regression.fit(_hashed(cells)).save(path)
 

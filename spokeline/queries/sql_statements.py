@@ -23,7 +23,7 @@ _PATTERNS = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """A self-contained statement for every query that has one."""
     return {name: with_terms(statement) for name, statement in _statements(_SQL_FOLDER).items()}
 

@@ -85,10 +85,10 @@ def arranged_by(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
-def location_of(spark: SparkSession, table: str) -> str:
-    """The folder that the table currently reads."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(table)}").collect()
-    return [row.data_type for row in details if row.col_name == "Location"][-1]
+def describe(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog records about a table, such as its ``Location`` and ``Provider``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(table)}").collect()
+    return {row.col_name: row.data_type for row in rows}
 
 
 def run_sql(spark: SparkSession, statements: Sequence[str], into: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import join_lookup
-from spokeline.sources.catalog import identifier, literal, location_of
+from spokeline.sources.catalog import describe, identifier, literal
 from spokeline.sources.folders import Folder, unique_name
 from spokeline.sources.scratch import materialize
 
@@ -24,14 +24,9 @@ _CONCURRENT_CATALOG_CALLS = 8
 
 def version_folders(spark: SparkSession, table: str) -> list[str]:
     """The folder of each committed version, from version 1 to the current one."""
-    properties = spark.sql(f"SHOW TBLPROPERTIES {identifier(table)}").collect()
-    recorded = {
-        int(key.removeprefix(_VERSION_PROPERTY)): folder
-        for key, folder in properties
-        if key.startswith(_VERSION_PROPERTY)
-    }
-    current = location_of(spark, table)
-    return [folder for _, folder in sorted(recorded.items()) if folder != current] + [current]
+    current = _current_folder(spark, table)
+    # A commit that stopped half way has recorded the current folder as an earlier one.
+    return [folder for folder in _earlier_folders(spark, table) if folder != current] + [current]
 
 
 def replace_rows(rows: DataFrame, table: str) -> int:
@@ -59,8 +54,8 @@ def read_version(spark: SparkSession, table: str, version_no: int) -> DataFrame:
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Have the catalog drop the table and purge its data, earlier versions included."""
-    versions = version_folders(spark, table)
-    if len(versions) > 1:
+    versions = _earlier_folders(spark, table)
+    if versions:
         # The catalog purges the current folder, and the first one holds all later ones.
         spark.sql(f"ALTER TABLE {identifier(table)} SET LOCATION {literal(versions[0])}")
     spark.sql(f"DROP TABLE {identifier(table)} PURGE")
@@ -73,7 +68,7 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: str) -> None:
     """
     spark = rows.sparkSession
     name = identifier(table)
-    folder = Folder(spark, _fresh_folder(location_of(spark, table)))
+    folder = Folder(spark, _fresh_folder(_current_folder(spark, table)))
     rows.to(spark.table(table).schema).write.partitionBy(partition_by).parquet(folder.path)
 
     def spec(partition: str) -> str:
@@ -99,11 +94,11 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: str) -> None:
 
 def file_counts(spark: SparkSession, table: str, partition_by: str) -> DataFrame:
     """Each partition's number of data ``files`` and their ``size_bytes``."""
-    files = spark.table(table).select(partition_by, "_metadata.file_path", "_metadata.file_size")
     return (
-        files.distinct()
+        spark.table(table)
+        .where(F.col("_metadata.row_index") == 0)
         .groupBy(partition_by)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("size_bytes"))
+        .agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("size_bytes"))
     )
 
 
@@ -130,6 +125,23 @@ def compact(
     )
 
 
+def _current_folder(spark: SparkSession, table: str) -> str:
+    details = describe(spark, table)
+    if details.get("Provider", "").lower() != "parquet":
+        raise ValueError(f"{table} is not a Parquet table; change it with its own format's SQL")
+    return details["Location"]
+
+
+def _earlier_folders(spark: SparkSession, table: str) -> list[str]:
+    properties = spark.sql(f"SHOW TBLPROPERTIES {identifier(table)}").collect()
+    recorded = {
+        int(key.removeprefix(_VERSION_PROPERTY)): folder
+        for key, folder in properties
+        if key.startswith(_VERSION_PROPERTY)
+    }
+    return [folder for _, folder in sorted(recorded.items())]
+
+
 def _fresh_folder(table_folder: str) -> str:
     """A new path that scans of the table's folder skip and that dropping the table removes."""
     return f"{table_folder}/_rewrites/{unique_name('files')}"

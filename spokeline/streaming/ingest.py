@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.operators.metric_messages import ALL_METRICS, MetricTopic
-from spokeline.plans.ingest import FULL_LOAD, LoaderSettings, LoadReport, ingest_files, ingest_lines
+from spokeline.plans.ingest import FULL_LOAD, LoaderSettings, LoadReport, ingest_files, send_files
+from spokeline.plans.trip_files import conform_files
 from spokeline.sources.csv_files import read_lines
 from spokeline.sources.keyed_table import KeyedTable
 from spokeline.sources.topics import Topics
@@ -28,8 +29,9 @@ def start_ingest(
     rejected = rejected_files(topics.spark, settings)
 
     def load(batch: Batch) -> None:
-        report = ingest_lines(batch.rows, topics, loader, batch.commit_id)
-        rejected.upsert(report.rejected, batch.id)
+        files = conform_files(batch.rows, loader.dialect)
+        if send_files(files, topics, loader, batch.commit_id).rejected:
+            rejected.upsert(files.rejected, batch.id)
 
     # A moved file keeps its date, and Spark would skip one that is a week older than the newest.
     reader = topics.spark.readStream.option("maxFileAge", "36500d")

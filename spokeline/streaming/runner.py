@@ -25,8 +25,9 @@ _STATE_ON_DISK = {
 class StreamSettings:
     """Where one job keeps its progress, and how often it looks for input.
 
-    A job started again with the same ``state_dir`` resumes. With an ``interval`` such as
-    ``"30 seconds"`` it runs until stopped; without one it handles what has arrived and ends.
+    A job started again with the same ``state_dir`` resumes; one that is to compute something
+    else needs a new folder. With an ``interval`` such as ``"30 seconds"`` it runs until stopped.
+    Without one it handles what has arrived and ends.
     """
 
     state_dir: str

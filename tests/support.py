@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokeline import schemas
-from spokeline.queries.reference_sql import with_terms
+from spokeline.queries.sql_statements import with_terms
 
 HEADER = ",".join(schemas.TRIP_FIELDS)
 LOG_START = datetime(2024, 10, 1, 12)

@@ -13,7 +13,7 @@ import pytest
 from spokeline import schemas
 from spokeline.operators.lookup import BROADCAST_LIMIT_SETTING
 from spokeline.queries import named_queries
-from spokeline.queries.reference_sql import reference_sql
+from spokeline.queries.sql_statements import sql_statements
 from tests.support import arrow_table, assert_same_rows, run_duckdb, trip
 
 NAMES = ["Hub"] * 5 + ["B", "a", "a ", "\U0001f6b2", "\uff5e", "\u00a0", "\u2003", "", None]
@@ -113,6 +113,6 @@ def odd_dir(tmp_path_factory):
 def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, many_tasks, set_conf, name):
     set_conf(BROADCAST_LIMIT_SETTING, "0")
     set_conf("spark.sql.files.maxPartitionBytes", "16384")
-    expected = run_duckdb(odd_dir, reference_sql()[name])
+    expected = run_duckdb(odd_dir, sql_statements()[name])
     assert expected.num_rows > 0
     assert_same_rows(named_queries()[name](spark, odd_dir), expected)

@@ -6,11 +6,11 @@ import pytest
 
 from spokeline.queries import named_queries
 from spokeline.queries.messages import backfill_metric_topics
-from spokeline.queries.reference_sql import reference_sql
+from spokeline.queries.sql_statements import sql_statements
 from spokeline.queries.tables import trips_table_compact
 from tests.support import ask, assert_same_rows, rows_of, run_duckdb
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -65,10 +65,19 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, customer_table):
     assert table_rewrites.replace_rows(spark.table(customer_table), customer_table) == 2
 
 
+def test_only_parquet_tables_are_rewritten(spark, workspace):
+    table, accounts = workspace.table("customers"), frame(spark, ACCOUNTS, schemas.CUSTOMERS)
+    customers.load_table(accounts, table, provider="orc")
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        customers.merge_edits(edits(spark, (5, "delete", 1, None)), table)
+    customers.rebuild_table(accounts, table, provider="orc")
+    assert rows_of(spark.table(table)) == ACCOUNTS
+
+
 def test_rebuild_purges_every_version_and_nothing_else(spark, workspace, customer_table):
     other = workspace.table("other")
     catalog.run_sql(spark, [f"SELECT * FROM {customer_table}"], into=other)
-    folder = catalog.location_of(spark, customer_table)
+    folder = catalog.describe(spark, customer_table)["Location"]
     customers.merge_edits(edits(spark, (5, "upsert", 3, "Cy")), customer_table)
     old_files = data_files(folder)
 
