@@ -4,9 +4,13 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from spokeline.cli import file_commands, query_commands, table_commands, topic_commands
 from spokeline.session import build_session
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -18,4 +22,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spokeline").setLevel(logging.INFO)
-    return arguments.run(build_session(), arguments) or 0
+    try:
+        return arguments.run(build_session(), arguments) or 0
+    except AnalysisException as error:
+        # A missing path, an unknown table or faulty SQL needs no stack trace.
+        log.error("%s", error.getMessage())
+        return 1

@@ -25,8 +25,7 @@ def literal(text: str) -> str:
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create the schema unless it exists. Its tables go to ``location`` or to the warehouse."""
-    location_clause = f"LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {location_clause}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {_location_clause(location)}")
 
 
 def create_schema_of(spark: SparkSession, table: str) -> None:
@@ -43,14 +42,18 @@ def create_table(
     partition_by: str | None = None,
     exist_ok: bool = False,
     provider: str = "parquet",
+    location: str | None = None,
 ) -> None:
-    """Create an empty table and, if need be, its schema. Fails if it exists, unless allowed."""
+    """Create a table and, if need be, its schema. Fails if the table exists, unless allowed.
+
+    The table is empty and its files belong to the catalog, or it reads those at ``location``.
+    """
     create_schema_of(spark, table)
     condition = "IF NOT EXISTS" if exist_ok else ""
     partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {condition} {identifier(table)} ({columns}) "
-        f"USING {identifier(provider)} {partitioning}"
+        f"USING {identifier(provider)} {partitioning} {_location_clause(location)}"
     )
 
 
@@ -105,3 +108,7 @@ def run_sql(spark: SparkSession, statements: Sequence[str], into: str | None = N
     create_schema_of(spark, into)
     result.write.format("parquet").saveAsTable(into)
     return spark.table(into)
+
+
+def _location_clause(location: str | None) -> str:
+    return f"LOCATION {literal(location)}" if location else ""

@@ -7,6 +7,7 @@ from spokeline.operators.messages import parse_trips
 from spokeline.operators.trips import ROUTE, valid_trips
 from spokeline.schemas import TRIP_TOPIC
 from spokeline.sources import catalog
+from spokeline.sources.folders import Folder
 from spokeline.sources.topics import Topics
 from spokeline.streaming.runner import StreamSettings, writer
 
@@ -19,7 +20,8 @@ def start_landing(
 ) -> StreamingQuery:
     """Append every valid trip to the table exactly once, creating the table if need be.
 
-    Nothing is shuffled. Spark's file sink keeps the commit log that hides a repeated batch.
+    Nothing is shuffled. Spark's file sink keeps the commit log that hides a repeated batch. A new
+    table lies beside the job's progress, so a restart finds it even if the catalog has lost it.
     """
     trips = valid_trips(parse_trips(topics.stream(input_topic), "trip_id")).select(
         "partition_no",
@@ -30,5 +32,7 @@ def start_landing(
         "durationSec",
         *ROUTE,
     )
-    catalog.create_table(topics.spark, table, trips.schema.toNullable().toDDL(), exist_ok=True)
+    spark, columns = topics.spark, trips.schema.toNullable().toDDL()
+    folder = Folder(spark, settings.folder("trips")).create()
+    catalog.create_table(spark, table, columns, exist_ok=True, location=folder.path)
     return writer(trips, settings).format("parquet").toTable(table)

@@ -37,6 +37,11 @@ def test_a_named_query_is_printed(spark, data_dir, capsys):
     assert "tripCount" in capsys.readouterr().out
 
 
+def test_a_missing_path_is_reported(spark, tmp_path, caplog):
+    assert main(["ingest", str(tmp_path / "absent.csv"), "--topics", str(tmp_path)]) == 1
+    assert "Path does not exist" in caplog.text
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

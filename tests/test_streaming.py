@@ -104,6 +104,15 @@ def test_landed_trips_are_visible_after_every_run(spark, workspace):
     assert counts == [0, 2, 3]
 
 
+@pytest.mark.parametrize("start_job", [start_landing, bikes.start_bike_sessions])
+def test_a_restart_restores_the_table_to_a_catalog_that_lost_it(spark, workspace, start_job):
+    table = workspace.table("rides")
+    deliveries = [[trip(bikeid="1")], [trip(bikeid="2")]]
+    for rows, _ in enumerate(runs(spark, workspace, start_job, deliveries, table), start=1):
+        assert spark.table(table).count() == rows
+        spark.sql(f"DROP SCHEMA {workspace.schema} CASCADE")
+
+
 def test_watched_files_are_sent_once_despite_a_crash(spark, workspace, tmp_path):
     def run():
         start_ingest(str(tmp_path), workspace.topics, workspace.stream).awaitTermination()
