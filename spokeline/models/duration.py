@@ -1,8 +1,8 @@
 """Predicting a trip's duration.
 
-The logarithm of a duration is modelled as a sum of effects, from general to specific. Each is
-the mean of what the earlier ones leave unexplained, shrunk toward zero where trips are few. A
-route or station never seen has no effect, so its trips fall back on the more general ones.
+The logarithm of a duration is modelled as its overall mean plus effects, from general to specific.
+Each is the mean of what the earlier ones leave unexplained, shrunk toward zero where trips are
+few. A route or station never seen has no effect, so its trips fall back on the general ones.
 """
 
 from typing import NamedTuple
@@ -26,7 +26,6 @@ class _Effect(NamedTuple):
 
 
 _EFFECTS = (
-    _Effect("overall", ("any_trip",), 0),
     _Effect("rider", ("rider", "is_weekend", "is_round_trip"), 10),
     _Effect("origin", ("fromStation",), 10),
     _Effect("destination", ("toStation",), 10),
@@ -34,6 +33,8 @@ _EFFECTS = (
     _Effect("station_pair", ("one_end", "other_end"), 0.5),
 )
 _FEATURES = [key for effect in _EFFECTS for key in effect.keys]
+# Beyond this, the exponential is no longer finite.
+_LARGEST_LOG = 709.0
 
 
 def train(trips: DataFrame, path: str) -> None:
@@ -41,10 +42,14 @@ def train(trips: DataFrame, path: str) -> None:
     with scratch_scope():
         cells = materialize(
             _with_features(trips)
-            .groupBy(*_FEATURES, "log_estimate")
-            .agg(F.count("*").alias("trips"), F.avg(F.log1p("durationSec")).alias("log_mean"))
+            .groupBy(*_FEATURES)
+            .agg(F.count("*").alias("trips"), F.sum(F.log1p("durationSec")).alias("log_sum"))
         )
-        unexplained = F.sum(F.col("trips") * (F.col("log_mean") - F.col("log_estimate")))
+        overall = F.coalesce(F.sum("log_sum") / F.sum("trips"), F.lit(0.0))
+        cells.agg(overall.alias("log_mean")).write.parquet(f"{path}/overall")
+
+        cells = _with_overall_mean(cells, path)
+        unexplained = F.sum(F.col("log_sum") - F.col("trips") * F.col("log_estimate"))
         for effect in _EFFECTS:
             size = unexplained / (F.sum("trips") + effect.prior_trips)
             values = Lookup.store(cells.groupBy(*effect.keys).agg(size.alias("effect")))
@@ -54,25 +59,28 @@ def train(trips: DataFrame, path: str) -> None:
 
 def score(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_sec`` to timed trips, from their stations, start time and user type."""
-    scored = _with_features(trips)
+    scored = _with_overall_mean(_with_features(trips), path)
     for effect in _EFFECTS:
         schema = scored.select(*effect.keys).schema.add("effect", "double")
         values = trips.sparkSession.read.schema(schema).parquet(f"{path}/{effect.name}")
         scored = _add_effect(scored, effect, Lookup.measure(values))
-    predicted = F.greatest(F.expm1("log_estimate"), F.lit(0.0))
+    predicted = F.greatest(F.expm1(F.least("log_estimate", F.lit(_LARGEST_LOG))), F.lit(0.0))
     return scored.select(*trips.columns, predicted.alias("predicted_sec"))
 
 
+def _with_overall_mean(rows: DataFrame, path: str) -> DataFrame:
+    overall = rows.sparkSession.read.schema("log_mean DOUBLE").parquet(f"{path}/overall").first()
+    return rows.withColumn("log_estimate", F.lit(overall.log_mean))
+
+
 def _with_features(trips: DataFrame) -> DataFrame:
     return trips.withColumns(
         {
-            "any_trip": F.lit(True),
             "rider": ascii_lower(trimmed(or_empty("usertype"))),
             "is_weekend": is_weekend("trip_date"),
             "is_round_trip": has_route() & (F.col("fromStation") == F.col("toStation")),
             "one_end": F.least(*ROUTE),
             "other_end": F.greatest(*ROUTE),
-            "log_estimate": F.lit(0.0),
         }
     )
 

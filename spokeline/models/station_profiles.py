@@ -39,7 +39,7 @@ def cluster_stations(
     if clusters > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         assigned = _best_kmeans(vectors, clusters, restarts).transform(vectors).drop("features")
-        assigned = _fill_empty_clusters(materialize(assigned), clusters)
+        assigned = fill_empty_clusters(materialize(assigned), clusters)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
     return _with_distance(assigned).select("station", "tripCount", "cluster", "distance")
@@ -54,7 +54,7 @@ def _best_kmeans(vectors: DataFrame, clusters: int, restarts: int) -> KMeansMode
         return min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
 
 
-def _fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
+def fill_empty_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
     """Give each cluster that k-means left empty the profile that is worst served elsewhere."""
     cluster, profile = F.col("cluster"), F.col("profile")
     in_use = {row.cluster for row in assigned.select(cluster).distinct().collect()}

@@ -85,5 +85,7 @@ def with_running(
         carries.append(running.aggregate(part).over(carried_segments).alias(carry))
         results.append(result.alias(name))
 
-    carried = rows.groupBy(*segment_keys).agg(*carries)
+    # The window needs this shuffle anyway. Left alone, Spark may broadcast well-compressed rows
+    # and run every segment in one task.
+    carried = rows.groupBy(*segment_keys).agg(*carries).hint("shuffle_hash")
     return rows.join(carried, segment_keys).select(*rows.columns, *results)

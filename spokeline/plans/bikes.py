@@ -15,7 +15,7 @@ from spokeline.operators.trips import ROUTE, has_start, timed_trips, total_durat
 from spokeline.schemas import LOAD_ORDER
 from spokeline.sources.scratch import materialize
 
-_STRETCH_SEC = 32 * SECONDS_PER_DAY
+_STRETCH_SEC = 7 * SECONDS_PER_DAY
 
 # Widths in seconds of the time cells in which overlapping rides meet, finest first.
 _CELL_WIDTHS = (1 << 10, 1 << 15, 1 << 20)

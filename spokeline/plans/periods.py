@@ -57,7 +57,8 @@ def rolling_weeks(rows: DataFrame) -> DataFrame:
 def peak_concurrency(rows: DataFrame) -> DataFrame:
     """The most trips under way at any of a date's start times, and when that was first reached.
 
-    Starts and ends are netted per second, so a date has at most 86,400 rows to sweep.
+    Starts and ends are netted per second, so a date has at most 86,400 rows to sweep. Only one
+    sum per date is carried from date to date.
     """
     start = to_seconds(F.col("started_at"))
     end = start + whole_seconds(F.col("durationSec"))

@@ -9,7 +9,7 @@ import pytest
 from spokeline.models import departures, duration, station_profiles, user_type
 from spokeline.operators.trips import timed_trips
 from spokeline.queries import predictions
-from tests.support import ask, assert_same_rows, loaded, rows_of, trip
+from tests.support import ask, assert_same_rows, frame, loaded, rows_of, trip
 
 MIN_TRAINING_TRIPS = 10_000
 
@@ -130,3 +130,11 @@ def test_clusters_are_close_to_the_best_of_all_splits(spark):
 def test_equal_profiles_share_a_cluster(spark):
     _, _, labels, distances = zip(*clustered(spark, [[24, 0], [48, 0], [12, 12]]))
     assert labels in [(0, 0, 1), (1, 1, 0)] and distances == (0, 0, 0)
+
+
+def test_an_empty_cluster_gets_the_worst_served_profile(spark):
+    stations = [("a", 0.1, 0), ("b", 0.2, 0), ("c", 0.9, 0), ("d", 0.5, 2)]
+    rows = [(name, [share, 1 - share] + [0.0] * 22, cluster) for name, share, cluster in stations]
+    assigned = frame(spark, rows, "station STRING, profile ARRAY<DOUBLE>, cluster INT")
+    filled = station_profiles.fill_empty_clusters(assigned, 3).select("station", "cluster")
+    assert rows_of(filled) == [("a", 0), ("b", 0), ("c", 1), ("d", 2)]

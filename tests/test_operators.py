@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -40,6 +41,14 @@ def test_running_aggregates_carry_across_segments(spark, groups, many_tasks):
     assert_same_rows(with_running(as_rows(spark, groups), ["key"], ["step"], columns), expected)
 
 
+def test_a_hot_group_is_summed_by_several_tasks(spark, groups, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = as_rows(spark, {"hot": groups["hot"]})
+    summed = with_running(rows, ["key"], ["step"], {"sum": running_sum(F.col("value"))})
+    tasks = Counter(row.task for row in summed.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) <= len(groups["hot"]) / 2
+
+
 def test_percentiles_are_values_at_rounded_up_positions(spark, groups, many_tasks):
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     expected = [

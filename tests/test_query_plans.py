@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from spokeline.queries import messages, reports
+from spokeline.queries import messages, predictions, reports
 
 
 @pytest.fixture
@@ -40,6 +40,11 @@ def test_decoding_parses_once_filters_in_the_scan_and_does_not_shuffle(plan_of):
     assert not steps(plan, "Exchange")
 
 
+def test_scoring_durations_shuffles_no_trips(plan_of):
+    plan = plan_of(predictions.predict_trip_duration)
+    assert not steps(plan, "(Exchange|BroadcastNestedLoopJoin)")
+
+
 @pytest.mark.parametrize(
     "query",
     [
