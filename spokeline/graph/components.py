@@ -7,7 +7,7 @@ component, or even a node's neighbours, in one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.sources.scratch import materialize, materialize_observed
+from spokeline.sources.scratch import materialize, materialize_observed, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
     node, neighbour, smallest = F.col("node"), F.col("neighbour"), F.col("component")
     pairs = links.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    previous_step: list[DataFrame] = []
     while True:
         pairs = materialize(pairs.where(high != low).distinct())
+        release(*previous_step)
         both_ways = pairs.toDF("node", "neighbour").unionByName(pairs.toDF("neighbour", "node"))
         # In a finished star, a node is either the centre or has the centre as its only neighbour.
         is_settled = (F.min(neighbour) > node) | (F.count("*") == 1)
@@ -30,7 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             unsettled=F.count_if(~F.col("is_settled")),
         )
         if not totals["unsettled"]:
+            release(pairs)
             return nodes.select("node", "component")
+        previous_step = [pairs, nodes]
         large_star = pairs.join(nodes, low == node).select(high, smallest.alias("low"))
         pairs = _small_star(large_star)
 

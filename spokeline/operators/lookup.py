@@ -62,9 +62,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinT
     """Spread each hot key over as many salts as it fills shuffle partitions."""
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt is a function of the row, so a retried task sends it to the same place.
-    salted_rows = rows.join(hot_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    # Salts go by position, so that identical rows spread too. Sorting first makes a retried task
+    # send every row to the same place, in whatever order its input arrives.
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
+    salted_rows = (
+        rows.join(hot_keys, keys, "left")
+        .sortWithinPartitions(F.xxhash64(*[F.col(name).cast("string") for name in rows.columns]))
+        .select(*rows.columns, salt.alias("_salt"))
     )
     copies = lookup.join(hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

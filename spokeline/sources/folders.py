@@ -55,6 +55,16 @@ class StagedFolder(Folder):
     def __exit__(self, *error: object) -> None:
         self.discard()
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder and return its path."""
+        file = self.child(name)
+        stream = self._files.create(file._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.path
+
     def hand_over(self, name: str, target: Folder) -> bool:
         """Rename the entry ``name`` to ``target``. If that exists, do nothing and return false."""
         if target.exists():

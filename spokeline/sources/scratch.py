@@ -3,19 +3,23 @@
 Intermediate results are written there as tables, so they outlive any executor.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from spokeline.session import runs_on_one_machine
+from spokeline.session import default_conf
 from spokeline.sources.folders import Folder, StagedFolder, unique_name
 
+# Nothing reads the shuffles behind a stored table again, so their disk space is freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_folders: ContextVar[list[StagedFolder] | None] = ContextVar("scoped_folders", default=None)
 _application_folders: dict[tuple[str, str], Folder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, StagedFolder] = WeakKeyDictionary()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -23,6 +27,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, _shared_path(spark)).child(unique_name(label)).path
 
 
+def scratch_folder(spark: SparkSession, label: str) -> StagedFolder:
+    """A new, empty folder that all executors see, and that goes when the application ends."""
+    key = (spark.sparkContext.applicationId, _shared_path(spark))
+    if key not in _application_folders:
+        folder = StagedFolder(Folder(spark, _shared_path(spark)), "spokeline")
+        _application_folders[key] = folder.discard_on_exit()
+    return StagedFolder(_application_folders[key], label)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a stored table, without their lineage.
 
@@ -30,12 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     choose join strategies for it, and size estimates do not compound in an iterative job.
     """
     spark = rows.sparkSession
-    folder = StagedFolder(_application_folder(spark, _shared_path(spark)), "table")
+    folder = scratch_folder(spark, "table")
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    with default_conf(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -45,12 +61,18 @@ def materialize_observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named_totals)), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        _table_folders.pop(table).discard()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Delete the tables materialized within the block when it ends.
 
-    Tables made outside any scope stay until the application ends, because a lazy result may
-    still read them.
+    Tables made outside any scope stay until they are released or the application ends, because
+    a lazy result may still read them.
     """
     folders: list[StagedFolder] = []
     token = _scoped_folders.set(folders)
@@ -64,17 +86,6 @@ def scratch_scope() -> Iterator[None]:
 
 def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if not runs_on_one_machine(spark):
+    if not named:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _application_folder(spark, f"file:{tempfile.gettempdir()}").path
-
-
-def _application_folder(spark: SparkSession, parent: str) -> Folder:
-    """This application's own folder under ``parent``, which goes when the application ends."""
-    key = (spark.sparkContext.applicationId, parent)
-    if key not in _application_folders:
-        folder = StagedFolder(Folder(spark, parent), "spokeline")
-        _application_folders[key] = folder.discard_on_exit()
-    return _application_folders[key]
+    return named
