@@ -16,9 +16,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 
+from spokeline.executors import arrow_function
 from spokeline.llm import arrays
 from spokeline.llm.columns import valid_text
-from spokeline.llm.executors import arrow_function
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokeline.executors import arrow_function
 from spokeline.llm import arrays
 from spokeline.llm.columns import utf8
-from spokeline.llm.executors import arrow_function
 
 _LANES = 128
 _TERM = np.dtype("<i2")

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.executors import map_batches
 from spokeline.llm import arrays
 from spokeline.llm.covering_code import replicate
-from spokeline.llm.executors import map_batches, map_groups
+from spokeline.llm.groups import map_groups
 from spokeline.operators.lookup import join_lookup
 
 _COMPARISONS_AT_ONCE = 1 << 20

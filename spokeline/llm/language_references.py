@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.executors import map_batches
 from spokeline.llm.columns import valid_text
-from spokeline.llm.executors import map_batches
 from spokeline.llm.text_statistics import TextBatch, shares_of, text_batches
 from spokeline.sources.scratch import materialize_observed, release
 

@@ -17,8 +17,8 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column
 
+from spokeline.executors import arrow_function
 from spokeline.llm.columns import valid_text
-from spokeline.llm.executors import arrow_function
 from spokeline.llm.html_blocks import Block, Element, split_blocks
 from spokeline.llm.stop_words import STOP_WORDS
 

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokeline.executors import map_batches
 from spokeline.llm.apportionment import capped_shares, sainte_lague
 from spokeline.llm.columns import WORD, pack, packed, unpack
-from spokeline.llm.executors import map_batches
 from spokeline.operators.lookup import Lookup, join_lookup
 from spokeline.sources.scratch import materialize, release
 

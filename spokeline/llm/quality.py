@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spokeline.executors import arrow_function
 from spokeline.llm.columns import valid_text, with_fields
-from spokeline.llm.executors import arrow_function
 from spokeline.llm.language_references import LanguageReference, learn_references
 from spokeline.llm.text_statistics import CHARACTER_CLASSES, TextBatch, shares_of, text_batches
 

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.executors import map_batches
 from spokeline.llm import arrays
 from spokeline.llm.bwt import Transforms, merge_transforms, transform_shards
-from spokeline.llm.executors import map_batches, map_groups
+from spokeline.llm.groups import map_groups
 
 # The text of one merge. Its working arrays then stay near the processor's cache.
 _BUCKET_BYTES = 1 << 17

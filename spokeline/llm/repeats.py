@@ -15,9 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.executors import arrow_function, map_batches
 from spokeline.llm import arrays
 from spokeline.llm.columns import pack, packed, unpack, utf8, with_fields
-from spokeline.llm.executors import arrow_function, map_batches
 from spokeline.llm.minimizers import Fragments, cut_fragments
 from spokeline.llm.repeat_search import search_fragments
 from spokeline.operators.lookup import Lookup, join_lookup

@@ -13,9 +13,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.executors import arrow_function
 from spokeline.graph.components import connected_components
 from spokeline.llm.columns import pack, unpack, utf8
-from spokeline.llm.executors import arrow_function
 from spokeline.llm.hamming_links import spanning_links
 from spokeline.operators.lookup import join_lookup
 from spokeline.sources.scratch import materialize, release

@@ -13,6 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeline.executors import arrow_location
 from spokeline.sources.folders import Folder
 
 _MANIFEST = "manifest"
@@ -64,4 +65,4 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _resolve(file: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(file.replace("s3a://", "s3://", 1), safe=":/@"))
+    return arrow_location(quote(file, safe=":/@"))

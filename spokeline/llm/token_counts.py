@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
+from spokeline.executors import arrow_function
 from spokeline.llm import arrays
 from spokeline.llm.columns import valid_text
-from spokeline.llm.executors import arrow_function
 from spokeline.llm.vocabularies import cut_at, load_tokenizer, safe_boundaries
 
 

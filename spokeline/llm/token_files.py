@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.executors import map_batches
 from spokeline.llm import arrays, task_files, token_format
 from spokeline.llm.columns import valid_text
-from spokeline.llm.executors import map_batches
 from spokeline.llm.rans import CorruptData, FrequencyTable
 from spokeline.llm.token_format import Block
 from spokeline.llm.token_ids import text_encoder

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.executors import map_batches
 from spokeline.llm import task_files
 from spokeline.llm.columns import utf8
-from spokeline.llm.executors import map_batches
 from spokeline.llm.warc_records import (
     Gap,
     Record,
