@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.graph.components import connected_components
-from spokeline.sources.scratch import materialize, materialize_observed
+from spokeline.sources.scratch import materialize, materialize_observed, release, scratch_scope
 
 # Moving stops when all possible moves together would add less than this share of the modularity.
 MIN_RELATIVE_GAIN = 0.005
@@ -49,8 +49,11 @@ def communities(links: DataFrame, min_relative_gain: float = MIN_RELATIVE_GAIN)
     )
     if not totals["weight"]:
         return _singletons(both_ways).drop("degree")
-    nodes, _ = _Search(totals["weight"], min_relative_gain).group(both_ways)
-    return _split_unconnected(both_ways, nodes)
+    with scratch_scope() as scope:
+        nodes, _ = _Search(totals["weight"], min_relative_gain).group(both_ways)
+        result = scope.keep(materialize(_split_unconnected(both_ways, nodes)))
+    release(both_ways)
+    return result
 
 
 @dataclass(frozen=True)
@@ -92,8 +95,8 @@ class _Search:
             gain = tried.modularity - best.modularity
             fell_short = gain < share * best.possible_gain / 4
             share = share / 2 if fell_short else min(1.5 * share, _LARGEST_MOVING_SHARE)
-            if gain > 0:
-                best = tried
+            best, dropped = (tried, best) if gain > 0 else (best, tried)
+            release(dropped.nodes)
         return best.nodes.select("node", "degree", "community"), best is not first
 
     def _assess(self, links: DataFrame, nodes: DataFrame) -> _Grouping:

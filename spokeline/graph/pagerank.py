@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.sources.scratch import materialize, materialize_observed
+from spokeline.sources.scratch import materialize, materialize_observed, release
 
 DAMPING = 0.85
 RELATIVE_ERROR = 0.001
@@ -49,7 +49,10 @@ def pagerank(
                 (from_jumps + damping * F.sum("inflow")).alias("score"),
             )
         )
+        previous_step = nodes
         nodes, totals = materialize_observed(
             updated, stranded=stranded_score, change=F.max(F.abs(score - F.col("previous")))
         )
+        release(previous_step)
+    release(links)
     return nodes.select("node", (score / node_count).alias("score"))

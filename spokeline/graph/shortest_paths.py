@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.sources.scratch import materialize, materialize_observed
+from spokeline.sources.scratch import materialize, materialize_observed, release
 
 
 def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
             )
         )
         known, offered = F.min("best"), F.min("offer")
+        previous_step = reached
         reached, totals = materialize_observed(
             reached.unionByName(offers, allowMissingColumns=True)
             .groupBy("source", "node")
@@ -38,5 +39,6 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
             ),
             closer=F.count_if("came_closer"),
         )
+        release(previous_step)
         if not totals["closer"]:
             return reached.select("source", "node", F.col("best").alias("cost"))

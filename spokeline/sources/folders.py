@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -38,9 +39,25 @@ class Folder:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+        paths = self._paths_of(self._files.listStatus(self._hadoop_path))
+        names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob, here or at any depth below folders that are not hidden."""
+        found, level = [], self
+        while self._files.globStatus(level._hadoop_path):
+            found += self._paths_of(self._files.globStatus(level.child(pattern)._hadoop_path))
+            level = level.child("[^_.]*")
+        return found
+
+    def _paths_of(self, entries: JavaArray) -> list[str]:
+        """The paths of listed entries, fetched from the JVM in one call however many there are."""
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []
+
 
 class StagedFolder(Folder):
     """A new folder that this object made under a unique name, and therefore may delete."""

@@ -1,23 +1,41 @@
 """Scratch space in the folder that the cluster shares, ``spark.checkpoint.dir``.
 
-Intermediate results are written there as tables, so they outlive any executor.
+Intermediate results are written there as tables, so they outlive any executor. A session that
+names no such folder uses one in its warehouse.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from spokeline.session import default_conf
+from spokeline.session import default_conf, runs_on_one_machine
 from spokeline.sources.folders import Folder, StagedFolder, unique_name
 
 # Nothing reads the shuffles behind a stored table again, so their disk space is freed at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_scoped_folders: ContextVar[list[StagedFolder] | None] = ContextVar("scoped_folders", default=None)
+
+@dataclass
+class Scope:
+    """The tables that go when a ``scratch_scope`` block ends."""
+
+    outer: "Scope | None"
+    folders: list[StagedFolder] = field(default_factory=list)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table of this scope live on, as if it had been made before the block."""
+        self.folders.remove(_table_folders[table])
+        if self.outer:
+            self.outer.folders.append(_table_folders[table])
+        return table
+
+
+_current_scope: ContextVar[Scope | None] = ContextVar("current_scope", default=None)
 _application_folders: dict[tuple[str, str], Folder] = {}
 _table_folders: WeakKeyDictionary[DataFrame, StagedFolder] = WeakKeyDictionary()
 
@@ -44,9 +62,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    scope = _scoped_folders.get()
-    if scope is not None:
-        scope.append(folder)
+    if scope := _current_scope.get():
+        scope.folders.append(folder)
     with default_conf(spark, _FREE_SHUFFLES):
         rows.write.mode("append").parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
@@ -68,24 +85,27 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Delete the tables materialized within the block when it ends.
 
     Tables made outside any scope stay until they are released or the application ends, because
     a lazy result may still read them.
     """
-    folders: list[StagedFolder] = []
-    token = _scoped_folders.set(folders)
+    scope = Scope(_current_scope.get())
+    token = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scoped_folders.reset(token)
-        for folder in folders:
+        _current_scope.reset(token)
+        for folder in scope.folders:
             folder.discard()
 
 
 def _shared_path(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not named:
+    if named:
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return named
+    return f"{warehouse}/scratch.files"

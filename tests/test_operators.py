@@ -75,6 +75,14 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, groups, many_tasks, set_con
     assert max(task["count"] for task in tasks) <= len(groups["hot"]) / 2
 
 
+def test_salting_spreads_identical_rows(spark, many_tasks, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    rows = spark.range(10_000, numPartitions=1).select((F.col("id") < 0).alias("key"))
+    joined = join_lookup(rows, frame(spark, [(False,)], "key BOOLEAN"), ["key"])
+    tasks = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 10_000 and max(tasks) <= 5000
+
+
 def test_a_lookup_is_measured_uncompressed(spark):
     rows = spark.range(1000).withColumn("text", F.lit("x" * 1000))
     assert Lookup.store(rows).size_bytes > 1000 * 1000

@@ -4,6 +4,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from spokeline.graph.components import connected_components
+from spokeline.graph.pagerank import pagerank
 from spokeline.sources.scratch import materialize, scratch_scope, work_folder
 
 
@@ -21,10 +23,19 @@ def test_tables_go_to_the_shared_folder_and_a_scope_deletes_only_its_own(spark):
     assert not any(file.exists() for file in inside)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("algorithm", [connected_components, pagerank])
+def test_a_loop_keeps_only_the_table_of_its_last_step(spark, algorithm):
+    chain = spark.range(3, numPartitions=1).selectExpr("id AS src", "id + 1 AS dst", "1 AS weight")
+    with scratch_scope() as scope:
+        algorithm(chain)
+        assert len(scope.folders) > 2
+        assert [folder for folder in scope.folders if folder.exists()] == scope.folders[-1:]
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock()
-    cluster.conf.get.return_value = None
-    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.conf = {"spark.sql.warehouse.dir": "file:/spark-warehouse"}
     cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster, "job")
