@@ -1 +1,4 @@
 """Models learned from trips: durations, user types, demand and station rhythms."""
+
+# MLlib wants a bound on iterations. With the largest that it takes, only tolerances stop a fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.models import UNTIL_CONVERGED
 from spokeline.operators.lookup import join_lookup
 from spokeline.operators.trips import has_start, trip_count
 from spokeline.sources.scratch import materialize
@@ -16,6 +17,8 @@ MIN_TRIPS = 24
 RESTARTS = 6
 
 _HOURS = range(24)
+# A run stops when no centre moves further than this.
+_TOLERANCE = 1e-6
 
 
 def cluster_stations(
@@ -47,7 +50,14 @@ def cluster_stations(
 
 def _best_kmeans(vectors: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, initSteps=clusters + 1, seed=seed, predictionCol="cluster")
+        kmeans = KMeans(
+            k=clusters,
+            initSteps=clusters + 1,
+            seed=seed,
+            tol=_TOLERANCE,
+            maxIter=UNTIL_CONVERGED,
+            predictionCol="cluster",
+        )
         return kmeans.fit(vectors)
 
     with ThreadPoolExecutor(restarts) as pool:

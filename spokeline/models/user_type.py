@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.clock import is_weekend
+from spokeline.models import UNTIL_CONVERGED
 from spokeline.operators.trips import ROUTE
 from spokeline.sources.scratch import materialize_observed, scratch_scope
 
@@ -15,8 +16,8 @@ _HASHED_FEATURES = 1 << 16
 _CLASSES_PER_DOUBLING = 2
 # The weight of the penalty on coefficients, in trips. It keeps rare stations near the average.
 _PRIOR_TRIPS = 5.0
-# Further passes of the optimiser no longer improve held-out accuracy.
-_PASSES = 15
+# The optimiser stops when a pass improves the loss by less than this share.
+_TOLERANCE = 1e-6
 
 
 def is_customer() -> Column:
@@ -46,7 +47,8 @@ def train(trips: DataFrame, path: str) -> None:
             weightCol="count",
             regParam=_PRIOR_TRIPS / totals["trips"],
             standardization=False,
-            maxIter=_PASSES,
+            tol=_TOLERANCE,
+            maxIter=UNTIL_CONVERGED,
         )
         regression.fit(_hashed(cells)).save(path)
 

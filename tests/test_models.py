@@ -127,6 +127,25 @@ def test_clusters_are_close_to_the_best_of_all_splits(spark):
     assert np.square(distances).sum() <= 1.25 * best
 
 
+def test_stored_stations_are_split_about_as_well_as_by_many_restarts(spark, ample_data):
+    result = rows_of(predictions.cluster_station_profiles(spark, ample_data))
+    hours = "SELECT fromStation, list(hour(started_at)) FROM timed_trips WHERE has_start GROUP BY 1"
+    stations = [row for row in ask(ample_data, hours) if len(row[1]) >= station_profiles.MIN_TRIPS]
+    profiles = np.array([np.bincount(hours, minlength=24) / len(hours) for _, hours in stations])
+
+    def restart(seed):
+        centres = np.random.default_rng(seed).choice(profiles, 3, replace=False)
+        for _ in range(30):
+            labels = np.square(profiles[:, None] - centres).sum(axis=2).argmin(axis=1)
+            centres = np.array([profiles[labels == label].mean(axis=0) for label in set(labels)])
+        return squared_distances(profiles, labels).sum()
+
+    assert [row[:2] for row in result] == [(name, len(hours)) for name, hours in stations]
+    _, _, labels, distances = zip(*result)
+    assert np.square(distances) == pytest.approx(squared_distances(profiles, labels))
+    assert np.square(distances).sum() <= 1.25 * min(map(restart, range(50)))
+
+
 def test_equal_profiles_share_a_cluster(spark):
     _, _, labels, distances = zip(*clustered(spark, [[24, 0], [48, 0], [12, 12]]))
     assert labels in [(0, 0, 1), (1, 1, 0)] and distances == (0, 0, 0)
