@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokeline.operators.lookup import join_lookup
 from spokeline.operators.ranking import last_per_key
 from spokeline.sources.catalog import create_schema_of, identifier, quoted
 from spokeline.sources.folders import Folder, StagedFolder
@@ -61,14 +62,16 @@ class KeyedTable:
         """Make ``rows`` the whole table. Returns them as they are stored."""
         return self._commit(self._stamped(rows, batch_id), batch_id, _FULL)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, now or ``before`` a batch.
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those with the given ``keys``, now or ``before`` a batch.
 
         A job that reads its own table passes its batch id, so that a repeated batch sees what
         the first attempt saw.
         """
         folders = self._live_folders(before)
         rows = self._scan(folders)
+        if folders and keys is not None:
+            rows = join_lookup(rows, keys, self._keys, "left_semi")
         if len(folders) > 1:
             rows = last_per_key(rows, self._keys, [_BATCH])
         return rows.drop(_BATCH)

@@ -1,8 +1,9 @@
 """Topics: append-only logs of keyed text messages, kept in folders or in Kafka.
 
 Jobs publish rows of ``topic``, ``msg_key`` and ``msg_value``. They may add ``source`` and
-``row_no`` to say where a message came from. Reading gives those columns and the message's place
-in the log: ``partition_no``, ``log_offset`` and ``appended_at``.
+``row_no`` to say where a message came from, and ``source_no`` to put the sources in order. Reading
+gives a message, its origin and its place in the log: ``partition_no``, ``log_offset`` and
+``appended_at``.
 """
 
 import re
@@ -31,6 +32,11 @@ _STORED_TYPES = {
 _TOPIC_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 # With one open file per topic, a task does not have to sort its messages by topic.
 _WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# A moved or restored file keeps its date, and Spark would skip one a week older than the newest.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# A backlog is worked off in batches of this size, so that a crash repeats no more than one.
+_FILE_BATCH = {"maxBytesPerTrigger": str(256 << 30)}
+_KAFKA_BATCH = {"maxOffsetsPerTrigger": str(10**9)}
 
 
 class Topics(Protocol):
@@ -44,8 +50,12 @@ class Topics(Protocol):
     def read(self, *topics: str) -> DataFrame:
         """All messages that the topics hold now."""
 
-    def stream(self, *topics: str) -> DataFrame:
-        """The topics as a stream, from their earliest message."""
+    def stream(self, *topics: str, bounded: bool = True) -> DataFrame:
+        """The topics as a stream, from their earliest message.
+
+        A ``bounded`` batch may hold any part of a write. Otherwise a batch takes all that has
+        arrived, whatever the options say, so none leaves an earlier message behind.
+        """
 
 
 class FolderTopics:
@@ -75,17 +85,17 @@ class FolderTopics:
 
     def read(self, *topics: str) -> DataFrame:
         """All messages that the topics hold now. A topic never written to is empty."""
-        # The commits are named one by one: Spark takes two scans of one path for the same data.
+        # A glob pins the present commits. Two scans of the bare folder would pass as equal.
         logs = []
         for topic in topics:
             folder = self._folder(topic).create()
-            commits = [f"{folder.path}/{name}" for name in folder.names()]
-            logs.append(_stored_log(self.spark.read, topic, commits or folder.path))
+            commits = f"{folder.path}/[^_.]*" if folder.names() else folder.path
+            logs.append(_stored_log(self.spark.read, topic, commits))
         return reduce(DataFrame.unionByName, logs)
 
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str, bounded: bool = True) -> DataFrame:
         """The topics as a stream, from their earliest message."""
-        reader = self.spark.readStream.options(**self._stream_options)
+        reader = self.spark.readStream.options(**file_stream_options(self._stream_options, bounded))
         logs = [_stored_log(reader, topic, self._folder(topic).create().path) for topic in topics]
         return reduce(DataFrame.unionByName, logs)
 
@@ -95,11 +105,22 @@ class FolderTopics:
         return self._root.child(topic)
 
 
-def _stored_log(
-    reader: DataFrameReader | DataStreamReader, topic: str, paths: str | list[str]
-) -> DataFrame:
+def file_stream_options(chosen: Mapping[str, str], bounded: bool) -> dict[str, str]:
+    """Options under which Spark's file source skips no file."""
+    return {**_FILES_OF_ANY_AGE, **_with_batch_bound(chosen, _FILE_BATCH, bounded)}
+
+
+def _with_batch_bound(
+    options: Mapping[str, str], default: Mapping[str, str], bounded: bool
+) -> dict[str, str]:
+    bounds = {key: value for key, value in options.items() if key.lower().endswith("pertrigger")}
+    others = {key: value for key, value in options.items() if key not in bounds}
+    return {**others, **(bounds or default)} if bounded else others
+
+
+def _stored_log(reader: DataFrameReader | DataStreamReader, topic: str, path: str) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in _STORED_TYPES.items())
-    log = reader.load(paths, "parquet", schema, recursiveFileLookup=True)
+    log = reader.load(path, "parquet", schema, recursiveFileLookup=True)
     return log.select(F.lit(topic).alias("topic"), "*")
 
 
@@ -107,17 +128,17 @@ def _with_log_places(messages: DataFrame, commit_id: str) -> DataFrame:
     """Give the messages the stored columns that they lack.
 
     Each source of each write becomes a partition of its own, with its row numbers as offsets.
-    That keeps the order within a file without a shuffle.
+    The partitions rise with ``source_no``, so log order is send order without a shuffle.
     """
 
     def given(name: str, default: Column) -> Column:
         return F.col(name) if name in messages.columns else default
 
     now = datetime.now(timezone.utc).replace(tzinfo=None)
+    first_partition = F.shiftrightunsigned(F.xxhash64(F.lit(commit_id)), 2)
+    any_order = F.shiftrightunsigned(F.xxhash64(given("source", F.lit(""))), 2)
     defaults = {
-        "partition_no": F.shiftrightunsigned(
-            F.xxhash64(F.lit(commit_id), given("source", F.lit(""))), 1
-        ),
+        "partition_no": first_partition + given("source_no", any_order),
         "log_offset": given("row_no", F.monotonically_increasing_id()),
         "appended_at": moment(now.isoformat()),
     }
@@ -147,16 +168,17 @@ class KafkaTopics:
 
     def read(self, *topics: str) -> DataFrame:
         """All messages that the topics hold now."""
-        return self._scan(self.spark.read, topics)
+        return self._scan(self.spark.read, topics, bounded=False)
 
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str, bounded: bool = True) -> DataFrame:
         """The topics as a stream, from their earliest message."""
-        return self._scan(self.spark.readStream, topics)
+        return self._scan(self.spark.readStream, topics, bounded)
 
     def _scan(
-        self, reader: DataFrameReader | DataStreamReader, topics: tuple[str, ...]
+        self, reader: DataFrameReader | DataStreamReader, topics: tuple[str, ...], bounded: bool
     ) -> DataFrame:
-        options = {"startingOffsets": "earliest", "includeHeaders": "true", **self._options}
+        chosen = _with_batch_bound(self._options, _KAFKA_BATCH, bounded)
+        options = {"startingOffsets": "earliest", "includeHeaders": "true", **chosen}
         records = reader.format("kafka").options(**options, subscribe=",".join(topics)).load()
         return from_kafka_records(records)
 

@@ -12,7 +12,7 @@ from spokeline.schemas import LOG_ORDER, TRIP_TOPIC
 from spokeline.sources.keyed_table import KeyedTable
 from spokeline.sources.scratch import materialize
 from spokeline.sources.topics import Topics
-from spokeline.streaming.runner import Batch, StreamSettings, start
+from spokeline.streaming.runner import Batch, StreamSettings, current_batch_id, start
 
 DISTINCT_TOTALS = tuple(metric.named(f"distinct-{metric.name}") for metric in DAILY_TOTALS)
 
@@ -37,7 +37,9 @@ def start_distinct_totals(
     totals = KeyedTable(topics.spark, settings.folder("totals"), _TOTALS, ["day", "magnitude"])
 
     def publish(batch: Batch) -> None:
-        changes = materialize(_changed_trips(batch.rows, corrections.read(before=batch.id)))
+        versions = materialize(batch.rows)
+        known = versions.where(F.col("first").isNotNull()).select("trip")
+        changes = materialize(_changed_trips(versions, corrections.read(batch.id, known)))
         corrected = changes.where(F.col("counted").isNotNull())
         corrections.upsert(corrected.withColumnRenamed("latest", "corrected"), batch.id)
         sums = totals.upsert(_new_totals(changes, totals.read(before=batch.id)), batch.id)
@@ -52,24 +54,21 @@ def start_distinct_totals(
 
 
 def _trip_versions(trips: DataFrame) -> DataFrame:
-    """Per trip, its ``latest`` version and, unless it is new, the last one of its first batch.
-
-    Batches are told apart by their start time, which Spark restores when it repeats one.
-    """
-    batch_time = F.unix_micros(F.current_timestamp())
+    """Per trip, its ``latest`` version and, unless it is new, the last one of its first batch."""
     version = F.struct("day", "durationSec")
     # A trip without an id is identified by its message, so nothing replaces it.
     trip = F.when(is_filled("trip_id"), F.concat(F.lit("id "), "trip_id")).otherwise(
         F.concat_ws(" ", F.lit("message"), *LOG_ORDER)
     )
-    first_batch_last = F.max(F.struct((-F.col("batch_time")).alias("age"), *LOG_ORDER, "version"))
-    from_earlier_batch = -F.col("first.age") != batch_time
+    first_batch_last = F.max(F.struct((-F.col("batch_id")).alias("age"), *LOG_ORDER, "version"))
+    from_earlier_batch = -F.col("first.age") < F.col("last_batch_id")
     return (
-        trips.withColumns({"batch_time": batch_time, "version": version})
+        trips.withColumns({"batch_id": current_batch_id(), "version": version})
         .groupBy(trip.alias("trip"))
         .agg(
             F.max_by("version", F.struct(*LOG_ORDER)).alias("latest"),
             first_batch_last.alias("first"),
+            F.max("batch_id").alias("last_batch_id"),
         )
         .select("trip", "latest", F.when(from_earlier_batch, F.col("first.version")).alias("first"))
     )

@@ -33,9 +33,9 @@ _RECENT = f"{_ALERTS}, content {FINGERPRINT}, time BIGINT, is_judged BOOLEAN"
 class MirrorWatch:
     """Watches two topics and keeps the alerts queryable under the name ``table``.
 
-    Each topic must arrive in the order of ``appended_at``; one may lag behind the other. By
-    default the watch waits for the slower one. With ``max_lag_sec`` it stops waiting once that
-    topic is so far behind, so that a topic which has gone silent raises alerts too.
+    The writes to each topic must follow one another in ``appended_at``; one topic may lag behind
+    the other. By default the watch waits for the slower one. With ``max_lag_sec`` it stops waiting
+    once that topic is so far behind, so that a topic which has gone silent raises alerts too.
     """
 
     def __init__(
@@ -58,7 +58,9 @@ class MirrorWatch:
 
     def start(self) -> StreamingQuery:
         """Judge each message once both topics have moved past the time that its copy had."""
-        return start(self._topics.stream(*self._topic_names), self._settings, self._advance)
+        # The files of one write are in no order of time, so a batch must hold whole writes.
+        messages = self._topics.stream(*self._topic_names, bounded=False)
+        return start(messages, self._settings, self._advance)
 
     def finish(self) -> None:
         """Declare that the topics have ended, and judge the messages that are still waiting."""

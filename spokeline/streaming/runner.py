@@ -3,9 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokeline.executors import arrow_function
 from spokeline.session import default_conf, local_defaults
 from spokeline.sources.keyed_table import KeyedTable
 from spokeline.sources.scratch import scratch_scope
@@ -47,6 +51,15 @@ class Batch:
     commit_id: str
 
 
+def current_batch_id() -> Column:
+    """The id of the batch in which a stream reads a row. Unlike the clock, it never goes back."""
+    return arrow_function(_batch_ids, "BIGINT")(F.lit(True))
+
+
+def _batch_ids(rows: pa.Array) -> pa.Array:
+    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+
 def writer(rows: DataFrame, settings: StreamSettings) -> DataStreamWriter:
     """A writer with the job's checkpoint and trigger."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
