@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     parser = argparse.ArgumentParser(prog="spokeline", description=__doc__)
+    parser.add_argument("--scratch", metavar="FOLDER", help="sets spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for group in (file_commands, topic_commands, table_commands, query_commands):
         group.register(commands)
@@ -22,8 +23,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spokeline").setLevel(logging.INFO)
+    conf = {"spark.checkpoint.dir": arguments.scratch} if arguments.scratch else {}
     try:
-        return arguments.run(build_session(), arguments) or 0
+        return arguments.run(build_session(conf=conf), arguments) or 0
     except AnalysisException as error:
         # A missing path, an unknown table or faulty SQL needs no stack trace.
         log.error("%s", error.getMessage())

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.operators.metric_messages import ALL_METRICS, MetricTopic
+from spokeline.sources.catalog import DEFAULT_PROVIDER
 from spokeline.sources.topics import FolderTopics, KafkaTopics, Topics
 from spokeline.streaming.runner import StreamSettings
 
@@ -90,6 +91,13 @@ def add_table(parser: ArgumentParser) -> None:
     parser.add_argument("table", help="a catalog name such as db.trips")
 
 
+def add_format(parser: ArgumentParser) -> None:
+    """The format of a table that a command creates."""
+    parser.add_argument(
+        "--format", default=DEFAULT_PROVIDER, help="the table's format (default: %(default)s)"
+    )
+
+
 def add_data(parser: ArgumentParser) -> None:
     """The folder of stored input tables."""
     parser.add_argument("--data", required=True, help="the folder of stored Parquet tables")

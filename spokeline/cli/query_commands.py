@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from spokeline.cli import options
 from spokeline.queries import named_queries
-from spokeline.sources import catalog
 from spokeline.sources.datasets import register_tables
+from spokeline.sources.sql_scripts import run_sql
 
 _STORED_SCHEMA = "stored"
 
@@ -19,8 +19,8 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("name", choices=queries, metavar="NAME")
     parser.epilog = "\n".join(f"{name:36}{options.summary(run)}" for name, run in queries.items())
 
-    parser = options.add_command(commands, sql, options.add_output)
-    parser.add_argument("statements", nargs="+", metavar="STATEMENT")
+    parser = options.add_command(commands, sql, options.add_format, options.add_output)
+    parser.add_argument("scripts", nargs="+", metavar="SQL", help="statements, parted by ;")
     parser.add_argument("--into", metavar="TABLE", help="store the result as a new table")
     parser.add_argument("--data", help=f"offer this folder's tables as {_STORED_SCHEMA}.NAME")
 
@@ -34,4 +34,4 @@ def sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run SQL statements against the catalog and deliver the last one's result."""
     if arguments.data:
         register_tables(spark, arguments.data, _STORED_SCHEMA)
-    options.deliver(catalog.run_sql(spark, arguments.statements, arguments.into), arguments)
+    options.deliver(run_sql(spark, arguments.scripts, arguments.into, arguments.format), arguments)

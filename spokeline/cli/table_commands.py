@@ -5,59 +5,71 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from spokeline.cli import options
+from spokeline.cli.options import add_command, add_data, add_format, add_output, add_table
 from spokeline.plans import customers, metrics_table, trip_tables
-from spokeline.sources import datasets, table_rewrites
+from spokeline.plans.table_profile import profile_columns
+from spokeline.sources import datasets, table_rewrites, versioned_table
+from spokeline.sources.versioned_table import VersionedTable
 
 
 def register(commands: options.Commands) -> None:
     """Add this module's commands."""
-    writers = (
-        load_trips,
-        upsert_trips,
-        refresh_metrics,
-        load_customers,
-        merge_customers,
-        rebuild_customers,
-    )
-    for command in writers:
-        options.add_command(commands, command, options.add_table, options.add_data)
-    options.add_command(commands, compact_trips, options.add_table, options.add_output)
-    options.add_command(commands, drop_table, options.add_table)
-    parser = options.add_command(commands, read_version, options.add_table, options.add_output)
-    parser.add_argument("version", type=int)
+    for writer in (load_trips, upsert_trips, refresh_metrics, load_customers, rebuild_customers):
+        add_command(commands, writer, add_table, add_data, add_format)
+    for writer in (add_customers, merge_customers):
+        add_command(commands, writer, add_table, add_data)
+    for report in (compact_trips, describe_table):
+        add_command(commands, report, add_table, add_output)
+    add_command(commands, convert_table, add_table).add_argument("format")
+    add_command(commands, drop_table, add_table)
+    add_command(commands, read_version, add_table, add_output).add_argument("version", type=int)
+    parser = add_command(commands, read_changes, add_table, add_output)
+    parser.add_argument("versions", type=int, nargs=2, metavar="VERSION")
+    parser = add_command(commands, expire_versions, add_table)
+    parser.add_argument("--keep", type=int, required=True, help="how many versions stay")
 
 
 def load_trips(spark: SparkSession, arguments: Namespace) -> None:
     """Add loaded rows to a typed table split by date; misfits go to TABLE_quarantine."""
-    rows = datasets.raw_trips(spark, arguments.data)
-    trip_tables.load_typed_table(rows, arguments.table, f"{arguments.table}_quarantine")
+    rows, table = datasets.raw_trips(spark, arguments.data), arguments.table
+    trip_tables.load_typed_table(rows, table, f"{table}_quarantine", arguments.format)
 
 
 def upsert_trips(spark: SparkSession, arguments: Namespace) -> None:
     """Merge loaded rows into a table of one row per trip."""
-    trip_tables.upsert_trips(datasets.raw_trips(spark, arguments.data), arguments.table)
+    rows = datasets.raw_trips(spark, arguments.data)
+    _report_version(arguments, trip_tables.upsert_trips(rows, arguments.table, arguments.format))
 
 
 def refresh_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Bring loaded rows into a table of daily metrics."""
-    days = metrics_table.refresh(datasets.raw_trips(spark, arguments.data), arguments.table)
+    rows = datasets.raw_trips(spark, arguments.data)
+    days = metrics_table.refresh(rows, arguments.table, arguments.format)
     days.groupBy("refresh_action").count().show()
 
 
 def load_customers(spark: SparkSession, arguments: Namespace) -> None:
     """Create the customer table and fill it."""
-    customers.load_table(datasets.customer_accounts(spark, arguments.data), arguments.table)
+    accounts = datasets.customer_accounts(spark, arguments.data)
+    customers.load_table(accounts, arguments.table, arguments.format)
+
+
+def add_customers(spark: SparkSession, arguments: Namespace) -> None:
+    """Append accounts as a new version of the customer table."""
+    accounts = datasets.customer_accounts(spark, arguments.data)
+    _report_version(arguments, customers.versioned(spark, arguments.table).append(accounts))
 
 
 def merge_customers(spark: SparkSession, arguments: Namespace) -> None:
     """Apply the waiting edits as a new version of the customer table."""
-    version = customers.merge_edits(datasets.customer_edits(spark, arguments.data), arguments.table)
-    print(f"{arguments.table} is at version {version}")
+    edits = datasets.customer_edits(spark, arguments.data)
+    _report_version(arguments, customers.merge_edits(edits, arguments.table))
 
 
 def rebuild_customers(spark: SparkSession, arguments: Namespace) -> None:
     """Drop the customer table with all its data, then create and fill it afresh."""
-    customers.rebuild_table(datasets.customer_accounts(spark, arguments.data), arguments.table)
+    accounts = datasets.customer_accounts(spark, arguments.data)
+    customers.rebuild_table(accounts, arguments.table, arguments.format)
 
 
 def compact_trips(spark: SparkSession, arguments: Namespace) -> None:
@@ -65,12 +77,37 @@ def compact_trips(spark: SparkSession, arguments: Namespace) -> None:
     options.deliver(trip_tables.compact_by_date(spark, arguments.table), arguments)
 
 
+def describe_table(spark: SparkSession, arguments: Namespace) -> None:
+    """List a table's columns with their types, nulls and longest values."""
+    options.deliver(profile_columns(spark, arguments.table), arguments)
+
+
+def convert_table(spark: SparkSession, arguments: Namespace) -> None:
+    """Move a plain table to another format under the same name."""
+    earlier = table_rewrites.convert(spark, arguments.table, arguments.format)
+    print(f"the earlier table is kept as {earlier}")
+
+
 def drop_table(spark: SparkSession, arguments: Namespace) -> None:
     """Drop a table with all its data and versions."""
-    table_rewrites.drop_table(spark, arguments.table)
+    versioned_table.drop_table(spark, arguments.table)
 
 
 def read_version(spark: SparkSession, arguments: Namespace) -> None:
     """Read a table as it stood at an earlier version."""
-    rows = table_rewrites.read_version(spark, arguments.table, arguments.version)
-    options.deliver(rows, arguments)
+    options.deliver(VersionedTable(spark, arguments.table).read(arguments.version), arguments)
+
+
+def read_changes(spark: SparkSession, arguments: Namespace) -> None:
+    """List the rows inserted, updated and deleted between two versions of a table."""
+    options.deliver(VersionedTable(spark, arguments.table).changes(*arguments.versions), arguments)
+
+
+def expire_versions(spark: SparkSession, arguments: Namespace) -> None:
+    """Give up a table's old versions, and list the files that can now be removed."""
+    for path in VersionedTable(spark, arguments.table).expire(arguments.keep):
+        print(path)
+
+
+def _report_version(arguments: Namespace, version_no: int) -> None:
+    print(f"{arguments.table} is at version {version_no}")

@@ -2,6 +2,7 @@
 
 import math
 from argparse import ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -44,7 +45,7 @@ def register(commands: options.Commands) -> None:
     options.add_command(commands, compact_topic, *reading).add_argument("target_topic")
     options.add_command(commands, publish, *streaming).add_argument("job", choices=_PUBLISHING_JOBS)
 
-    parser = options.add_command(commands, maintain, *streaming)
+    parser = options.add_command(commands, maintain, *streaming, options.add_format)
     parser.add_argument("job", choices=_TABLE_JOBS)
     options.add_table(parser)
 
@@ -108,9 +109,11 @@ def publish(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def maintain(spark: SparkSession, arguments: Namespace) -> None:
-    """Keep a catalog table current from the trip topic."""
+    """Keep a catalog table current from the trip topic; --format applies to "trips"."""
     topics, stream = options.topics(spark, arguments), options.stream(arguments)
     start_job = _TABLE_JOBS[arguments.job]
+    if start_job is start_landing:
+        start_job = partial(start_landing, provider=arguments.format)
     start_job(topics, stream, arguments.table, arguments.input_topic).awaitTermination()
 
 

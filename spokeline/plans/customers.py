@@ -4,60 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions.text import ascii_lower, is_filled, trimmed
-from spokeline.operators.lookup import join_lookup
-from spokeline.operators.ranking import last_per_key
-from spokeline.schemas import CUSTOMER_EDITS, CUSTOMERS
-from spokeline.sources import catalog, table_rewrites
-from spokeline.sources.scratch import materialize, scratch_scope
+from spokeline.schemas import CUSTOMERS
+from spokeline.sources import catalog
+from spokeline.sources.catalog import DEFAULT_PROVIDER
+from spokeline.sources.versioned_table import VersionedTable, drop_table
 
 CUSTOMER_TABLE = f"{catalog.DEFAULT_SCHEMA}.customers"
 
-_EDIT_ORDER = ("edited_at", "edit_id")
+_EDIT_ORDER = {"edited_at": "TIMESTAMP_NTZ", "edit_id": "BIGINT"}
 
 
-def load_table(accounts: DataFrame, table: str = CUSTOMER_TABLE, provider: str = "parquet") -> None:
+def load_table(
+    accounts: DataFrame, table: str = CUSTOMER_TABLE, provider: str = DEFAULT_PROVIDER
+) -> None:
     """Create the table, and its schema if need be, and fill it. Fails if the table exists."""
     catalog.create_table(accounts.sparkSession, table, CUSTOMERS, provider=provider)
     catalog.append(accounts, table)
 
 
 def rebuild_table(
-    accounts: DataFrame, table: str = CUSTOMER_TABLE, provider: str = "parquet"
+    accounts: DataFrame, table: str = CUSTOMER_TABLE, provider: str = DEFAULT_PROVIDER
 ) -> None:
     """Drop the table with its data, then create and fill it afresh under the same name."""
-    table_rewrites.drop_table(accounts.sparkSession, table)
+    drop_table(accounts.sparkSession, table)
     load_table(accounts, table, provider)
 
 
+def versioned(spark: SparkSession, table: str = CUSTOMER_TABLE) -> VersionedTable:
+    """The table, keeping every write as a version from now on. What it holds is version 1."""
+    hidden = ", ".join(f"{name} {kind}" for name, kind in _EDIT_ORDER.items())
+    return VersionedTable.ensure(spark, table, CUSTOMERS, "customer_id", hidden)
+
+
 def merge_edits(edits: DataFrame, table: str = CUSTOMER_TABLE) -> int:
     """Apply upserts and deletes as a new version of the table, and return its number.
 
     A customer's last edit decides: it removes all rows of the id, and an upsert adds one. Edits
     without an id or of another type are ignored. Neither repeating edits nor delivering an old
-    edit in a later merge changes the outcome.
+    edit in a later merge changes the outcome. Only the edited customers are written.
     """
-    spark = edits.sparkSession
-    has_id = F.col("customer_id").isNotNull()
-    usable = edits.where(has_id & F.col("edit_type").isin("upsert", "delete"))
-    with scratch_scope():
-        deciding = _deciding_edits(spark, usable, table)
-        stored = spark.table(table)
-        unedited = join_lookup(
-            stored.where(has_id), deciding.select("customer_id"), ["customer_id"], "left_anti"
-        )
-        upserts = deciding.where(F.col("edit_type") == "upsert").select(*stored.columns)
-        merged = stored.where(~has_id).unionByName(unedited).unionByName(upserts)
-        return table_rewrites.replace_rows(merged, table)
-
-
-def _deciding_edits(spark: SparkSession, edits: DataFrame, table: str) -> DataFrame:
-    """Note the edits in the table's journal, and return each edited customer's last entry."""
-    journal = f"{table_rewrites.version_folders(spark, table)[0]}/_journal/edits"
-    delivered = materialize(last_per_key(edits, ["customer_id"], _EDIT_ORDER))
-    delivered.write.mode("append").parquet(journal)
-    entries = spark.read.schema(CUSTOMER_EDITS).parquet(journal)
-    relevant = entries.join(delivered, "customer_id", "left_semi")
-    return materialize(last_per_key(relevant, ["customer_id"], _EDIT_ORDER))
+    kind = F.col("edit_type")
+    usable = edits.where(kind.isin("upsert", "delete"))
+    return versioned(edits.sparkSession, table).merge(usable, list(_EDIT_ORDER), kind == "delete")
 
 
 def duplicate_emails(customers: DataFrame) -> DataFrame:

@@ -1,80 +1,91 @@
 """A catalog table of the four daily metrics that is refreshed as loads arrive.
 
-A ranking cannot be updated from the top three alone, so the tallies behind the metrics are kept
-in a second table, ``<table>_tallies``. A refresh reads only the new rows and those tallies.
+A ranking cannot be updated from the top three alone, so two tables lie beside it, each with one
+partition per refresh. ``<table>_tallies`` has the sums behind the metrics, clustered by day.
+``<table>_counted`` has one bit for every row that is in those sums. It is written second, and a
+refresh's tallies count only once it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import join_lookup
-from spokeline.operators.metrics import DAILY_METRICS, Tally, add_tallies, rank_tallies, tally
+from spokeline.operators.metrics import DAILY_METRICS, add_tallies, rank_tallies, tally
 from spokeline.operators.trips import ROUTE, valid_trips
 from spokeline.sources import catalog, table_rewrites
 from spokeline.sources.scratch import materialize, scratch_scope
+from spokeline.sources.versioned_table import VersionedTable
 
-_TALLIES = (
-    "load_id BIGINT, counted_through STRUCT<loaded_at: TIMESTAMP_NTZ, row_no: BIGINT>, "
-    "day STRING, kind STRING, station STRING, count BIGINT, total_duration_sec DOUBLE, "
-    "refresh_no BIGINT"
-)
+_REFRESH = "refresh_no"
+_TALLIES = "day STRING, kind STRING, station STRING, count BIGINT, total_duration_sec DOUBLE"
+_COUNTED = "load_id BIGINT, word_no BIGINT, bits BIGINT"
+_WORD_SHIFT = 6
+# So many days are named to the scan, which then skips the tallies of all others.
+_DAYS_PUSHED_DOWN = 1000
 
 
-def refresh(rows: DataFrame, table: str) -> DataFrame:
+def refresh(rows: DataFrame, table: str, provider: str = catalog.DEFAULT_PROVIDER) -> DataFrame:
     """Bring loaded rows into the metrics table, recomputing only the days that they touch.
 
-    Loads may come in any order, again, or grown by later rows; no row counts twice. Returns the
-    table's rows with a ``refresh_action`` of ``inserted``, ``updated`` or ``kept``.
+    Rows may come in any order, again, or as any part of their load; none counts twice. Returns
+    the table's rows with a ``refresh_action`` of ``inserted``, ``updated`` or ``kept``.
     """
-    spark = rows.sparkSession
-    tallies_table = f"{table}_tallies"
-    catalog.create_table(spark, table, DAILY_METRICS, exist_ok=True)
-    catalog.create_table(spark, tallies_table, _TALLIES, "refresh_no", exist_ok=True)
+    spark, number = rows.sparkSession, f"{_REFRESH} BIGINT"
+    metrics = VersionedTable.ensure(spark, table, DAILY_METRICS, "day", number, provider)
+    side_tables = {f"{table}_tallies": _TALLIES, f"{table}_counted": _COUNTED}
+    for name, columns in side_tables.items():
+        catalog.create_table(spark, name, f"{columns}, {number}", [_REFRESH], True, provider)
+    tallies_table, counted_table = side_tables
 
     with scratch_scope():
-        _store_new_tallies(rows, tallies_table)
-    stale_days = materialize(_stale_days(spark, table, tallies_table))
-    if not stale_days.isEmpty():
-        totals = add_tallies(spark.table(tallies_table).join(stale_days, "day", "left_semi"))
-        kept = spark.table(table).join(stale_days, "day", "left_anti")
-        table_rewrites.replace_rows(kept.unionByName(rank_tallies(totals)), table)
+        _count_new_rows(rows, tallies_table, counted_table)
+    committed = _last_refresh(spark, counted_table)
+    shown = metrics.stored_rows().agg(F.max(_REFRESH)).first()[0] or 0
+    tallies = spark.table(tallies_table).where(F.col(_REFRESH) <= committed)
+    action = F.when(F.col("tripCount").isNull(), "inserted").otherwise("updated")
+    stale_days = materialize(
+        tallies.where(F.col(_REFRESH) > shown)
+        .select("day")
+        .distinct()
+        .join(spark.table(table), "day", "left")
+        .select("day", action.alias("refresh_action"))
+    )
+    if committed > shown:
+        days = rank_tallies(add_tallies(_of_days(tallies, stale_days)))
+        metrics.merge(days.withColumn(_REFRESH, F.lit(committed).cast("bigint")), [_REFRESH])
     return spark.table(table).join(stale_days, "day", "left").fillna({"refresh_action": "kept"})
 
 
-def _store_new_tallies(rows: DataFrame, tallies_table: str) -> None:
-    """Tally the rows not counted yet. One commit stores them and how far each load is counted."""
-    stored = rows.sparkSession.table(tallies_table)
-    place, counted_through = F.struct("loaded_at", "row_no"), F.col("counted_through")
-    counted = stored.groupBy("load_id").agg(F.max(counted_through).alias("counted_through"))
-    trips = valid_trips(rows).select("load_id", "loaded_at", "row_no", "day", "durationSec", *ROUTE)
-    new_trips = join_lookup(trips, counted, ["load_id"], "left").where(
-        counted_through.isNull() | (place > counted_through)
-    )
-    reached = (
-        rows.groupBy("load_id", "loaded_at")
-        .agg(F.max("row_no").alias("row_no"))
-        .groupBy("load_id")
-        .agg(F.max(place).alias("counted_through"))
-    )
-    refresh_no = (stored.agg(F.max("refresh_no")).first()[0] or 0) + 1
-    tallies = tally(new_trips, extra_keys=["load_id"]).join(reached, "load_id")
-    table_rewrites.replace_partitions(
-        tallies.withColumn("refresh_no", F.lit(refresh_no)), tallies_table, "refresh_no"
+def _count_new_rows(rows: DataFrame, tallies_table: str, counted_table: str) -> None:
+    """Tally the valid trips that are not counted yet, and then mark them as counted."""
+    spark, word = rows.sparkSession, ["load_id", "word_no"]
+    counted = spark.table(counted_table).where(catalog.in_range(rows, "load_id"))
+    trips = valid_trips(rows).select(
+        "load_id",
+        F.shiftright("row_no", _WORD_SHIFT).alias("word_no"),
+        F.expr(f"shiftleft(1L, int(row_no & {(1 << _WORD_SHIFT) - 1}))").alias("bit"),
+        "day",
+        "durationSec",
+        *ROUTE,
     )
+    marks = counted.groupBy(*word).agg(F.bit_or("bits").alias("bits"))
+    is_new = F.zeroifnull("bits").bitwiseAND(F.col("bit")) == 0
+    new_trips = join_lookup(trips, marks, word, "left").where(is_new)
 
+    number = F.lit(_last_refresh(spark, counted_table) + 1)
+    by_day = tally(new_trips).repartitionByRange("day", "station").sortWithinPartitions("day")
+    new_marks = new_trips.groupBy(*word).agg(F.bit_or("bit").alias("bits"))
+    for added, table in ((by_day, tallies_table), (new_marks, counted_table)):
+        table_rewrites.replace_partitions(added.withColumn(_REFRESH, number), table, _REFRESH)
 
-def _stale_days(spark: SparkSession, table: str, tallies_table: str) -> DataFrame:
-    """The days whose tallies hold more trips than the metrics show, also after a failed refresh."""
-    tallied = (
-        spark.table(tallies_table)
-        .where(F.col("kind") == Tally.TRIPS.value)
-        .groupBy("day")
-        .agg(F.sum("count").alias("tallied"))
-    )
-    shown = F.col("tripCount")
-    action = F.when(shown.isNull(), "inserted").otherwise("updated")
-    return (
-        tallied.join(spark.table(table), "day", "left")
-        .where(~shown.eqNullSafe(F.col("tallied")))
-        .select("day", action.alias("refresh_action"))
-    )
+
+def _last_refresh(spark: SparkSession, counted_table: str) -> int:
+    names = catalog.partitions(spark, counted_table)
+    return max((int(name.partition("=")[2]) for name in names), default=0)
+
+
+def _of_days(tallies: DataFrame, days: DataFrame) -> DataFrame:
+    named = [row.day for row in days.take(_DAYS_PUSHED_DOWN + 1)]
+    if len(named) > _DAYS_PUSHED_DOWN:
+        return tallies.join(days, "day", "left_semi")
+    return tallies.where(F.col("day").isin(named))

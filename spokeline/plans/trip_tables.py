@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from spokeline.functions.clock import clock_time
 from spokeline.functions.text import blank_to_null, is_filled
 from spokeline.functions.trip_fields import four_digit_year
-from spokeline.operators.ranking import last_per_key
 from spokeline.operators.trips import (
     ROUTE,
     is_timed,
@@ -19,10 +18,11 @@ from spokeline.operators.trips import (
 )
 from spokeline.schemas import LOAD_ORDER
 from spokeline.sources import catalog, table_rewrites
-from spokeline.sources.scratch import materialize, scratch_scope
+from spokeline.sources.catalog import DEFAULT_PROVIDER
+from spokeline.sources.versioned_table import VersionedTable
 
 _ROW_IDENTITY = ("load_id", "row_no")
-_HOME = "first_loaded_on"
+_BY_DATE = ("trip_date",)
 
 
 def typed_trips(rows: DataFrame) -> DataFrame:
@@ -45,22 +45,31 @@ def typed_trips(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_typed_table(rows: DataFrame, table: str, quarantine_table: str) -> None:
+def load_typed_table(
+    rows: DataFrame, table: str, quarantine_table: str, provider: str = DEFAULT_PROVIDER
+) -> None:
     """Store timed trips in a typed table split by date, and all other rows unchanged beside it.
 
     Rows that are stored already are skipped, so a rerun leaves both tables the same.
     """
+    is_rerun = rows.sparkSession.catalog.tableExists(table)
+    same_loads = catalog.in_range(rows, "load_id") if is_rerun else None
     misfits = with_start_clock(with_trip_values(rows)).where(~is_timed()).select(*rows.columns)
-    catalog.append_new(typed_trips(rows), table, _ROW_IDENTITY, partition_by="trip_date")
-    catalog.append_new(misfits, quarantine_table, _ROW_IDENTITY)
+    catalog.append_new(typed_trips(rows), table, _ROW_IDENTITY, _BY_DATE, provider, same_loads)
+    catalog.append_new(misfits, quarantine_table, _ROW_IDENTITY, (), provider, same_loads)
 
 
-def append_by_date(rows: DataFrame, table: str) -> None:
+def load_raw_table(rows: DataFrame, table: str, provider: str = DEFAULT_PROVIDER) -> None:
+    """Store loaded rows as they are, valid or not, skipping those that are stored already."""
+    catalog.append_new(rows, table, _ROW_IDENTITY, provider=provider)
+
+
+def append_by_date(rows: DataFrame, table: str, provider: str = DEFAULT_PROVIDER) -> None:
     """Append timed trips, with all their columns and their duration, to a table split by date."""
     trips = timed_trips(rows).select(*rows.columns, "durationSec", "trip_date")
-    columns = trips.schema.toNullable().toDDL()
-    catalog.create_table(rows.sparkSession, table, columns, "trip_date", exist_ok=True)
-    catalog.append(trips, table, partition_by="trip_date")
+    spark, columns = rows.sparkSession, trips.schema.toNullable().toDDL()
+    catalog.create_table(spark, table, columns, _BY_DATE, exist_ok=True, provider=provider)
+    catalog.append(trips, table, _BY_DATE)
 
 
 def compact_by_date(
@@ -72,40 +81,14 @@ def compact_by_date(
     return totals.join(files, "trip_date")
 
 
-def upsert_trips(rows: DataFrame, table: str) -> None:
+def upsert_trips(rows: DataFrame, table: str, provider: str = DEFAULT_PROVIDER) -> int:
     """Merge loaded rows into a table that holds the last valid version of each trip id.
 
-    The table is split by the date of the load that inserted each trip, and a corrected trip stays
-    where it is. So a merge rewrites only the partitions in which something changes, and at every
-    moment, even after a failure, each trip has exactly one row.
+    Only new and corrected trips are written, and they appear all at once or not at all. Returns
+    the number of the table's new version.
     """
-    spark = rows.sparkSession
     trips = valid_trips(rows).where(is_filled("trip_id"))
-    incoming = last_per_key(
-        trips.select("trip_id", *LOAD_ORDER, "day", "durationSec", *ROUTE), ["trip_id"], LOAD_ORDER
-    ).withColumn(_HOME, F.col("loaded_at").cast("date"))
-
-    with scratch_scope():
-        if spark.catalog.tableExists(table):
-            new_content = _changed_partitions(spark.table(table), incoming)
-        else:
-            catalog.create_table(spark, table, incoming.schema.toNullable().toDDL(), _HOME)
-            new_content = incoming
-        table_rewrites.replace_partitions(catalog.arranged_by(new_content, _HOME), table, _HOME)
-
-
-def _changed_partitions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """All rows, after the merge, of the partitions that gain a trip or a newer version of one."""
-    known = stored.select(
-        "trip_id", F.struct(*LOAD_ORDER).alias("stored_order"), F.col(_HOME).alias("stored_home")
-    )
-    is_newer = F.col("stored_order").isNull() | (F.struct(*LOAD_ORDER) > F.col("stored_order"))
-    changes = materialize(
-        incoming.join(known, "trip_id", "left")
-        .where(is_newer)
-        .withColumn(_HOME, F.coalesce("stored_home", _HOME))
-        .select(*stored.columns)
-    )
-    dates = [row[0] for row in changes.select(_HOME).distinct().collect()]
-    unchanged = stored.where(F.col(_HOME).isin(dates)).join(changes, "trip_id", "left_anti")
-    return unchanged.unionByName(changes)
+    trips = trips.select("trip_id", *LOAD_ORDER, "day", "durationSec", *ROUTE)
+    columns = trips.schema.toNullable().toDDL()
+    stored = VersionedTable.ensure(rows.sparkSession, table, columns, "trip_id", provider=provider)
+    return stored.merge(trips, LOAD_ORDER)

@@ -1,18 +1,24 @@
 """The catalog jobs, run over the stored trips and customers."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.plans import customers, metrics_table, trip_tables
+from spokeline.plans.table_profile import profile_columns
 from spokeline.queries.workspace import Workspace, split_at
+from spokeline.schemas import TRIP_FIELDS
 from spokeline.sources import catalog, table_rewrites
 from spokeline.sources.datasets import customer_accounts, customer_edits, raw_trips, register_tables
+from spokeline.sources.sql_scripts import run_sql
+from spokeline.sources.versioned_table import VersionedTable
 
 # Where the stored rows are split into a first write and a later one.
 LATER_LOADS_FROM = "2024-12-01"
 LATER_EDITS_FROM = "2024-11-15"
+KEPT_VERSIONS = 2
 
 _KEY_AUDIT = """
     SELECT 'customer_accounts' AS table_name, count(*) AS row_count,
@@ -22,6 +28,14 @@ _KEY_AUDIT = """
     SELECT 'raw_trips', count(*), count(DISTINCT trip_id), count_if(trip_id IS NULL)
     FROM {schema}.raw_trips
 """
+_CUSTOMER_SCRIPT = """
+    CREATE SCHEMA IF NOT EXISTS {schema};
+    CREATE TABLE {schema}.customers (
+        customer_id BIGINT, first_name VARCHAR, last_name VARCHAR, email VARCHAR
+    );
+    INSERT INTO {schema}.customers
+    SELECT customer_id, first_name, last_name, email FROM {schema}.customer_accounts;
+"""
 
 
 def run_catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,33 +43,58 @@ def run_catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     register_tables(spark, data_dir, workspace.schema)
     statement = _KEY_AUDIT.format(schema=catalog.identifier(workspace.schema))
-    return catalog.run_sql(spark, [statement], into=workspace.table("key_audit"))
+    return run_sql(spark, [statement], into=workspace.table("key_audit"))
 
 
 def customer_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after it was created and filled, read back by name."""
-    return spark.table(_loaded_customers(spark, data_dir))
+    table = Workspace(spark).table("customers")
+    customers.load_table(customer_accounts(spark, data_dir), table)
+    return spark.table(table)
+
+
+def customer_table_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the customer table after a SQL script declared and filled it."""
+    workspace = Workspace(spark)
+    register_tables(spark, data_dir, workspace.schema)
+    run_sql(spark, [_CUSTOMER_SCRIPT.format(schema=catalog.identifier(workspace.schema))])
+    return profile_columns(spark, workspace.table("customers"))
 
 
 def customer_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after all waiting edits were merged into it."""
-    table = _loaded_customers(spark, data_dir)
-    customers.merge_edits(customer_edits(spark, data_dir), table)
-    return spark.table(table)
+    table = _edited_customers(spark, data_dir, customer_edits(spark, data_dir))
+    return spark.table(table.name)
 
 
 def customer_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table as loaded and after each of two merges, all read back at the end."""
-    table = _loaded_customers(spark, data_dir)
-    for edits in split_at(customer_edits(spark, data_dir), "edited_at", LATER_EDITS_FROM):
-        latest = customers.merge_edits(edits, table)
-    versions = [
-        table_rewrites.read_version(spark, table, number).select(
-            F.lit(number).cast("bigint").alias("version_no"), "*"
+    table = _customers_in_three_versions(spark, data_dir)
+    return _by_version({number: table.read(number) for number in table.versions()})
+
+
+def customer_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each of two merges inserted into, updated in and deleted from that table."""
+    table = _customers_in_three_versions(spark, data_dir)
+    merges = table.versions()[1:]
+    return _by_version({number: table.changes(number - 1, number) for number in merges})
+
+
+def customer_table_expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each version of the customer table after all but the newest two expired."""
+    table = _customers_in_three_versions(spark, data_dir)
+    written = table.versions()
+    table.expire(KEPT_VERSIONS)
+    expired = spark.range(1).select(F.lit("expired").alias("status"))
+    kept = {
+        number: table.read(number).agg(
+            F.lit("kept").alias("status"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
         )
-        for number in range(1, latest + 1)
-    ]
-    return reduce(DataFrame.unionByName, versions)
+        for number in table.versions()
+    }
+    return _by_version({number: kept.get(number, expired) for number in written})
 
 
 def customer_duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +132,15 @@ def trips_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_tables.compact_by_date(spark, table)
 
 
+def trips_table_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All loaded rows after their table was moved from Parquet to ORC."""
+    table = Workspace(spark).table("loaded_trips")
+    trip_tables.load_raw_table(raw_trips(spark, data_dir), table, "parquet")
+    table_rewrites.convert(spark, table, "orc")
+    table_format = F.lit(catalog.provider_of(spark, table)).alias("table_format")
+    return spark.table(table).select("load_id", "row_no", "loaded_at", *TRIP_FIELDS, table_format)
+
+
 def daily_metrics_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table built from the earlier loads and refreshed with the later ones."""
     table = Workspace(spark).table("daily_metrics")
@@ -101,7 +149,22 @@ def daily_metrics_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics_table.refresh(later, table)
 
 
-def _loaded_customers(spark: SparkSession, data_dir: str) -> str:
-    table = Workspace(spark).table("customers")
-    customers.load_table(customer_accounts(spark, data_dir), table)
+def _edited_customers(spark: SparkSession, data_dir: str, *merges: DataFrame) -> VersionedTable:
+    table = customers.versioned(spark, Workspace(spark).table("customers"))
+    table.append(customer_accounts(spark, data_dir))
+    for edits in merges:
+        customers.merge_edits(edits, table.name)
     return table
+
+
+def _customers_in_three_versions(spark: SparkSession, data_dir: str) -> VersionedTable:
+    merges = split_at(customer_edits(spark, data_dir), "edited_at", LATER_EDITS_FROM)
+    return _edited_customers(spark, data_dir, *merges)
+
+
+def _by_version(results: Mapping[int, DataFrame]) -> DataFrame:
+    numbered = [
+        rows.select(F.lit(number).cast("bigint").alias("version_no"), "*")
+        for number, rows in results.items()
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), numbered)

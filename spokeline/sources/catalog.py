@@ -1,11 +1,28 @@
 """Schemas and tables in the session's catalog. Table names are written ``schema.table``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_SCHEMA = "db"
+DEFAULT_PROVIDER = "parquet"
+
+# Spark's defaults for text formats would trim values, round times and confuse null with empty.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_LOSSLESS_OPTIONS = {
+    "json": _EXACT_TIMES,
+    "csv": {
+        **_EXACT_TIMES,
+        "multiLine": "true",
+        "lineSep": "\n",
+        "escape": '"',
+        "nullValue": "\N{SYMBOL FOR NULL}",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
 
 
 def quoted(name: str) -> str:
@@ -39,53 +56,88 @@ def create_table(
     spark: SparkSession,
     table: str,
     columns: str,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
     exist_ok: bool = False,
-    provider: str = "parquet",
+    provider: str = DEFAULT_PROVIDER,
     location: str | None = None,
 ) -> None:
     """Create a table and, if need be, its schema. Fails if the table exists, unless allowed.
 
-    The table is empty and its files belong to the catalog, or it reads those at ``location``.
+    ``provider`` is any format that the catalog offers. The table is empty and its files belong
+    to the catalog, or it reads those at ``location``.
     """
     create_schema_of(spark, table)
     condition = "IF NOT EXISTS" if exist_ok else ""
-    partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
+    options = _LOSSLESS_OPTIONS.get(provider.lower(), {})
+    clauses = [
+        _list_clause("OPTIONS", [f"{name} {literal(value)}" for name, value in options.items()]),
+        _list_clause("PARTITIONED BY", [quoted(name) for name in partition_by]),
+        _location_clause(location),
+    ]
     spark.sql(
         f"CREATE TABLE {condition} {identifier(table)} ({columns}) "
-        f"USING {identifier(provider)} {partitioning} {_location_clause(location)}"
+        f"USING {identifier(provider)} {' '.join(clauses)}"
     )
 
 
-def append(rows: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Add the rows to the table, matching columns by name."""
+def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
+    """Give a table another name in its schema."""
+    spark.sql(f"ALTER TABLE {identifier(table)} RENAME TO {identifier(new_name)}")
+
+
+@contextmanager
+def set_aside(spark: SparkSession, table: str, new_name: str) -> Iterator[str]:
+    """Rename a table so that the block can reuse its name. A failure there renames it back."""
+    rename_table(spark, table, new_name)
+    try:
+        yield new_name
+    except BaseException:
+        rename_table(spark, new_name, table)
+        raise
+
+
+def purge_table(spark: SparkSession, table: str) -> None:
+    """Have the catalog drop a plain table together with its data."""
+    spark.sql(f"DROP TABLE {identifier(table)} PURGE")
+
+
+def append(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Add the rows to a plain table, matching columns by name."""
     if partition_by:
-        rows = arranged_by(rows, partition_by)
+        # This gives each partition few files, and still writes a large one in many tasks.
+        rows = rows.hint("rebalance", *partition_by)
     rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
 
 
 def append_new(
-    rows: DataFrame, table: str, keys: Sequence[str], partition_by: str | None = None
+    rows: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    provider: str = DEFAULT_PROVIDER,
+    may_match: Column | None = None,
 ) -> None:
     """Add the rows whose ``keys`` the table lacks, creating it in their layout if need be.
 
-    A repeated write changes nothing, and one that was cut short is completed by the next. The
-    first key should name the load or file, so that only stored rows in its range are compared.
+    A repeated write changes nothing, and one that was cut short is completed by the next. Only
+    stored rows for which ``may_match`` holds are compared. By default those are the ones in the
+    range of the first key, which should therefore name the load or file.
     """
     spark = rows.sparkSession
     if spark.catalog.tableExists(table):
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        stored = spark.table(table).where(F.col(keys[0]).between(low, high))
+        may_match = in_range(rows, keys[0]) if may_match is None else may_match
+        stored = spark.table(table).where(may_match)
         if not stored.isEmpty():
             rows = rows.join(stored, list(keys), "left_anti")
     else:
-        create_table(spark, table, rows.schema.toNullable().toDDL(), partition_by)
+        columns = rows.schema.toNullable().toDDL()
+        create_table(spark, table, columns, partition_by, provider=provider)
     append(rows, table, partition_by)
 
 
-def arranged_by(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Arrange rows for a partitioned write: few files each, and a large partition in many tasks."""
-    return rows.hint("rebalance", partition_by)
+def in_range(rows: DataFrame, column: str) -> Column:
+    """A condition that a column lies within the range that it has in the rows."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
 
 
 def describe(spark: SparkSession, table: str) -> dict[str, str]:
@@ -94,20 +146,24 @@ def describe(spark: SparkSession, table: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in rows}
 
 
-def run_sql(spark: SparkSession, statements: Sequence[str], into: str | None = None) -> DataFrame:
-    """Run SQL statements in order and return the last one's result.
+def provider_of(spark: SparkSession, table: str) -> str:
+    """A table's format, in lower case."""
+    return describe(spark, table).get("Provider", "").lower()
 
-    With ``into``, that result is stored as a new table of that name and read back from it.
-    """
-    if not statements:
-        raise ValueError("no SQL statement given")
-    for statement in statements:
-        result = spark.sql(statement)
-    if into is None:
-        return result
-    create_schema_of(spark, into)
-    result.write.format("parquet").saveAsTable(into)
-    return spark.table(into)
+
+def require_columnar_files(table: str, provider: str) -> None:
+    """Refuse a format whose files cannot be replaced behind its back."""
+    if provider.lower() not in ("parquet", "orc"):
+        raise ValueError(f"{table} is no Parquet or ORC table; change it with its own format's SQL")
+
+
+def partitions(spark: SparkSession, table: str) -> list[str]:
+    """A table's partitions, each written ``column=value``."""
+    return [row.partition for row in spark.sql(f"SHOW PARTITIONS {identifier(table)}").collect()]
+
+
+def _list_clause(keyword: str, items: Sequence[str]) -> str:
+    return f"{keyword} ({', '.join(items)})" if items else ""
 
 
 def _location_clause(location: str | None) -> str:

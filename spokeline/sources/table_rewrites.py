@@ -1,75 +1,38 @@
-"""Changing the rows of a Parquet catalog table safely.
+"""Rewriting the files of a plain catalog table safely.
 
-New files go to a fresh hidden folder inside the table's own. Only when all are written is the
-table, or one of its partitions, pointed at them. A job that stops at any moment therefore loses
-and doubles no row. Replaced files stay until the table is dropped. A table takes one writer at
-a time.
+New files go to a fresh place. Only when all are written is the table, or one of its partitions,
+pointed at them. A job that stops at any moment therefore loses and doubles no row. Replaced files
+stay until their table is dropped. A table takes one writer at a time.
 """
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookup import join_lookup
-from spokeline.sources.catalog import describe, identifier, literal
+from spokeline.sources import catalog
+from spokeline.sources.catalog import identifier, literal
 from spokeline.sources.folders import Folder, unique_name
 from spokeline.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_VERSION_PROPERTY = "spokeline.version."
 _CONCURRENT_CATALOG_CALLS = 8
 
 
-def version_folders(spark: SparkSession, table: str) -> list[str]:
-    """The folder of each committed version, from version 1 to the current one."""
-    current = _current_folder(spark, table)
-    # A commit that stopped half way has recorded the current folder as an earlier one.
-    return [folder for folder in _earlier_folders(spark, table) if folder != current] + [current]
-
-
-def replace_rows(rows: DataFrame, table: str) -> int:
-    """Commit ``rows`` as the next version of an unpartitioned table, and return its number.
-
-    The rows may be computed from the table itself.
-    """
-    spark = rows.sparkSession
-    versions = version_folders(spark, table)
-    folder = _fresh_folder(versions[0])
-    rows.to(spark.table(table).schema).write.parquet(folder)
-    outgoing = f"{literal(f'{_VERSION_PROPERTY}{len(versions)}')} = {literal(versions[-1])}"
-    spark.sql(f"ALTER TABLE {identifier(table)} SET TBLPROPERTIES ({outgoing})")
-    spark.sql(f"ALTER TABLE {identifier(table)} SET LOCATION {literal(folder)}")
-    return len(versions) + 1
-
-
-def read_version(spark: SparkSession, table: str, version_no: int) -> DataFrame:
-    """The table as it stood at a version. Version 1 is what it held before any rewrite."""
-    versions = version_folders(spark, table)
-    if not 1 <= version_no <= len(versions):
-        raise ValueError(f"{table} has versions 1 to {len(versions)}, not {version_no}")
-    return spark.read.schema(spark.table(table).schema).parquet(versions[version_no - 1])
-
-
-def drop_table(spark: SparkSession, table: str) -> None:
-    """Have the catalog drop the table and purge its data, earlier versions included."""
-    versions = _earlier_folders(spark, table)
-    if versions:
-        # The catalog purges the current folder, and the first one holds all later ones.
-        spark.sql(f"ALTER TABLE {identifier(table)} SET LOCATION {literal(versions[0])}")
-    spark.sql(f"DROP TABLE {identifier(table)} PURGE")
-
-
 def replace_partitions(rows: DataFrame, table: str, partition_by: str) -> None:
     """Make ``rows`` the whole content of the partitions that they fall in; leave the others.
 
     ``partition_by`` is a date or number that is never null. Each partition switches at once.
     """
     spark = rows.sparkSession
-    name = identifier(table)
-    folder = Folder(spark, _fresh_folder(_current_folder(spark, table)))
-    rows.to(spark.table(table).schema).write.partitionBy(partition_by).parquet(folder.path)
+    name, details = identifier(table), catalog.describe(spark, table)
+    catalog.require_columnar_files(table, details.get("Provider", ""))
+    # Scans of the table's folder skip this path, and dropping the table removes it.
+    folder = Folder(spark, f"{details['Location']}/_rewrites/{unique_name('files')}")
+    writer = rows.to(spark.table(table).schema).write.partitionBy(partition_by)
+    writer.save(folder.path, details["Provider"])
 
     def spec(partition: str) -> str:
         return f"PARTITION ({identifier(partition_by)} = {literal(partition.partition('=')[2])})"
@@ -77,7 +40,7 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: str) -> None:
     def location(partition: str) -> str:
         return f"LOCATION {literal(f'{folder.path}/{partition}')}"
 
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    known = set(catalog.partitions(spark, table))
     written = folder.names()
     statements = [
         f"ALTER TABLE {name} {spec(partition)} SET {location(partition)}"
@@ -96,9 +59,10 @@ def file_counts(spark: SparkSession, table: str, partition_by: str) -> DataFrame
     """Each partition's number of data ``files`` and their ``size_bytes``."""
     return (
         spark.table(table)
-        .where(F.col("_metadata.row_index") == 0)
+        .select(partition_by, "_metadata.file_name", "_metadata.file_size")
+        .distinct()
         .groupBy(partition_by)
-        .agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("size_bytes"))
+        .agg(F.count("*").alias("files"), F.sum("file_size").alias("size_bytes"))
     )
 
 
@@ -125,23 +89,30 @@ def compact(
     )
 
 
-def _current_folder(spark: SparkSession, table: str) -> str:
-    details = describe(spark, table)
-    if details.get("Provider", "").lower() != "parquet":
-        raise ValueError(f"{table} is not a Parquet table; change it with its own format's SQL")
-    return details["Location"]
-
+def convert(spark: SparkSession, table: str, provider: str) -> str:
+    """Move a table to another format under the same name, with the same partitioning.
 
-def _earlier_folders(spark: SparkSession, table: str) -> list[str]:
-    properties = spark.sql(f"SHOW TBLPROPERTIES {identifier(table)}").collect()
-    recorded = {
-        int(key.removeprefix(_VERSION_PROPERTY)): folder
-        for key, folder in properties
-        if key.startswith(_VERSION_PROPERTY)
-    }
-    return [folder for _, folder in sorted(recorded.items())]
-
-
-def _fresh_folder(table_folder: str) -> str:
-    """A new path that scans of the table's folder skip and that dropping the table removes."""
-    return f"{table_folder}/_rewrites/{unique_name('files')}"
+    The copy takes over the name only if it reads back with the same checksum. The earlier table
+    stays, under the name that is returned, until its owner drops it.
+    """
+    rows, copy = spark.table(table), unique_name(f"{table}_converted")
+    partition_by = [field.name for field in spark.catalog.listColumns(table) if field.isPartition]
+    catalog.create_table(spark, copy, rows.schema.toDDL(), partition_by, provider=provider)
+    try:
+        written = Observation()
+        catalog.append(rows.observe(written, _checksum(rows).alias("checksum")), copy)
+        if spark.table(copy).agg(_checksum(rows)).first()[0] != written.get["checksum"]:
+            raise ValueError(f"{provider} cannot hold the values of {table} unchanged")
+        with catalog.set_aside(spark, table, unique_name(f"{table}_earlier")) as earlier:
+            catalog.rename_table(spark, copy, table)
+    except Exception:
+        catalog.purge_table(spark, copy)
+        raise
+    return earlier
+
+
+def _checksum(rows: DataFrame) -> Column:
+    """Aggregate: a hash of all rows in any order, as text."""
+    columns = [F.col(catalog.quoted(name)) for name in rows.columns]
+    row_hash = F.xxhash64(*columns, *[column.isNull() for column in columns])
+    return F.sum(row_hash.cast("decimal(20, 0)")).cast("string")

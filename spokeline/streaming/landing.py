@@ -17,6 +17,7 @@ def start_landing(
     settings: StreamSettings,
     table: str,
     input_topic: str = TRIP_TOPIC,
+    provider: str = catalog.DEFAULT_PROVIDER,
 ) -> StreamingQuery:
     """Append every valid trip to the table exactly once, creating the table if need be.
 
@@ -34,5 +35,7 @@ def start_landing(
     )
     spark, columns = topics.spark, trips.schema.toNullable().toDDL()
     folder = Folder(spark, settings.folder("trips")).create()
-    catalog.create_table(spark, table, columns, exist_ok=True, location=folder.path)
-    return writer(trips, settings).format("parquet").toTable(table)
+    catalog.create_table(
+        spark, table, columns, exist_ok=True, provider=provider, location=folder.path
+    )
+    return writer(trips, settings).format(provider).toTable(table)

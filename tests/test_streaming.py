@@ -1,13 +1,17 @@
 import os
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 
 from spokeline import schemas
 from spokeline.operators.metric_messages import current_metrics
 from spokeline.sources.keyed_table import KeyedTable
-from spokeline.streaming import bikes
+from spokeline.sources.topics import FolderTopics, KafkaTopics
+from spokeline.streaming import bikes, distinct_totals
 from spokeline.streaming.distinct_totals import DISTINCT_TOTALS, start_distinct_totals
 from spokeline.streaming.ingest import rejected_files, start_ingest
 from spokeline.streaming.landing import start_landing
@@ -47,6 +51,14 @@ def test_keyed_table_upserts_folds_and_ignores_a_repeated_batch(spark, workspace
     assert sorted(int(path.name[:12]) for path in tmp_path.glob("0*")) == [0, 2, 3, 4]
 
 
+def set_clock_back(workspace, batch_id):
+    """Make an unfinished batch repeat as if it had begun in 1970."""
+    offsets = Path(urlparse(workspace.stream.folder("checkpoint")).path) / "offsets"
+    entry = offsets / str(batch_id)
+    entry.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1", entry.read_text()))
+    (offsets / f".{batch_id}.crc").unlink(missing_ok=True)
+
+
 def test_corrections_replace_earlier_versions_of_a_trip(spark, workspace):
     def version(day, duration, trip_id="7"):
         return trip(f"2024-10-0{day}", duration, trip_id=trip_id)
@@ -67,6 +79,8 @@ def test_corrections_replace_earlier_versions_of_a_trip(spark, workspace):
 
     overtaken = sent(spark, [version(4, "1")], first_offset=50)
     workspace.topics.publish(sent(spark, [version(3, "90")], first_offset=200).union(overtaken))
+    crash_once(run, distinct_totals, "materialize")
+    set_clock_back(workspace, batch_id=2)
     crash_once(run, workspace.topics, "publish")
     run()
     assert totals() == [("2024-10-01", 15.0, 2), ("2024-10-03", 90.0, 1)]
@@ -165,3 +179,33 @@ def test_mirror_watch_can_give_up_on_a_silent_topic(spark, workspace):
     watch = MirrorWatch(workspace.topics, workspace.stream, table, max_lag_sec=300)
     watch.start().awaitTermination()
     assert rows_of(spark.table(table).select("msg_key")) == [("old",)]
+
+
+def test_mirror_watch_takes_whole_writes_whatever_the_batch_size(spark, workspace):
+    table = workspace.table("alerts")
+    pairs = [(topic, 100 * n, f"key {n}") for n in (9, 0, 5, 2, 7, 1) for topic in (1, 2)]
+    publish_at(spark, workspace, *pairs[::2], (1, 300, "lost"), *pairs[::-2])
+    topics = FolderTopics(spark, workspace.folder("topics"), {"maxFilesPerTrigger": "1"})
+    MirrorWatch(topics, workspace.stream, table).start().awaitTermination()
+    assert rows_of(spark.table(table).select("msg_key")) == [("lost",)]
+
+
+def test_bounded_batches_bring_every_file_however_old(spark, workspace, tmp_path):
+    table = workspace.table("trips")
+    topics = FolderTopics(spark, str(tmp_path), {"maxFilesPerTrigger": "1"})
+    for commit_id in ("fresh", "restored"):
+        topics.publish(sent(spark, [trip(), trip()]).repartitionByRange(2, "log_offset"), commit_id)
+        for file in tmp_path.glob("*/restored/*"):
+            os.utime(file, (1, 1))
+        job = start_landing(topics, workspace.stream, table, provider="orc")
+        job.awaitTermination()
+    assert spark.table(table).count() == 4
+    assert [batch.numInputRows for batch in job.recentProgress] == [1, 1]
+
+
+def test_kafka_streams_start_at_the_earliest_message_in_bounded_batches(spark):
+    session = MagicMock()
+    KafkaTopics(session, "broker.example:9092").stream("one", "two")
+    options = session.readStream.format("kafka").options.call_args.kwargs
+    assert (options["subscribe"], options["startingOffsets"]) == ("one,two", "earliest")
+    assert int(options["maxOffsetsPerTrigger"]) > 0

@@ -1,14 +1,18 @@
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spokeline import schemas
 from spokeline.plans import customers, daily, metrics_table, trip_tables
-from spokeline.sources import catalog, table_rewrites
+from spokeline.sources import catalog, table_rewrites, versioned_table
+from spokeline.sources.sql_scripts import run_sql, split_statements
+from spokeline.sources.versioned_table import VersionedTable
 from tests.support import assert_same_rows, crash_once, frame, loaded, rows_of, trip
 
 # People made up for the test.
@@ -26,8 +30,22 @@ def edits(spark, *entries):
     return frame(spark, rows, schemas.CUSTOMER_EDITS)
 
 
-def data_files(folder):
-    return sorted(Path(urlparse(folder).path).rglob("*.parquet"))
+def data_files(spark, table):
+    """The files of all versions of a versioned table."""
+    folder = catalog.describe(spark, f"{table}_store")["Location"]
+    return set(Path(urlparse(folder).path).rglob("*.parquet"))
+
+
+def failing_statement(spark, keyword, skip=0):
+    """Make one catalog statement that has the keyword fail, after letting some pass."""
+    real_sql, outcomes = spark.sql, iter([False] * skip + [True])
+
+    def sql(statement):
+        if keyword in statement and next(outcomes, False):
+            raise RuntimeError("catalog is down")
+        return real_sql(statement)
+
+    return patch.object(spark, "sql", sql)
 
 
 @pytest.fixture
@@ -37,10 +55,13 @@ def customer_table(spark, workspace):
     return table
 
 
-def test_creating_an_existing_table_fails(spark, customer_table):
+def test_the_default_table_is_created_only_once(spark):
+    accounts = frame(spark, ACCOUNTS, schemas.CUSTOMERS)
+    customers.load_table(accounts)
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
-        customers.load_table(frame(spark, ACCOUNTS, schemas.CUSTOMERS), customer_table)
-    assert rows_of(spark.table(customer_table)) == ACCOUNTS
+        customers.load_table(accounts)
+    assert rows_of(spark.table("db.customers")) == ACCOUNTS
+    versioned_table.drop_table(spark, "db.customers")
 
 
 def test_merges_are_versions_and_an_old_edit_never_wins(spark, customer_table):
@@ -50,36 +71,90 @@ def test_merges_are_versions_and_an_old_edit_never_wins(spark, customer_table):
     assert customers.merge_edits(edits(spark, first[0], *late), customer_table) == 3
 
     merged = [ACCOUNTS[0], (1, "Ann", None, None)]
-    versions = [rows_of(table_rewrites.read_version(spark, customer_table, n)) for n in (1, 2, 3)]
-    assert versions == [ACCOUNTS, merged, merged]
+    table = VersionedTable(spark, customer_table)
     assert rows_of(spark.table(customer_table)) == merged
     with pytest.raises(ValueError, match="versions 1 to 3"):
-        table_rewrites.read_version(spark, customer_table, 4)
+        table.read(4)
+
+    with pytest.raises(AnalysisException, match="EXPECT_TABLE_NOT_VIEW"):
+        spark.sql(f"INSERT INTO {customer_table} VALUES (9, '', '', '')")
+    assert table.append(frame(spark, ACCOUNTS[3:], schemas.CUSTOMERS)) == 4
+    versions = [rows_of(table.read(number)) for number in table.versions()]
+    assert versions == [ACCOUNTS, merged, merged, merged + ACCOUNTS[3:]]
+    assert rows_of(table.changes(1, 4).select("first_name", "change_type", "copies")) == [
+        ("Ada", "update_before", 2),
+        ("Ann", "update_after", 1),
+    ]
 
 
-def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, customer_table):
-    failing = spark.table(customer_table).withColumn("email", F.raise_error("disk full"))
+def test_a_failed_merge_has_no_effect_now_or_later(spark, customer_table):
+    deletes = edits(spark, (5, "delete", 1, None), (5, "delete", 2, None))
+    for step in ("RENAME TO", "CREATE VIEW", "ALTER VIEW"):
+        with failing_statement(spark, step), pytest.raises(RuntimeError, match="catalog is down"):
+            customers.merge_edits(deletes, customer_table)
+        assert rows_of(spark.table(customer_table)) == ACCOUNTS
     with pytest.raises(Exception, match="disk full"):
-        table_rewrites.replace_rows(failing, customer_table)
-    assert rows_of(spark.table(customer_table)) == ACCOUNTS
-    assert table_rewrites.replace_rows(spark.table(customer_table), customer_table) == 2
+        failing = deletes.withColumn("email", F.raise_error("disk full").cast("string"))
+        customers.merge_edits(failing, customer_table)
+
+    assert customers.merge_edits(edits(spark, (4, "upsert", 1, "Ann")), customer_table) == 2
+    merged = [ACCOUNTS[0], (1, "Ann", None, None), ACCOUNTS[3]]
+    assert rows_of(spark.table(customer_table)) == merged
+
+
+def test_expiry_frees_only_what_no_kept_version_needs(spark, customer_table, monkeypatch):
+    monkeypatch.setattr(versioned_table, "FOLD_AFTER_LAYERS", 2)
+    table = customers.versioned(spark, customer_table)
+    adopted = data_files(spark, customer_table)
+    customers.merge_edits(edits(spark, (5, "delete", 1, None)), customer_table)
+    second = data_files(spark, customer_table) - adopted
+    assert table.expire(1) == [] and data_files(spark, customer_table) == adopted | second
 
+    customers.merge_edits(edits(spark, (6, "delete", 2, None)), customer_table)
+    customers.merge_edits(edits(spark, (4, "upsert", 1, "Too late")), customer_table)
+    everything = data_files(spark, customer_table)
+    (left_in_place,) = table.expire(2)
 
-def test_only_parquet_tables_are_rewritten(spark, workspace):
+    assert left_in_place.endswith("customers_store/part-*") and table.expire(2) == []
+    assert data_files(spark, customer_table) == everything - second
+    assert [rows_of(table.read(number)) for number in (3, 4)] == [ACCOUNTS[:1]] * 2
+    with pytest.raises(ValueError, match="versions 3 to 4"):
+        table.read(2)
+
+
+def test_only_columnar_tables_get_versions(spark, workspace):
     table, accounts = workspace.table("customers"), frame(spark, ACCOUNTS, schemas.CUSTOMERS)
-    customers.load_table(accounts, table, provider="orc")
-    with pytest.raises(ValueError, match="not a Parquet table"):
+    customers.load_table(accounts, table, provider="json")
+    with pytest.raises(ValueError, match="no Parquet or ORC table"):
         customers.merge_edits(edits(spark, (5, "delete", 1, None)), table)
     customers.rebuild_table(accounts, table, provider="orc")
-    assert rows_of(spark.table(table)) == ACCOUNTS
+    customers.merge_edits(edits(spark, (5, "delete", 2, None)), table)
+    assert rows_of(spark.table(table)) == ACCOUNTS[:3]
+    assert all(file.endswith(".orc") for file in spark.table(table).inputFiles())
+
+
+def test_conversion_keeps_name_and_values_or_changes_nothing(spark, workspace):
+    table = workspace.table("trips")
+    names = [None, "", " a ", 'q"', "b\\", "l\nf", "c\r", "é,🚲"]
+    rows = loaded(spark, [trip(origin=name) for name in names])
+    rows = rows.withColumn("loaded_at", F.expr("loaded_at + INTERVAL 1 MICROSECOND"))
+    trip_tables.load_raw_table(rows, table)
+    for provider in ("csv", "json"):
+        table_rewrites.convert(spark, table, provider)
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        table_rewrites.convert(spark, table, "clay")
+    with failing_statement(spark, "RENAME TO", skip=1), pytest.raises(RuntimeError):
+        table_rewrites.convert(spark, table, "orc")
+
+    assert catalog.provider_of(spark, table) == "json"
+    assert_same_rows(spark.table(table), rows)
 
 
 def test_rebuild_purges_every_version_and_nothing_else(spark, workspace, customer_table):
     other = workspace.table("other")
-    catalog.run_sql(spark, [f"SELECT * FROM {customer_table}"], into=other)
-    folder = catalog.describe(spark, customer_table)["Location"]
+    run_sql(spark, [f"SELECT * FROM {customer_table}"], into=other)
     customers.merge_edits(edits(spark, (5, "upsert", 3, "Cy")), customer_table)
-    old_files = data_files(folder)
+    old_files = data_files(spark, customer_table)
 
     customers.rebuild_table(spark.table(other), customer_table)
 
@@ -87,14 +162,26 @@ def test_rebuild_purges_every_version_and_nothing_else(spark, workspace, custome
     assert rows_of(spark.table(customer_table)) == rows_of(spark.table(other)) == ACCOUNTS
 
 
-def test_sql_statements_run_in_order(spark, workspace):
+def test_every_sql_statement_runs_in_order(spark, workspace):
     table = workspace.table("notes")
-    statements = [
-        f"CREATE TABLE {table} (note STRING) USING parquet",
-        f"INSERT INTO {table} VALUES ('a;b'), ('{{c}}')",
-        f"SELECT upper(note) FROM {table}",
-    ]
-    assert rows_of(catalog.run_sql(spark, statements)) == [("A;B",), ("{C}",)]
+    script = f"""
+        CREATE TABLE {table} (note VARCHAR); -- it's a comment; no statement
+        INSERT INTO {table} VALUES ('a;b'), ('{{c}}');
+    """
+    query = f"SELECT upper(note) AS loud FROM {table}"
+    stored = run_sql(spark, [script, query], into=f"{table}2", provider="orc")
+    assert rows_of(stored) == [("A;B",), ("{C}",)]
+    assert catalog.provider_of(spark, f"{table}2") == "orc"
+    with pytest.raises(Exception, match="stop here"):
+        run_sql(spark, [f"SELECT raise_error('stop here'); DROP TABLE {table}"])
+    assert spark.catalog.tableExists(table)
+
+
+def test_only_a_bare_varchar_column_type_is_adapted():
+    declared = "/**/ create table t (a {0}, b VARCHAR(3), c {0} COMMENT 'VARCHAR,', d ARRAY<{0}>)"
+    others = "SELECT varchar, '--' FROM t"
+    script = f"{declared.format('varchar')};; {others}; -- the end"
+    assert split_statements(script) == [declared.format("STRING"), others]
 
 
 def test_typed_load_stores_every_row_once_across_reruns(spark, workspace):
@@ -108,7 +195,7 @@ def test_typed_load_stores_every_row_once_across_reruns(spark, workspace):
     assert rows_of(spark.sql(f"SHOW PARTITIONS {table}")) == [("trip_date=2024-10-01",)]
 
 
-def test_upsert_rewrites_only_what_changes(spark, workspace):
+def test_upsert_writes_only_what_changes_and_all_or_nothing(spark, workspace):
     table = workspace.table("current_trips")
     old = loaded(spark, [trip(trip_id="a"), trip(trip_id="b")], 1)
     unrelated = loaded(spark, [trip(trip_id="c")], 2)
@@ -117,6 +204,10 @@ def test_upsert_rewrites_only_what_changes(spark, workspace):
 
     trip_tables.upsert_trips(old.union(unrelated), table)
     first_files = set(spark.table(table).inputFiles())
+    before = rows_of(spark.table(table))
+    with failing_statement(spark, "ALTER VIEW"), pytest.raises(RuntimeError):
+        trip_tables.upsert_trips(new, table)
+    assert rows_of(spark.table(table)) == before
     trip_tables.upsert_trips(new, table)
     second_files = set(spark.table(table).inputFiles())
     trip_tables.upsert_trips(old.union(new), table)
@@ -127,14 +218,15 @@ def test_upsert_rewrites_only_what_changes(spark, workspace):
         ("c", 2, "2024-10-01"),
         ("d", 3, "2024-10-01"),
     ]
-    assert len(first_files & second_files) == 1
+    added = [pq.read_metadata(urlparse(file).path) for file in second_files - first_files]
+    assert first_files < second_files and sum(file.num_rows for file in added) == 2
     assert set(spark.table(table).inputFiles()) == second_files
 
 
 def test_compaction_keeps_rows_and_splits_a_large_partition(spark, workspace):
     table = workspace.table("trips")
     rows = spark.range(600, numPartitions=6).select("id", (F.col("id") % 2).alias("part"))
-    catalog.create_table(spark, table, "id BIGINT, part BIGINT", partition_by="part")
+    catalog.create_table(spark, table, "id BIGINT, part BIGINT", partition_by=["part"])
     catalog.append(rows, table)
 
     failing = rows.withColumn("id", F.when(rows.id == 599, F.raise_error("stopped")).otherwise(0))
@@ -165,3 +257,10 @@ def test_refresh_counts_no_row_twice_and_recovers_from_a_crash(spark, workspace)
     assert actions() == ["kept", "updated", "inserted"]
     assert actions() == ["kept"] * 3
     assert_same_rows(spark.table(table), daily.all_metrics(everything))
+
+
+def test_refresh_counts_rows_that_arrive_out_of_order(spark, workspace):
+    table, rows = workspace.table("daily_metrics"), loaded(spark, [trip()] * 130)
+    metrics_table.refresh(rows.where("row_no > 62"), table)
+    days = metrics_table.refresh(rows, table)
+    assert rows_of(days.select("tripCount", "refresh_action")) == [(130, "updated")]
