@@ -13,8 +13,9 @@ from spokeline.plans.ingest import (
     ingest_files,
     store_files,
 )
-from spokeline.plans.trip_files import check_folder
+from spokeline.plans.trip_files import check_folder, export_by_month
 from spokeline.schemas import MIRROR_TOPIC, TRIP_TOPIC
+from spokeline.sources.datasets import raw_trips
 from spokeline.streaming.ingest import load_then_start_metrics, start_ingest
 
 
@@ -22,7 +23,8 @@ def register(commands: options.Commands) -> None:
     """Add this module's commands."""
     loading = (_add_files, _add_loader, options.add_topics)
     options.add_command(commands, check_files, _add_files, options.add_output)
-    options.add_command(commands, conform_files, _add_files, options.add_table)
+    options.add_command(commands, conform_files, _add_files, options.add_table, options.add_format)
+    options.add_command(commands, export_files, options.add_data).add_argument("path")
     options.add_command(commands, ingest, *loading).set_defaults(limit=DEFAULT_RECORD_LIMIT)
     options.add_command(commands, watch_files, *loading, options.add_stream)
     options.add_command(
@@ -37,7 +39,13 @@ def check_files(spark: SparkSession, arguments: Namespace) -> None:
 
 def conform_files(spark: SparkSession, arguments: Namespace) -> int:
     """Add the files' rows to a table of the 12 trip fields."""
-    return _exit_code(store_files(spark, arguments.path, arguments.table, _dialect(arguments)))
+    path, table = arguments.path, arguments.table
+    return _exit_code(store_files(spark, path, table, _dialect(arguments), arguments.format))
+
+
+def export_files(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the loaded trips to a new folder, as CSV files by month."""
+    export_by_month(raw_trips(spark, arguments.data), arguments.path)
 
 
 def ingest(spark: SparkSession, arguments: Namespace) -> int:
@@ -86,6 +94,9 @@ def _add_loader(parser: ArgumentParser) -> None:
         default=NO_RECORD_LIMIT,
         help="data rows to send from each file, 0 for all (default: %(default)s)",
     )
+    parser.add_argument(
+        "--key-partitions", type=int, metavar="N", help="partition folder topics by key, N ways"
+    )
 
 
 def _dialect(arguments: Namespace) -> CsvDialect:
@@ -93,7 +104,8 @@ def _dialect(arguments: Namespace) -> CsvDialect:
 
 
 def _loader(arguments: Namespace) -> LoaderSettings:
-    return LoaderSettings(arguments.to, arguments.limit, _dialect(arguments))
+    dialect = _dialect(arguments)
+    return LoaderSettings(arguments.to, arguments.limit, dialect, arguments.key_partitions)
 
 
 def _exit_code(rejected_files: dict[str, str]) -> int:

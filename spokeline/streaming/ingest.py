@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.operators.metric_messages import ALL_METRICS, MetricTopic
 from spokeline.plans.ingest import FULL_LOAD, LoaderSettings, LoadReport, ingest_files, send_files
-from spokeline.plans.trip_files import conform_files
-from spokeline.sources.csv_files import read_lines
+from spokeline.plans.trip_files import conform_files, report_hidden
+from spokeline.sources.csv_lines import read_lines
 from spokeline.sources.keyed_table import KeyedTable
-from spokeline.sources.topics import Topics
+from spokeline.sources.topics import Topics, file_stream_options
 from spokeline.streaming.daily_metrics import start_daily_metrics
 from spokeline.streaming.runner import Batch, StreamSettings, start
 
@@ -33,8 +33,9 @@ def start_ingest(
         if send_files(files, topics, loader, batch.commit_id).rejected:
             rejected.upsert(files.rejected, batch.id)
 
-    # A moved file keeps its date, and Spark would skip one that is a week older than the newest.
-    reader = topics.spark.readStream.option("maxFileAge", "36500d")
+    report_hidden(topics.spark, path)
+    # A bound on the batch could part the pieces of one file.
+    reader = topics.spark.readStream.options(**file_stream_options({}, bounded=False))
     return start(read_lines(reader, path), settings, load)
 
 

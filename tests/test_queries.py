@@ -5,6 +5,7 @@ import json
 import pytest
 
 from spokeline.queries import named_queries
+from spokeline.queries.files import ingest_in_key_order
 from spokeline.queries.messages import backfill_metric_topics
 from spokeline.queries.sql_statements import sql_statements
 from spokeline.queries.tables import trips_table_compact
@@ -45,3 +46,16 @@ def test_compaction_keeps_each_dates_totals_in_one_file(spark, data_dir):
     totals = "SELECT trip_date, count(*), sum(durationSec), 1 FROM timed_trips GROUP BY trip_date"
     assert_same_rows(result.drop_columns("files_before"), ask(data_dir, totals))
     assert all(files >= 1 for (files,) in rows_of(result.select(["files_before"])))
+
+
+def test_key_partitions_keep_the_send_order(spark, data_dir):
+    result = ingest_in_key_order(spark, data_dir).toArrow()
+    numbered = """-- trips: file_trips
+        SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY file_id, row_no)
+        FROM loader_messages
+    """
+    assert_same_rows(result.drop_columns(["partition_no", "log_offset"]), ask(data_dir, numbered))
+    log = result.to_pandas().sort_values(["file_id", "row_no"])
+    assert set(log.partition_no) == {0, 1}
+    assert log.groupby("key").partition_no.nunique().max() == 1
+    assert log.groupby(["topic", "partition_no"]).log_offset.diff().min() > 0
