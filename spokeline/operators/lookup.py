@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.sources.scratch import materialize_observed
+from spokeline.sources.scratch import materialize, materialize_observed
 
 # The session setting that limits a broadcast lookup, in bytes of uncompressed rows.
 BROADCAST_LIMIT_SETTING = "spark.spokeline.broadcastLimitBytes"
@@ -55,12 +55,27 @@ def join_lookup(
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if lookup.size_bytes <= limit:
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
-    return _salted_join(rows, lookup.rows, list(keys), how)
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    return salted_join(rows, lookup.rows, counts, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
-    """Spread each hot key over as many salts as it fills shuffle partitions."""
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, counts: DataFrame, how: JoinType = "inner"
+) -> DataFrame:
+    """Join, spreading each hot key over as many salts as it fills shuffle partitions.
+
+    ``counts`` is a stored table of the key columns and then the number of ``rows`` with that key.
+    Rare keys may be missing from it.
+    """
+    *keys, count = counts.columns
+    total, largest = counts.agg(F.sum(count), F.max(count)).first()
+    even_share = (total or 0) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if (largest or 0) <= even_share:
+        return rows.join(lookup, keys, how)
+
+    # There are fewer hot keys than partitions.
+    n_salts = F.ceil(F.col(count) / even_share).alias("_salts")
+    hot_keys = F.broadcast(counts.where(F.col(count) > even_share).select(*keys, n_salts))
     salts = F.coalesce("_salts", F.lit(1))
     # Salts go by position, so that identical rows spread too. Sorting first makes a retried task
     # send every row to the same place, in whatever order its input arrives.
@@ -76,18 +91,6 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinT
     return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than an even shuffle partition: fewer than there are partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts, totals = materialize_observed(
-        rows.groupBy(*keys).agg(F.count("*").alias("_rows")), row_count=F.sum("_rows")
-    )
-    even_share = (totals["row_count"] or 1) / partitions
-    return counts.where(F.col("_rows") > even_share).select(
-        *keys, F.ceil(F.col("_rows") / even_share).alias("_salts")
-    )
-
-
 def _size_bytes(rows: DataFrame) -> Column:
     """Aggregate: about the memory that the rows take, erring on the large side."""
     texts = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
