@@ -20,7 +20,7 @@ from spokeline.llm import arrays
 from spokeline.llm.columns import pack, packed, unpack, utf8, with_fields
 from spokeline.llm.minimizers import Fragments, cut_fragments
 from spokeline.llm.repeat_search import search_fragments
-from spokeline.operators.lookup import Lookup, join_lookup
+from spokeline.operators.lookup import Lookup, join_lookup, salted_join
 from spokeline.sources.scratch import materialize, materialize_observed, release
 
 _EXTRACT_BYTES = 1 << 22
@@ -55,7 +55,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd_size: int = 2048
     # Shorter grams give fewer fragments, and longer ones are shared less often by chance.
     gram = -(-min_bytes // 4)
     repeats = _repeated_windows(strings, min_bytes, gram, crowd_size)
-    runs = repeats.groupBy(*_STRING_KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    # As a stored table, the runs join in a way that lets Spark split a much repeated row's task.
+    runs = materialize(
+        repeats.groupBy(*_STRING_KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    )
+    release(repeats)
     cut = arrow_function(partial(_cut_texts, window=min_bytes), _CUT_TEXT)
     results = with_fields(keyed.join(runs, _STRING_KEY, "left"), cut(data, "runs"))
     return unpack(results, {name: F.col(name) for name in ("spans", "kept_bytes", "kept_text")})
@@ -84,7 +88,8 @@ def _repeated_windows(strings: DataFrame, window: int, gram: int, crowd_size: in
         found = search_fragments(others, total_bytes, window).union(in_crowds)
 
     shifted = [(F.col("start") + F.col(end)).alias(end) for end in ("first", "last")]
-    repeats = materialize(occurrences.join(found, _FRAGMENT_KEY).select(*_STRING_KEY, *shifted))
+    everywhere = salted_join(occurrences, found, fragments.select(*_FRAGMENT_KEY, "weight"))
+    repeats = materialize(everywhere.select(*_STRING_KEY, *shifted))
     release(*used_tables)
     return repeats
 
@@ -94,9 +99,10 @@ def _shared_anchor_occurrences(strings: DataFrame, window: int, gram: int) -> Da
     list_fragments = partial(_list_fragments, window=window, gram=gram)
     everything = materialize(map_batches(strings, list_fragments, _OCCURRENCES))
     is_shared = F.sum(F.col("weight") + F.col("recurs").cast("long")) > 1
-    shared = everything.groupBy("anchor").agg(is_shared.alias("is_shared")).where("is_shared")
-    occurrences = materialize(everything.join(shared, "anchor", "left_semi").drop("recurs"))
-    release(everything)
+    anchors = everything.groupBy("anchor").agg(F.when(is_shared, F.count("*")).alias("n_places"))
+    shared = materialize(anchors.dropna())
+    occurrences = materialize(salted_join(everything.drop("recurs"), shared, shared, "left_semi"))
+    release(everything, shared)
     return occurrences
 
 

@@ -97,6 +97,14 @@ def test_crowded_anchors_lose_no_repeat(spark, window):
     assert_same_rows(cut.select("doc_id", "spans", "kept_bytes"), expected_cuts(rows, window))
 
 
+def test_a_large_group_of_copies_is_spread_and_found(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "8")
+    copied = prose(80, 0)[:230]
+    rows = [*enumerate([copied] * 300 + [prose(60, 1) + copied[20:], prose(60, 2)])]
+    cut = remove_repeats(documents(spark, rows).coalesce(2))
+    assert_same_rows(cut.select("doc_id", "spans", "kept_bytes"), expected_cuts(rows, 200))
+
+
 def test_a_character_cut_in_two_leaves_the_text_but_not_the_bytes(spark):
     cut = remove_repeats(documents(spark, [(1, "1 shared é!"), (2, "2 shared è?")]), 8)
     assert_same_rows(cut.select("kept_bytes", "kept_text"), [(b"1\xa9!", "1!"), (b"2\xa8?", "2?")])
