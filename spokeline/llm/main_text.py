@@ -60,7 +60,7 @@ def good_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     declared = page.declared_article()
     article = declared or page.likely_article(rules)
     labels = _label_stretch(page, article, rules, in_article=True)
-    if not declared:
+    if not declared and not page.is_dominated_by(article):
         for stretch in (range(article.start), range(article.stop, len(page.blocks))):
             labels |= _label_stretch(page, stretch, rules, in_article=False)
     return [page.blocks[number].text for number in sorted(labels) if labels[number] is Label.GOOD]
@@ -160,7 +160,7 @@ class _Page:
         return self._with_title(best.blocks)
 
     def likely_article(self, rules: BlockRules) -> range:
-        """From the first to the last of the sibling paragraphs that have the most prose."""
+        """The blocks of the element whose own paragraphs have the most prose, if any has some."""
         prose: Counter[Element] = Counter()
         siblings: dict[Element, list[int]] = {}
         for number, block in enumerate(self.blocks):
@@ -171,8 +171,14 @@ class _Page:
                     prose[block.box.parent] += len(block.text)
         if not prose:
             return range(0)
-        numbers = siblings[max(prose, key=prose.get)]
-        return self._with_title(range(numbers[0], numbers[-1] + 1))
+        holder = max(prose, key=prose.get)
+        # The body holds the rest of the page too, so there only the paragraphs mark the edges.
+        paragraphs = range(siblings[holder][0], siblings[holder][-1] + 1)
+        return self._with_title(paragraphs if holder.tag in ("", "body") else holder.blocks)
+
+    def is_dominated_by(self, blocks: range) -> bool:
+        """Whether the blocks have a title and most of the page's text."""
+        return self._has_title(blocks) and 2 * self._chars(blocks) > self._chars_before[-1]
 
     def _with_title(self, article: range) -> range:
         previous = article.start - 1
@@ -186,8 +192,7 @@ class _Page:
         marked = element.furniture
         if marked is None or marked.tag in ("aside", "footer", "header", "nav"):
             return marked is not None
-        has_most_text = 2 * self._chars(marked.blocks) > self._chars_before[-1]
-        return not (has_most_text and self._has_title(marked.blocks))
+        return not self.is_dominated_by(marked.blocks)
 
     def _chars(self, blocks: range) -> float:
         return self._chars_before[blocks.stop] - self._chars_before[blocks.start]

@@ -49,6 +49,12 @@ def test_links_and_teasers_around_an_article_go():
     assert good_blocks(page) == ["Title", FIRST, "End."]
 
 
+def test_unmarked_comments_after_an_unmarked_article_go():
+    article = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}<ul><li>One<li>Two</ul>"
+    page = f"<div>{LINKS}</div><div>{article}</div><div><div><p>{OTHER}</div></div>"
+    assert good_blocks(page) == ["Title", FIRST, SECOND, "One", "Two"]
+
+
 @pytest.mark.parametrize(
     ("inner", "blocks"),
     [
