@@ -50,13 +50,14 @@ def open_file(file: str) -> pa.NativeFile:
 
 def commit_manifest(entries: DataFrame, folder: str) -> DataFrame:
     """Store the entries as the folder's manifest, and return it."""
-    entries.write.parquet(f"{folder}/{_MANIFEST}")
+    # A job that failed has left the manifest's folder behind, empty.
+    entries.write.mode("append").parquet(f"{folder}/{_MANIFEST}")
     return read_manifest(entries.sparkSession, folder)
 
 
 def has_manifest(spark: SparkSession, folder: str) -> bool:
-    """Whether a writer has begun to commit the folder."""
-    return Folder(spark, folder).child(_MANIFEST).exists()
+    """Whether a writer has committed the folder."""
+    return bool(Folder(spark, folder).child(_MANIFEST).names())
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
