@@ -56,9 +56,9 @@ def test_sources_reach_their_targets_in_whole_blocks_per_shard(spark, many_tasks
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     assert len(usage) == len(corpus()) and {row.segment for row in usage} == {"clash"}
-    # "a" and "empty" stop at three times their size, and the others share the rest.
-    weights, rest = {"": 5, "B": 2, "b": 5, None: 1}, sizes.total() - 3 * sizes["a"]
-    targets = {"a": 3 * sizes["a"], **{name: rest * w / 13 for name, w in weights.items()}}
+    # "" and "empty" stop at three times their size, and the others share the rest.
+    weights, rest = {"B": 2, "a": 1, "b": 5, None: 1}, sizes.total() - 3 * sizes[""]
+    targets = {"": 3 * sizes[""], **{name: rest * w / 9 for name, w in weights.items()}}
     for row in usage:
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets.get(row.source, 0))
