@@ -5,8 +5,8 @@ reads the layers over one another, and its text also lists them. One ``ALTER VIE
 commits a write, and a job that stops before it changes nothing. When the layers have grown, a
 write folds them into one.
 
-The folders lie in that of a plain table, ``<name>_store``, so dropping it purges them all. A table
-takes one writer at a time.
+The folders lie in that of a plain table, ``<name>__store``, so dropping it purges them all. A
+table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, name: str):
         self.name = name
         self._spark = spark
-        self._store = f"{name}_store"
+        self._store = f"{name}__store"
 
     @classmethod
     def ensure(
@@ -127,16 +127,15 @@ class VersionedTable:
     def merge(self, changes: DataFrame, order: Sequence[str], deletes: Column | None = None) -> int:
         """Let each key's last change replace all its rows, or delete them, as the next version.
 
-        A change is ignored unless it is later in ``order`` than all merged before, so neither
-        repeating changes nor delivering them late matters. Returns the version's number.
+        A change is ignored unless it is later in ``order`` than its key's stored rows, so
+        neither repeating changes nor delivering them late matters. Returns the version's number.
         """
         history = self._history()
         key, place = history.key, F.struct(*order)
         marked = changes.withColumn(_DELETED, F.lit(False) if deletes is None else deletes)
         latest = last_per_key(marked.where(F.col(key).isNotNull()), [key], order)
-        # Only merged rows have a place in the order, and there is at most one for each key.
-        merged = self._spark.sql(self._stored_sql(history)).where(F.col(_DELETED).isNotNull())
-        known = merged.select(F.col(key).alias("_key"), place.alias("_place"))
+        placed = self._spark.sql(self._stored_sql(history)).where(F.col(order[0]).isNotNull())
+        known = placed.select(F.col(key).alias("_key"), place.alias("_place"))
         is_stale = (F.col(key) == F.col("_key")) & (place <= F.col("_place"))
         return self._commit(history, latest.join(known, is_stale, "left_anti"), _MERGE)
 

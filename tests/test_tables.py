@@ -32,7 +32,7 @@ def edits(spark, *entries):
 
 def data_files(spark, table):
     """The files of all versions of a versioned table."""
-    folder = catalog.describe(spark, f"{table}_store")["Location"]
+    folder = catalog.describe(spark, f"{table}__store")["Location"]
     return set(Path(urlparse(folder).path).rglob("*.parquet"))
 
 
@@ -115,7 +115,7 @@ def test_expiry_frees_only_what_no_kept_version_needs(spark, customer_table, mon
     everything = data_files(spark, customer_table)
     (left_in_place,) = table.expire(2)
 
-    assert left_in_place.endswith("customers_store/part-*") and table.expire(2) == []
+    assert left_in_place.endswith("customers__store/part-*") and table.expire(2) == []
     assert data_files(spark, customer_table) == everything - second
     assert [rows_of(table.read(number)) for number in (3, 4)] == [ACCOUNTS[:1]] * 2
     with pytest.raises(ValueError, match="versions 3 to 4"):
