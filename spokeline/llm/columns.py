@@ -15,12 +15,12 @@ _ROW = "input_row"
 
 def utf8(column: str | Column) -> Column:
     """The UTF-8 bytes of a text; none for null."""
-    return F.coalesce(column, F.lit("")).cast("binary")
+    return _text(column).cast("binary")
 
 
 def valid_text(column: str | Column) -> Column:
     """A text that is never null, with U+FFFD in place of broken UTF-8."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    return F.make_valid_utf8(_text(column))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -51,3 +51,9 @@ def unpack(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Data
     fields = F.struct(*[column.alias(field) for field, column in results.items()])
     restored = rows.select(f"{_ROW}.*", fields.alias(name))
     return restored.withColumns({field: F.col(name)[field] for field in results}).drop(name)
+
+
+def _text(column: str | Column) -> Column:
+    # A stored column that is all null may have any type.
+    text = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(text.cast("string"), F.lit(""))

@@ -27,6 +27,7 @@ def test_a_fingerprint_is_the_sum_of_its_paragraphs(spark):
     assert prints == {text: plain_fingerprint(text) for text in texts}
     assert prints["a\nb"] == prints["b\n\na\n"] != prints["a\nb\nb"]
     assert prints[None] == prints[""] == EMPTY_FINGERPRINT
+    assert frame(spark, [], "text STRING").select(fingerprint("text")).collect() == []
 
 
 def test_an_update_needs_only_the_changed_paragraphs(spark):

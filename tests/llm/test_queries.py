@@ -103,3 +103,19 @@ def test_every_stage_takes_effect(spark):
     assert [8 * count / sum(words) for count in words] == pytest.approx([5, 2, 1], rel=0.01)
     digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed]
     assert sorted((row.doc_id, row.decoded_sha256) for row in encoded) == sorted(digests)
+
+
+@pytest.mark.parametrize(
+    ("stage", "doc_ids"),
+    [
+        (corpus_pipeline.keep_good_documents, []),
+        (corpus_pipeline.keep_one_per_group, [1]),
+        (corpus_pipeline.cut_repeated_passages, [None, None, 1, 2]),
+        (corpus_pipeline.mix_sources, []),
+        (corpus_pipeline.encode_documents, [None, None, 1, 2]),
+    ],
+)
+def test_each_stage_has_a_defined_result_for_rows_without_words(spark, stage, doc_ids):
+    docs = documents(spark, [(None, None), (None, None), (1, ""), (2, " \n", "en", "a")])
+    result = stage(spark, with_clashes(docs, "size", "KEPT", "decoded").coalesce(1), "")
+    assert rows_of(result.select("doc_id")) == [(doc_id,) for doc_id in doc_ids]
