@@ -32,6 +32,13 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def uint32_bytes(lists: pa.ListArray) -> pa.Array:
+    """Each list of numbers as the bytes of little-endian unsigned 32-bit integers."""
+    values, offsets = flat_values(lists)
+    values = values.astype("<u4")
+    return binary_array(values.view(np.uint8), offsets * values.itemsize)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where rows of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -42,6 +42,18 @@ def bpe_decode(ids: str | Column, vocabulary: str) -> Column:
     return arrow_function(partial(_decode_ids, vocabulary=vocabulary), "BINARY")(ids)
 
 
+def bpe_encode_and_decode(
+    text: str | Column, vocabulary: str, pattern: str = SPLIT_PATTERN
+) -> Column:
+    """A struct of a text's ``ids``, the same packed as ``id_bytes``, and the ``decoded`` bytes.
+
+    Nesting the two functions above gives the same, but takes a second Python worker per task.
+    """
+    both_ways = partial(_encode_and_decode, vocabulary=vocabulary, pattern=pattern)
+    fields = "ids ARRAY<INT>, id_bytes BINARY, decoded BINARY"
+    return arrow_function(both_ways, fields)(valid_text(text))
+
+
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one match of the split pattern."""
     if piece in ranks:
@@ -140,3 +152,9 @@ def _decode_ids(id_lists: pa.Array, vocabulary: str) -> pa.Array:
         raise ValueError(f"some ids are null or not in {vocabulary}")
     data, token_offsets = arrays.flat_bytes(tokens)
     return arrays.binary_array(data, token_offsets[arrays.flat_values(id_lists)[1]])
+
+
+def _encode_and_decode(texts: pa.Array, vocabulary: str, pattern: str) -> pa.Array:
+    ids = _encode_texts(texts, vocabulary, pattern)
+    fields = [ids, arrays.uint32_bytes(ids), _decode_ids(ids, vocabulary)]
+    return pa.StructArray.from_arrays(fields, ["ids", "id_bytes", "decoded"])

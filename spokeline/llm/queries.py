@@ -10,8 +10,10 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.executors import arrow_function
 from spokeline.llm import warc
-from spokeline.llm.bpe import bpe_decode, bpe_encode
+from spokeline.llm.arrays import uint32_bytes
+from spokeline.llm.bpe import bpe_encode_and_decode
 from spokeline.llm.columns import utf8, with_fields
 from spokeline.llm.main_text import main_text
 from spokeline.llm.mixing import Source, plan_mix
@@ -20,7 +22,6 @@ from spokeline.llm.repeats import remove_repeats
 from spokeline.llm.simhash import near_duplicate_groups
 from spokeline.llm.token_counts import token_count
 from spokeline.llm.token_files import read_token_files, write_token_files
-from spokeline.llm.token_ids import id_bytes
 from spokeline.llm.vocabularies import vocabulary_path
 from spokeline.sources.scratch import materialize, scratch_folder
 
@@ -57,7 +58,7 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         "start",
         _size("ids").alias("n_tokens"),
-        F.crc32(id_bytes("ids")).alias("ids_crc32"),
+        F.crc32(arrow_function(uint32_bytes, "BINARY")("ids")).alias("ids_crc32"),
     )
 
 
@@ -117,11 +118,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Each document's ``ids``, their number, and digests of the ids and of their decoding."""
     ranks = vocabulary_path("byte_bpe_50k.tiktoken")
-    return with_fields(docs, F.struct(bpe_encode("text", ranks).alias("ids"))).select(
+    return with_fields(docs, bpe_encode_and_decode("text", ranks)).select(
         "doc_id",
         _size("ids").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe_decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

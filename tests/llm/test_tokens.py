@@ -1,6 +1,7 @@
 """Token counts and byte-level BPE, against the tokenizer libraries."""
 
 import random
+import struct
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spokeline.llm import token_ids
-from spokeline.llm.bpe import SPLIT_PATTERN, bpe_decode, bpe_encode, load_ranks, merge_pairs
+from spokeline.llm.bpe import (
+    SPLIT_PATTERN,
+    bpe_decode,
+    bpe_encode,
+    bpe_encode_and_decode,
+    load_ranks,
+    merge_pairs,
+)
 from spokeline.llm.token_counts import token_count
 from spokeline.llm.vocabularies import load_tokenizer, vocabulary_path
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -67,6 +75,10 @@ def test_bpe_gives_the_ids_of_tiktoken_and_decodes_them(spark, name):
     ids = bpe_encode("text", path)
     expected = [(n, ids, (TEXTS[n] or "").encode()) for n, ids in enumerate(library_ids(name))]
     assert_same_rows(docs.select("doc_id", ids, bpe_decode(ids, path)), expected)
+    assert_same_rows(
+        docs.select("doc_id", bpe_encode_and_decode("text", path)),
+        [(n, (ids, struct.pack(f"<{len(ids)}I", *ids), text)) for n, ids, text in expected],
+    )
 
 
 @settings(deadline=None, database=None)
