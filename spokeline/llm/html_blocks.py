@@ -42,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_NAME = re.compile(r"(article|entry|main|post|story)[-_]*(body|content|text)?|content")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _HEADING = re.compile(r"h[1-6]")
 
 
@@ -80,8 +81,10 @@ class Block:
 def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The page's blocks in order, and the elements that declare themselves as content."""
     reader = _BlockReader()
-    # Marked sections are comments in HTML, but the standard parser refuses those it does not know.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    # The standard parser raises on unknown marked sections, which are comments in HTML, and on
+    # character references with thousands of digits.
+    html = _LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
     return reader.blocks, reader.contents
 

@@ -64,8 +64,9 @@ def test_unmarked_comments_after_an_unmarked_article_go():
         ('<p>seen<span hidden>no</span><button>no</button><p style="display: none">no', ["seen"]),
         ('<p>See <a href="/x">this page</a> too.<p>cut <a href="/y', ["See this page too.", "cut"]),
         ("<div><b>" * 20_000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["references", "breaks", "comments", "hidden", "links", "nesting"],
+    ids=["references", "breaks", "comments", "hidden", "links", "nesting", "long numbers"],
 )
 def test_odd_markup(inner, blocks):
     assert good_blocks(f"<article>{inner}") == blocks
