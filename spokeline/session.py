@@ -32,7 +32,11 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that suit a single machine better than Spark's defaults; none on a cluster."""
     if not runs_on_one_machine(spark):
         return {}
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
 
 
 @contextmanager
