@@ -28,6 +28,7 @@ _BLOCKS = """
     part INT, file STRING, table_offset LONG, block_offset LONG,
     n_docs LONG, n_tokens LONG, min_doc_id LONG, max_doc_id LONG
 """
+_ENCODE_BYTES = 3 << 20
 _TOKENS_PER_READ_TASK = 1 << 24
 
 
@@ -83,7 +84,11 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: range | None = Non
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: str, settings: TokenFileSettings
 ) -> Iterator[dict]:
-    encoded = (_encode(batch, vocabulary, settings.end_id) for batch in batches)
+    encoded = (
+        _encode(batch[rows], vocabulary, settings.end_id)
+        for batch in batches
+        for rows in arrays.balanced_slices(arrays.flat_bytes(batch["text"])[1], _ENCODE_BYTES)
+    )
     blocks = _even_blocks(encoded, settings.block_tokens)
     stripe = list(islice(blocks, settings.stripe_blocks))
     if not stripe:

@@ -5,9 +5,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
 
-from spokeline.executors import arrow_function
 from spokeline.llm import arrays
 from spokeline.llm.vocabularies import JsonTokenizer, cut_at, load_tokenizer, safe_boundaries
 
@@ -35,19 +34,27 @@ class TextEncoder:
         return ids, id_offsets[text_offsets]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self._words)
-        # A dictionary lists values by first appearance, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words, numbers = numbered.dictionary[n_known:], numbered.indices[n_known:]
+        numbered = words.dictionary_encode()
+        rows = self._remember(numbered.dictionary)
+        ids = self._ids.take(rows)
+        if len(self._words) > _MEMORY_WORDS or self._words.nbytes > _MEMORY_BYTES:
+            self._words, self._ids = numbered.dictionary, ids
+        return ids.take(numbered.indices)
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the words that are not known yet, and return each word's row in the memory."""
+        # This way round, the hash table holds the batch's words and not the whole memory.
+        found = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new_words = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new_words))
+
         batches = arrays.balanced_slices(arrays.flat_bytes(new_words)[1], _ENCODE_BYTES)
         new_ids = [self._encode_words(new_words[batch]) for batch in batches]
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
-
-        ids = self._ids.take(numbers)
-        if len(self._words) > _MEMORY_WORDS or self._words.nbytes > _MEMORY_BYTES:
-            recent = numbers.unique()
-            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
-        return ids
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return rows
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         encoded = self._tokenizer.encode(words.view(pa.string()).to_pylist())
@@ -59,14 +66,3 @@ class TextEncoder:
 def text_encoder(vocabulary: str) -> TextEncoder:
     """This process's encoder for a vocabulary file."""
     return TextEncoder(vocabulary)
-
-
-def id_bytes(ids: str | Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit numbers, ready for a checksum."""
-    return arrow_function(_id_bytes, "BINARY")(ids)
-
-
-def _id_bytes(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = arrays.flat_values(id_lists)
-    ids = ids.astype("<u4")
-    return arrays.binary_array(ids.view(np.uint8), offsets * ids.itemsize)
