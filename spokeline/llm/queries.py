@@ -10,9 +10,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.executors import arrow_function
 from spokeline.llm import warc
-from spokeline.llm.arrays import uint32_bytes
 from spokeline.llm.bpe import bpe_encode_and_decode
 from spokeline.llm.columns import utf8, with_fields
 from spokeline.llm.main_text import main_text
@@ -28,6 +26,8 @@ from spokeline.sources.scratch import materialize, scratch_folder
 CONTEXT_TOKENS = 4096
 WEIGHT_CYCLE = (5, 2, 1)
 
+_ID_BYTES = 4
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's documents."""
@@ -54,11 +54,11 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place, length and checksum in token files that were written and read back."""
     folder = scratch_folder(spark, "tokens").path
     write_token_files(read_documents(spark, sf_dir), folder, vocabulary_path("byte_bpe_50k.json"))
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        _size("ids").alias("n_tokens"),
-        F.crc32(arrow_function(uint32_bytes, "BINARY")("ids")).alias("ids_crc32"),
+        (_length("ids") / _ID_BYTES).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

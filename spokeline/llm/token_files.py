@@ -64,10 +64,13 @@ def write_token_files(
     return manifest
 
 
-def read_token_files(spark: SparkSession, path: str, doc_ids: range | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, path: str, doc_ids: range | None = None, packed: bool = False
+) -> DataFrame:
     """Each document's ``doc_id``, its ``ids`` and their ``start`` among all ids of the folder.
 
-    With ``doc_ids``, only the segments that hold documents of that range are decoded. Damaged
+    With ``doc_ids``, only the segments that hold documents of that range are decoded. ``packed``
+    gives the ids as the bytes of little-endian unsigned 32-bit numbers, not as an array. Damaged
     bytes fail the job and are never returned.
     """
     blocks = task_files.read_manifest(spark, path)
@@ -77,8 +80,9 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: range | None = Non
         )
     n_tasks = (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // _TOKENS_PER_READ_TASK + 1
     spread = blocks.repartitionByRange(n_tasks, "start").sortWithinPartitions("start")
-    read = partial(_read_blocks, folder=task_files.address(spark, path), doc_ids=doc_ids)
-    return map_batches(spread, read, "doc_id LONG, start LONG, ids ARRAY<INT>")
+    folder, ids_type = task_files.address(spark, path), "BINARY" if packed else "ARRAY<INT>"
+    read = partial(_read_blocks, folder=folder, doc_ids=doc_ids, packed=packed)
+    return map_batches(spread, read, f"doc_id LONG, start LONG, ids {ids_type}")
 
 
 def _write_file(
@@ -141,13 +145,14 @@ def _manifest_entry(name: str, block: Block, table_offset: int, block_offset: in
 
 
 def _read_blocks(
-    batches: Iterator[pa.RecordBatch], folder: str, doc_ids: range | None
+    batches: Iterator[pa.RecordBatch], folder: str, doc_ids: range | None, packed: bool
 ) -> Iterator[dict]:
     for batch in batches:
         for place in batch.to_pylist():
             address = f"{folder}/{place['file']}"
             try:
-                yield from _read_block(address, place, doc_ids)
+                for rows in _read_block(address, place, doc_ids):
+                    yield {**rows, "ids": arrays.uint32_bytes(rows["ids"])} if packed else rows
             except CorruptData as damage:
                 raise CorruptData(f"{address}: {damage}") from damage
 
