@@ -34,12 +34,16 @@ _ENDED_BY = {
 }
 # Words in a class, id or role that mark page furniture, and whole names that mark the content.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe widget""".split()
+    """alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo recommended related replies reply share
+    sidebar signup social sponsor subscribe toolbar widget""".split()
 )
 _CONTENT_NAME = re.compile(r"(article|entry|main|post|story)[-_]*(body|content|text)?|content")
+# Names such as has-sidebar or tag-social describe an element, and do not say what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(category|has|no|tag|with|without)[-_]\S*")
+# Words that mark an advert, which may also stand within a paragraph.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts sponsored".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
@@ -89,6 +93,21 @@ def split_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return reader.blocks, reader.contents
 
 
+def _is_unread(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element holds no running text: it is code, a control, hidden or an inline ad."""
+    if tag in _UNREAD_TAGS or "hidden" in attributes:
+        return True
+    if tag not in _BLOCK_TAGS and _name_words(attributes.get("class"), _ADVERT_WORDS):
+        return True
+    return bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
+def _name_words(names: str | None, wanted: frozenset[str]) -> set[str]:
+    """Those of the wanted words that occur in an element's names."""
+    words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names)) if names else ()
+    return {word.lower() for word in words} & wanted
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -134,7 +153,6 @@ class _BlockReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._open
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         self._open_tags[tag] += 1
         self._open = Element(
             tag=tag,
@@ -145,7 +163,7 @@ class _BlockReader(HTMLParser):
             in_content=parent.in_content,
             in_title_area=parent.in_title_area,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            is_unread=parent.is_unread or tag in _UNREAD_TAGS or bool(is_hidden),
+            is_unread=parent.is_unread or _is_unread(tag, attributes),
         )
         if tag in _BLOCK_TAGS:
             self._open.box = self._open
@@ -155,7 +173,7 @@ class _BlockReader(HTMLParser):
 
     def _mark(self, box: Element, names: str) -> None:
         """Note whether the tag and names of a block-level element make it furniture or content."""
-        marks = {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
+        marks = _name_words(names, _FURNITURE_WORDS) | _name_words(names, _ADVERT_WORDS)
         marks |= {box.tag} & _FURNITURE_TAGS
         if marks == {"header"} and box.in_content:
             box.in_title_area = True

@@ -7,6 +7,7 @@ Markup supplies the setting. Blocks in menus, adverts, comments and the like are
 The edges of the article count as good neighbours, so its short first and last lines stay.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,13 @@ from spokeline.llm.columns import valid_text
 from spokeline.llm.html_blocks import Block, Element, split_blocks
 from spokeline.llm.stop_words import STOP_WORDS
 
+# The headings above reader comments, in the languages of the stop words, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|\d+ (comment|replies|reply|responses?)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -29,6 +37,7 @@ class BlockRules:
 
     short_length: int = 70
     long_length: int = 200
+    article_length: int = 1000
     low_stop_density: float = 0.15
     high_stop_density: float = 0.25
     max_link_density: float = 0.33
@@ -60,7 +69,7 @@ def good_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     declared = page.declared_article()
     article = declared or page.likely_article(rules)
     labels = _label_stretch(page, article, rules, in_article=True)
-    if not declared and not page.is_dominated_by(article):
+    if not declared and not page.stands_alone(article, rules):
         for stretch in (range(article.start), range(article.stop, len(page.blocks))):
             labels |= _label_stretch(page, stretch, rules, in_article=False)
     return [page.blocks[number].text for number in sorted(labels) if labels[number] is Label.GOOD]
@@ -127,6 +136,14 @@ def _label_stretch(
     }
 
 
+def _holder_of(block: Block) -> Element:
+    """The element whose paragraph a block is. Sections are only parts of such an element."""
+    holder = block.box.parent
+    while holder.tag == "section" and holder.parent.tag not in ("", "body"):
+        holder = holder.parent
+    return holder
+
+
 class _Page:
     """A page's blocks, and where its markup places the furniture and the article."""
 
@@ -140,6 +157,7 @@ class _Page:
             self._in_furniture(block.box) or (block.box.in_title_area and not block.is_heading)
             for block in blocks
         ]
+        self._mark_comments()
 
     def declared_article(self) -> range:
         """The blocks of the best content element, with a title just before it; none if none is."""
@@ -160,26 +178,52 @@ class _Page:
         return self._with_title(best.blocks)
 
     def likely_article(self, rules: BlockRules) -> range:
-        """The blocks of the element whose own paragraphs have the most prose, if any has some."""
+        """The blocks of the element whose own paragraphs have the most prose, if any has some.
+
+        Prose under a title comes first, since a discussion may be longer than its article.
+        """
         prose: Counter[Element] = Counter()
         siblings: dict[Element, list[int]] = {}
         for number, block in enumerate(self.blocks):
             if (block.box.tag == "p" or block.is_heading) and not self.is_furniture[number]:
-                siblings.setdefault(block.box.parent, []).append(number)
-                label = _own_label(block, rules, in_article=False)
-                if label in (Label.GOOD, Label.NEAR_GOOD) or block.box.tag == "h1":
-                    prose[block.box.parent] += len(block.text)
-        if not prose:
-            return range(0)
-        holder = max(prose, key=prose.get)
-        # The body holds the rest of the page too, so there only the paragraphs mark the edges.
-        paragraphs = range(siblings[holder][0], siblings[holder][-1] + 1)
-        return self._with_title(paragraphs if holder.tag in ("", "body") else holder.blocks)
-
-    def is_dominated_by(self, blocks: range) -> bool:
+                holder = _holder_of(block)
+                siblings.setdefault(holder, []).append(number)
+                if block.box.tag == "h1":
+                    prose.setdefault(holder, 0)
+                elif _own_label(block, rules, in_article=False) in (Label.GOOD, Label.NEAR_GOOD):
+                    prose[holder] += len(block.text)
+
+        def blocks_of(holder: Element) -> range:
+            # The body holds the rest of the page too, so there only the paragraphs mark the edges.
+            paragraphs = range(siblings[holder][0], siblings[holder][-1] + 1)
+            return self._with_title(paragraphs if holder.tag in ("", "body") else holder.blocks)
+
+        def standing(holder: Element) -> tuple[bool, int, float]:
+            blocks = blocks_of(holder)
+            is_titled = prose[holder] >= rules.long_length and self._has_title(blocks)
+            return is_titled, prose[holder], self._chars(blocks)
+
+        return blocks_of(max(prose, key=standing)) if prose else range(0)
+
+    def stands_alone(self, article: range, rules: BlockRules) -> bool:
+        """Whether the blocks are a whole article: a title, and much or most of the page's text."""
+        is_long = self._has_title(article) and self._chars(article) >= rules.article_length
+        return is_long or self._is_dominated_by(article)
+
+    def _is_dominated_by(self, blocks: range) -> bool:
         """Whether the blocks have a title and most of the page's text."""
         return self._has_title(blocks) and 2 * self._chars(blocks) > self._chars_before[-1]
 
+    def _mark_comments(self) -> None:
+        """A heading that announces comments makes furniture of the rest of its element."""
+        comments_end = 0
+        for number, block in enumerate(self.blocks):
+            if block.box.tag == "h1":
+                comments_end = 0
+            elif block.is_heading and _COMMENTS_HEADING.fullmatch(block.text):
+                comments_end = max(comments_end, block.box.parent.blocks.stop)
+            self.is_furniture[number] |= number < comments_end
+
     def _with_title(self, article: range) -> range:
         previous = article.start - 1
         if previous >= 0 and not self._has_title(article) and not self.is_furniture[previous]:
@@ -192,7 +236,7 @@ class _Page:
         marked = element.furniture
         if marked is None or marked.tag in ("aside", "footer", "header", "nav"):
             return marked is not None
-        return not self.is_dominated_by(marked.blocks)
+        return not self._is_dominated_by(marked.blocks)
 
     def _chars(self, blocks: range) -> float:
         return self._chars_before[blocks.stop] - self._chars_before[blocks.start]

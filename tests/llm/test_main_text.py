@@ -55,6 +55,35 @@ def test_unmarked_comments_after_an_unmarked_article_go():
     assert good_blocks(page) == ["Title", FIRST, SECOND, "One", "Two"]
 
 
+def test_a_discussion_longer_than_its_article_goes():
+    article, discussion = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.", f"<p>{OTHER}" * 9
+    page = f"<div>{article}</div><div>{discussion}</div>"
+    assert good_blocks(page) == ["Title", FIRST, SECOND, "End."]
+
+
+def test_a_titled_lead_does_not_hide_the_body_beside_it():
+    page = f"<div><h1>Title</h1><p>{FIRST}</div><div>{f'<p>{SECOND}' * 5}</div>"
+    assert good_blocks(page) == ["Title", FIRST, *[SECOND] * 5]
+
+
+@pytest.mark.parametrize("heading", ["Comments", "3 Responses", "Kommentare (12)"])
+def test_comments_under_their_heading_go_even_within_the_article(heading):
+    page = f"<main><h1>Comments</h1><p>{FIRST}<div><h3>{heading}</h3><p>{OTHER}</div><p>End."
+    assert good_blocks(page) == ["Comments", FIRST, "End."]
+
+
+def test_all_sections_of_an_unmarked_article_stay():
+    sections = f"<section><p>{FIRST}</section><section><h2>Last</h2><p>End.</section>"
+    page = f"<div>{LINKS}</div><div><h1>Title</h1>{sections}</div><div>All rights reserved</div>"
+    assert good_blocks(page) == ["Title", FIRST, "Last", "End."]
+
+
+def test_describing_names_mark_no_furniture_and_inline_adverts_go():
+    article = f'<p>{FIRST} <span class="ad">Buy it now</span><p>End.'
+    page = f'<article class="post tag-social has-comments">{article}</article>'
+    assert good_blocks(page) == [FIRST, "End."]
+
+
 @pytest.mark.parametrize(
     ("inner", "blocks"),
     [
