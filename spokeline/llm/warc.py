@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeline.executors import map_batches
@@ -25,6 +26,7 @@ from spokeline.llm.warc_records import (
     sha1_digest,
 )
 from spokeline.operators.lookup import join_lookup
+from spokeline.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -81,19 +83,30 @@ def write_warc(
     return task_files.commit_manifest(files, folder)
 
 
-def scan_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
+def scan_warc(
+    spark: SparkSession, path: str, with_payloads: bool = True, split_bytes: int = 1 << 31
+) -> DataFrame:
     """A row for each sound record and for each quarantined gap, with its file, offset and length.
 
     A gap has its ``damage`` set, and is logged too. The files are those of the folder's manifest,
-    or else all ``*.warc`` and ``*.warc.gz`` under the path, and each is streamed by one task. A
-    payload is the HTTP body as stored. A revisit has none, but states its digest and size.
+    or else all ``*.warc`` and ``*.warc.gz`` under the path. A payload is the HTTP body as stored.
+    A revisit has none, but states its digest and size.
+
+    A file longer than ``split_bytes`` is shared among tasks, which takes a second pass over it.
     """
     files = _archive_files(spark, path)
-    n_files, total_bytes = files.agg(F.count("*"), F.sum("length")).first()
-    n_tasks = max(1, min(n_files, (total_bytes or 0) // _BYTES_PER_READ_TASK))
+    is_long = F.col("length") > split_bytes
+    n_stretches, total_bytes, n_long = files.agg(
+        F.sum(F.ceil(F.col("length") / split_bytes)), F.sum("length"), F.count_if(is_long)
+    ).first()
+    n_tasks = max(1, min(n_stretches or 0, (total_bytes or 0) // _BYTES_PER_READ_TASK))
+    whole_file = "file", F.lit(0).cast("long").alias("start"), F.col("length").alias("stop")
+    stretches = files.where(~is_long).select(*whole_file, "length")
+    if n_long:
+        stretches = stretches.union(_split_files(files.where(is_long), split_bytes, n_tasks))
     columns = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_TYPES.items())
-    read = partial(_read_files, with_payloads=with_payloads)
-    return map_batches(files.repartition(n_tasks), read, columns)
+    read = partial(_read_stretches, with_payloads=with_payloads)
+    return map_batches(stretches.repartition(n_tasks), read, columns)
 
 
 def sound_records(entries: DataFrame) -> DataFrame:
@@ -171,11 +184,45 @@ def _archive_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col("path").alias("file"), "length")
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], with_payloads: bool) -> Iterator[dict]:
-    for address in (address for batch in batches for address in batch["file"].to_pylist()):
-        rows, n_bytes = [], 0
-        with io.BufferedReader(task_files.open_file(address), _BYTES_PER_BATCH) as file:
-            for entry in salvage(file):
+def _split_files(files: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame:
+    """A stored table of stretches (file, start, stop, length) that begin and end between records.
+
+    A task that starts within a record can mistake an archive in its payload for records. The task
+    that read that record from its start has got further, so the furthest end so far is a true one.
+    """
+    cuts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
+    splits = files.withColumn("cut", F.explode(cuts)).repartition(n_tasks)
+    find_ends = partial(_find_ends, split_bytes=split_bytes)
+    ends = map_batches(splits, find_ends, "file STRING, length LONG, cut LONG, end LONG")
+    in_file = Window.partitionBy("file").orderBy("cut")
+    return materialize(
+        ends.withColumn("stop", F.least(F.max("end").over(in_file), "length"))
+        .select("file", F.lag("stop", default=0).over(in_file).alias("start"), "stop", "length")
+        .where("start < stop")
+    )
+
+
+def _find_ends(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[dict]:
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        end = stop = split["cut"] + split_bytes
+        if stop < split["length"]:
+            with _open_archive(split["file"]) as file:
+                entries = salvage(file, split["cut"], stop)
+                end = max((entry.offset + entry.length for entry in entries), default=0)
+        yield {name: [value] for name, value in {**split, "end": end}.items()}
+
+
+def _open_archive(address: str) -> BinaryIO:
+    return io.BufferedReader(task_files.open_file(address), _BYTES_PER_BATCH)
+
+
+def _read_stretches(batches: Iterator[pa.RecordBatch], with_payloads: bool) -> Iterator[dict]:
+    for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
+        address, rows, n_bytes = stretch["file"], [], 0
+        # Damage may have made a file longer than its manifest says.
+        stop = stretch["stop"] if stretch["stop"] < stretch["length"] else None
+        with _open_archive(address) as file:
+            for entry in salvage(file, stretch["start"], stop):
                 if isinstance(entry, Gap):
                     _log.warning("%s: at byte %d, %d bytes are quarantined: %s", address, *entry)
                     row = entry._asdict()
@@ -199,14 +246,13 @@ def _record_row(record: Record, with_payloads: bool) -> dict:
         payload, size = None, stated_length and int(stated_length[1])
     else:
         digest, size = sha1_digest(payload), len(payload)
-    page_id = re.fullmatch(r"-?[0-9]{1,19}", fields.get(_PAGE_ID_FIELD.lower(), ""))
     return {
         "offset": record.offset,
         "length": record.length,
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "refers_to_record": fields.get("warc-refers-to"),
-        "page_id": page_id and int(page_id[0]),
+        "page_id": _long_or_none(fields.get(_PAGE_ID_FIELD.lower(), "")),
         "url": fields.get("warc-target-uri"),
         "payload_digest": digest,
         "payload_bytes": size,
@@ -214,5 +260,10 @@ def _record_row(record: Record, with_payloads: bool) -> dict:
     }
 
 
+def _long_or_none(text: str) -> int | None:
+    fits = re.fullmatch(r"-?[0-9]{1,19}", text) and -(1 << 63) <= int(text) < 1 << 63
+    return int(text) if fits else None
+
+
 def _by_column(rows: list[dict]) -> dict:
     return {name: [row.get(name) for row in rows] for name in _ENTRY_TYPES}

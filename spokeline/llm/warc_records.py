@@ -9,25 +9,30 @@ import base64
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, pairwise
 from typing import BinaryIO, NamedTuple
 
+from spokeline.llm.gzip_members import GZIP_HEADER, compress_member, open_member
+
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_HEADER = b"\x1f\x8b\x08"
-_GZIP_WINDOW_BITS = 31
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
-_RECORD_START = re.compile(re.escape(_GZIP_HEADER) + b"|" + _VERSION_LINE.pattern)
+_RECORD_START = re.compile(re.escape(GZIP_HEADER) + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/0.18\r\n")
 _FIELD = re.compile(r"([\w-]+):(.*)\r\n")
 _SHA1_DIGEST = re.compile(r"sha1:([A-Z2-7]{32})")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "content-length"}
 _READ_BYTES = 1 << 14
+# A header line that has not ended after so many bytes has run into damage.
+_LONGEST_LINE = 1 << 26
 
 
 class Record(NamedTuple):
-    """A sound record, at the place of its gzip member if it has one. Field names are lower case."""
+    """A sound record, at the place of its gzip member if it has one. Field names are lower case.
+
+    One that was rescued from a damaged member has no length, since those bytes are a gap.
+    """
 
     offset: int
     length: int
@@ -62,63 +67,85 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool = T
     """A record with its block's digest and length, as a gzip member of its own or plain."""
     checks = {"WARC-Block-Digest": f"sha1:{sha1_digest(block)}", "Content-Length": len(block)}
     record = header_lines("WARC/1.1", {**fields, **checks}) + block + _BLANK_LINE
-    if not compress:
-        return record
-    member = zlib.compressobj(wbits=_GZIP_WINDOW_BITS)
-    return member.compress(record) + member.flush()
-
-
-def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
-    """All sound records and all gaps of a file, in order. One member is in memory at a time."""
-    size, position = file.seek(0, io.SEEK_END), 0
-    gap_start, first_damage = 0, None
-    while position < size:
-        try:
-            entries, end = _read_at(file, position, size)
-        except _Damaged as damage:
-            first_damage = first_damage or str(damage)
-            position = _next_start(file, position + 1, size)
-            continue
-        if first_damage:
+    return compress_member(record) if compress else record
+
+
+def salvage(file: BinaryIO, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
+    """The sound records and the gaps of a file, in order. One record is in memory at a time.
+
+    Reading begins at ``start``, and ends with the record or gap that reaches ``stop``.
+    """
+    size = file.seek(0, io.SEEK_END)
+    stop = size if stop is None else min(stop, size)
+    gap_start, position, first_damage = start, start, None
+    while position < (size if first_damage else stop):
+        entries, end, damage = _read_at(file, position, size)
+        if first_damage and entries:
             yield Gap(gap_start, position - gap_start, first_damage)
+            if position >= stop:
+                return
+            gap_start, first_damage = position, None
         yield from entries
-        gap_start, position, first_damage = end, end, None
+        if damage:
+            first_damage = first_damage or damage
+            position = _next_start(file, position + 1, size)
+        else:
+            gap_start = position = end
     if first_damage:
         yield Gap(gap_start, size - gap_start, first_damage)
 
 
-def _read_at(file: BinaryIO, offset: int, size: int) -> tuple[list[Record | Gap], int]:
-    """What the member or plain record at an offset holds, and where it ends."""
+class _Found(NamedTuple):
+    """What starts at an offset, and its end or its damage. ``entries`` is false if all is lost."""
+
+    entries: Iterable[Record | Gap] = ()
+    end: int | None = None
+    damage: str | None = None
+
+
+def _read_at(file: BinaryIO, offset: int, size: int) -> _Found:
     file.seek(offset)
-    is_member = file.read(len(_GZIP_HEADER)) == _GZIP_HEADER
+    is_member = file.read(len(GZIP_HEADER)) == GZIP_HEADER
     file.seek(offset)
     if is_member:
-        content = _inflate_member(file)
-        place = {"offset": offset, "length": file.tell() - offset}
-        return [entry._replace(**place) for entry in salvage(content)], file.tell()
-    fields = _read_fields(file)
-    block = _read_block(file, fields, size)
-    return [Record(offset, file.tell() - offset, fields, block)], file.tell()
-
-
-def _inflate_member(file: BinaryIO) -> BinaryIO:
-    member, content = zlib.decompressobj(_GZIP_WINDOW_BITS), io.BytesIO()
-    while not member.eof:
-        if not (compressed := file.read(_READ_BYTES)):
-            raise _Damaged("gzip member is cut off")
-        try:
-            content.write(member.decompress(compressed))
-        except zlib.error as error:
-            raise _Damaged("gzip member is corrupt") from error
-    file.seek(-len(member.unused_data), io.SEEK_CUR)
-    return content
+        return _read_member(file, offset)
+    try:
+        fields = _read_fields(file)
+        block = _read_block(file, fields, size)
+    except _Damaged as damage:
+        return _Found(damage=str(damage))
+    return _Found([Record(offset, file.tell() - offset, fields, block)], file.tell())
+
+
+def _read_member(file: BinaryIO, offset: int) -> _Found:
+    content, end, damage = open_member(file)
+    if not damage:
+        place = {"offset": offset, "length": end - offset}
+        return _Found((entry._replace(**place) for entry in salvage(content)), end)
+    rescued = (record._replace(offset=offset, length=0) for record in _proven_records(content))
+    first = next(rescued, None)
+    return _Found(chain([first], rescued) if first else (), damage=damage)
+
+
+def _proven_records(content: BinaryIO) -> Iterator[Record]:
+    """The records of a damaged member that their digests vouch for and that it goes on after."""
+    for entry, _ in pairwise(salvage(content)):
+        if isinstance(entry, Gap):
+            return
+        if _stated_digest(entry.fields):
+            yield entry
+
+
+def _stated_digest(fields: Mapping[str, str]) -> str | None:
+    stated = _SHA1_DIGEST.fullmatch(fields.get("warc-block-digest", ""))
+    return stated and stated[1]
 
 
 def _read_fields(file: BinaryIO) -> dict[str, str]:
     if not _VERSION_LINE.fullmatch(file.readline(_LONGEST_START)):
         raise _Damaged("no version line")
     fields, name = {}, None
-    while (line := file.readline().decode(errors="replace")) != "\r\n":
+    while (line := file.readline(_LONGEST_LINE).decode(errors="replace")) != "\r\n":
         if name and line.startswith((" ", "\t")):
             fields[name] += f" {line.strip()}"
             continue
@@ -141,8 +168,7 @@ def _read_block(file: BinaryIO, fields: Mapping[str, str], size: int) -> bytes:
         raise _Damaged("block does not end at its length")
     file.seek(start)
     block = file.read(length)
-    stated = _SHA1_DIGEST.fullmatch(fields.get("warc-block-digest", ""))
-    if stated and stated[1] != sha1_digest(block):
+    if (stated := _stated_digest(fields)) and stated != sha1_digest(block):
         raise _Damaged("block does not match its digest")
     file.seek(len(_BLANK_LINE), io.SEEK_CUR)
     return block

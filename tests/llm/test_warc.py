@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from spokeline.llm import warc
+from spokeline.llm import gzip_members, warc
 from spokeline.llm.warc_records import Gap, Record, format_record, salvage
 from spokeline.sources.scratch import materialize
 from tests.llm.support import PAGES, prose, with_clashes
@@ -66,6 +66,25 @@ def test_a_record_inside_a_sound_block_is_no_record():
     assert salvaged(outer) == ("9", [])
 
 
+@pytest.mark.parametrize("chunk_bytes", [100, 4096, 1 << 20])
+def test_an_archive_in_one_member_is_read_in_chunks(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(gzip_members, "_CHUNK_BYTES", chunk_bytes)
+    member = gzip.compress(b"".join(records(False)))
+    plain, last = list(salvage(io.BytesIO(gzip.decompress(member)))), records(True)[1]
+    assert list(salvage(io.BytesIO(member + last))) == [
+        *[record._replace(offset=0, length=len(member)) for record in plain],
+        plain[1]._replace(offset=len(member), length=len(last)),
+    ]
+
+
+@pytest.mark.parametrize("chunk_bytes", [100, 1 << 20])
+def test_records_before_the_damage_in_a_member_are_rescued(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(gzip_members, "_CHUNK_BYTES", chunk_bytes)
+    cut_off = gzip.compress(b"".join(records(False)))[:5000]
+    assert salvaged(cut_off) == ("01", [(0, 5000)])
+    assert salvaged(b"junk" + cut_off) == ("01", [(0, 4), (4, 5000)])
+
+
 def test_pages_come_back_with_revisits_for_equal_payloads(spark, tmp_path):
     long_page = prose(50_000, 0)
     rows = [
@@ -105,3 +124,36 @@ def test_a_folder_without_a_manifest_is_salvaged(spark, tmp_path):
     assert rows_of(warc.sound_records(entries).select("record_id")) == [(n,) for n in "0013"]
     gap = (f"file:{tmp_path}/crawl 1.warc.gz", len(parts[0]), len(parts[1]) - 1)
     assert rows_of(warc.quarantined_gaps(entries)) == [(*gap, "gzip member is corrupt")]
+
+
+@pytest.mark.parametrize("split_bytes", [700, 30_000])
+def test_a_file_shared_among_tasks_gives_the_same_records_and_gaps(spark, tmp_path, split_bytes):
+    packed, plain = records(True), records(False)
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": 9, "WARC-Page-ID": "9" * 19}
+    archive_in_record = format_record(fields, b"".join(plain + packed), False)
+    parts = [b"junk", *packed, archive_in_record, plain[2][:-9], *plain, packed[2][:-9]]
+    (tmp_path / "long.warc").write_bytes(b"".join(parts))
+    (tmp_path / "short.warc").write_bytes(packed[0])
+
+    entries = warc.scan_warc(spark, str(tmp_path), split_bytes=split_bytes)
+
+    expected = [*salvage(io.BytesIO(b"".join(parts))), *salvage(io.BytesIO(packed[0]))]
+    assert salvaged(b"".join(parts))[0] == "01234901234"
+    assert_same_rows(
+        entries.select("offset", "length", "payload"),
+        [(entry.offset, entry.length, getattr(entry, "block", None)) for entry in expected],
+    )
+
+
+@pytest.mark.parametrize("split_bytes", [900, 1 << 20])
+def test_a_file_that_outgrew_its_manifest_is_read_to_its_end(spark, tmp_path, split_bytes):
+    pages = frame(spark, [(n, None, prose(80, n)) for n in range(6)], PAGES).coalesce(1)
+    warc.write_warc(pages, str(tmp_path))
+    (file,) = tmp_path.glob("*.warc.gz")
+    (tmp_path / "left by a lost task.warc.gz").write_bytes(file.read_bytes())
+    file.write_bytes(bytes(2000) + file.read_bytes())
+
+    entries = warc.scan_warc(spark, str(tmp_path), split_bytes=split_bytes)
+
+    expected = [(None, "no version line"), *[(n, None) for n in range(6)]]
+    assert_same_rows(entries.select("page_id", "damage"), expected)
