@@ -4,6 +4,8 @@ Equal fingerprints are reduced to one before any comparison, so a group of copie
 a single node. ``hamming_links`` links the distinct fingerprints without missing a pair.
 """
 
+import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -22,7 +24,9 @@ from spokeline.sources.scratch import materialize, release
 
 _HASH_SEED = 42
 _BITS = 64
-_SHINGLES_AT_ONCE = 1 << 15
+# The votes of the shingles in so many bytes fit 16 bits.
+_BYTES_AT_ONCE = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s")
 _ROW_KEY = ["id_hash", "text_hash"]
 
 
@@ -32,6 +36,8 @@ def simhash(text: str | Column, shingle_words: int = 3) -> Column:
     A to Z are lower-cased. A bit is set if it is set in the XXH64 of more than half of all word
     shingles, repeats included. A shorter text is one shingle, and one without words gives 0.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
     return arrow_function(partial(_simhashes, shingle_words=shingle_words), "LONG")(utf8(text))
 
 
@@ -88,18 +94,31 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 
 def _simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
-    bits = np.zeros((len(texts), _BITS), bool)
+    votes, n_shingles = np.zeros((len(texts), _BITS), np.int64), np.zeros(len(texts), np.int64)
     for row, text in enumerate(texts.to_pylist()):
-        if words := text.lower().split():
-            bits[row] = _majority_bits(words, min(shingle_words, len(words)))
-    return pa.array(np.packbits(bits, bitorder="little").view("<i8"))
-
-
-def _majority_bits(words: list[bytes], width: int) -> np.ndarray:
+        for hashes in _shingle_hashes(text, shingle_words):
+            bits = np.unpackbits(hashes.view(np.uint8), bitorder="little")
+            votes[row] += bits.reshape(-1, _BITS).sum(0, np.uint16)
+            n_shingles[row] += len(hashes)
+    return pa.array(np.packbits(2 * votes > n_shingles[:, None], bitorder="little").view("<i8"))
+
+
+def _shingle_hashes(text: bytes, width: int) -> Iterator[np.ndarray]:
+    """The hashes of all shingles, splitting only a stretch of the text into words at a time."""
+    words: list[bytes] = []
+    start, is_short = 0, True
+    while start < len(text):
+        space = _WHITE_SPACE.search(text, start + _BYTES_AT_ONCE)
+        stop = space.end() if space else len(text)
+        words += text[start:stop].lower().split()
+        if len(words) >= width:
+            yield _hashed(words, width)
+            words, is_short = words[len(words) - width + 1 :], False
+        start = stop
+    if is_short and words:
+        yield _hashed(words, len(words))
+
+
+def _hashed(words: list[bytes], width: int) -> np.ndarray:
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        part = hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8)
-        votes += np.unpackbits(part, bitorder="little").reshape(-1, _BITS).sum(0, np.uint16)
-    return 2 * votes > len(hashes)
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")

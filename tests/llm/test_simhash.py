@@ -3,9 +3,11 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from spokeline.llm import simhash
 from spokeline.llm.covering_code import replicate
 from spokeline.llm.hamming_links import spanning_links
 from spokeline.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -42,6 +44,14 @@ def flipped(value, bits):
     return signed(value ^ sum(1 << bit for bit in bits))
 
 
+@pytest.mark.parametrize("bytes_at_once", [1, 10, 1 << 16])
+def test_hashing_a_text_in_stretches_loses_no_shingle(monkeypatch, bytes_at_once):
+    monkeypatch.setattr(simhash, "_BYTES_AT_ONCE", bytes_at_once)
+    texts = [*ODD_TEXTS, *[prose(n_words, n_words) for n_words in range(30)], "a " * 70_000]
+    encoded = pa.array([(text or "").encode() for text in texts])
+    assert simhash._simhashes(encoded, 3).to_pylist() == list(map(plain_simhash, texts))
+
+
 def test_every_fingerprint_within_three_bits_visits_a_home():
     centre = signed(random.Random(0).getrandbits(64))
     flips = [bits for n_bits in range(4) for bits in combinations(range(64), n_bits)]
