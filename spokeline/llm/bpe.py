@@ -7,8 +7,9 @@ byte positions finds that pair, so a match of n bytes takes O(n log n), however
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,7 @@ from spokeline.llm.columns import valid_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_RANK = 1 << 31
+_MATCHES_AT_ONCE = 1 << 18
 _MEMORY_MATCHES = 1 << 19
 _LONGEST_REMEMBERED_MATCH = 32
 
@@ -133,13 +135,26 @@ _packed_ids = lru_cache(maxsize=1)(_PackedIds)
 
 
 def _encode_texts(texts: pa.Array, vocabulary: str, pattern: str) -> pa.Array:
-    split, ids_of = regex.compile(pattern).findall, _packed_ids(vocabulary).__getitem__
-    # Holding the interpreter lock saves releasing it for every match.
-    packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
+    splitter, ids_of = regex.compile(pattern), _packed_ids(vocabulary).__getitem__
+    packed = [
+        b"".join([b"".join(map(ids_of, matches)) for matches in _match_lists(text, splitter)])
+        for text in texts.to_pylist()
+    ]
     ids = np.frombuffer(b"".join(packed), np.int32)
     return arrays.list_array(ids, arrays.offsets_of(list(map(len, packed))) // ids.itemsize)
 
 
+def _match_lists(text: str, splitter: regex.Pattern) -> Iterator[list[str]]:
+    """All matches of a text, in bounded lists: as objects they take many times the text's size."""
+    # Holding the interpreter lock saves releasing it for every match.
+    if len(text) <= _MATCHES_AT_ONCE:
+        yield splitter.findall(text, concurrent=False)
+        return
+    matches = map(regex.Match.group, splitter.finditer(text, concurrent=False))
+    while some := list(islice(matches, _MATCHES_AT_ONCE)):
+        yield some
+
+
 @lru_cache(maxsize=2)
 def _tokens_by_id(vocabulary: str) -> pa.Array:
     tokens = {rank: token for token, rank in load_ranks(vocabulary).items()}

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spokeline.llm import token_ids
+from spokeline.llm import bpe, token_ids
 from spokeline.llm.bpe import (
     SPLIT_PATTERN,
     bpe_decode,
@@ -81,6 +81,13 @@ def test_bpe_gives_the_ids_of_tiktoken_and_decodes_them(spark, name):
     )
 
 
+def test_encoding_a_few_matches_at_a_time_changes_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "_MATCHES_AT_ONCE", 7)
+    name, texts = "byte_bpe_50k.tiktoken", pa.array([text or "" for text in TEXTS])
+    ids = bpe._encode_texts(texts, vocabulary_path(name), SPLIT_PATTERN)
+    assert ids.to_pylist() == library_ids(name)
+
+
 @settings(deadline=None, database=None)
 @given(st.text("ab", min_size=6, max_size=40), st.lists(st.text("ab", min_size=2, max_size=5)))
 def test_the_tree_always_finds_the_leftmost_lowest_pair(text, tokens):
