@@ -9,6 +9,10 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every run of a stream compiles its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes each plan for its web page whenever it adapts it, even with the page off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
