@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokeline.executors import map_batches
 from spokeline.llm.columns import valid_text
 from spokeline.llm.text_statistics import TextBatch, shares_of, text_batches
-from spokeline.sources.scratch import materialize_observed, release
+from spokeline.sources.scratch import materialize, release
 
 _TALLY_KEYS = {"lang": pa.string(), "term": pa.string(), "kind": pa.int32(), "share": pa.int32()}
 _TALLIES = "lang STRING, term STRING, kind INT, share INT, n LONG"
@@ -39,22 +39,19 @@ def learn_references(
     is_usable: TextFilter,
     n_common_words: int = 24,
     min_docs: int = 5,
-    min_share: float = 0.0005,
 ) -> list[LanguageReference]:
     """A reference for each ``lang``, from all its usable documents. Null is the language "".
 
     A class's share is its median over the documents, so a minority of junk does not shift it. A
-    language needs ``min_docs`` documents and ``min_share`` of all, which bounds the result.
+    language needs ``min_docs`` documents, however large the rest of the corpus is.
     """
     texts = docs.select(valid_text("lang").alias("lang"), valid_text("text").alias("text"))
-    tallies, totals = materialize_observed(
+    tallies = materialize(
         map_batches(texts, partial(_tally, is_usable=is_usable), _TALLIES)
         .groupBy(*_TALLY_KEYS)
-        .agg(F.sum("n").alias("n")),
-        n_docs=F.sum(F.when(F.col("kind") == 0, F.col("n"))),
+        .agg(F.sum("n").alias("n"))
     )
-    needed_docs = max(min_docs, min_share * (totals["n_docs"] or 0))
-    classes = _median_class_shares(tallies.where(F.col("kind").isNotNull()), needed_docs)
+    classes = _median_class_shares(tallies.where(F.col("kind").isNotNull()), min_docs)
     words = _common_words(tallies.where(F.col("term").isNotNull()), n_common_words)
     languages = classes.join(words, "lang").collect()
     release(tallies)
@@ -103,12 +100,12 @@ def _summed(tallies: list[pa.Table]) -> dict:
     return {name: sums[name].combine_chunks() for name in sums.column_names}
 
 
-def _median_class_shares(tallies: DataFrame, needed_docs: float) -> DataFrame:
+def _median_class_shares(tallies: DataFrame, min_docs: int) -> DataFrame:
     medians = tallies.groupBy("lang", "kind").agg(
         F.percentile("share", 0.5, F.col("n")).alias("share"), F.sum("n").alias("n_docs")
     )
     classes = F.sort_array(F.collect_list(F.struct("kind", "share"))).alias("classes")
-    return medians.where(F.col("n_docs") >= needed_docs).groupBy("lang").agg(classes)
+    return medians.where(F.col("n_docs") >= min_docs).groupBy("lang").agg(classes)
 
 
 def _common_words(tallies: DataFrame, n_common: int) -> DataFrame:

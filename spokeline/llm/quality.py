@@ -2,7 +2,8 @@
 
 The last rule compares two histograms of the document, one of character classes and one of common
 words, with those of each language's reference by Jensen-Shannon distance. Any language that fits
-will do, so a wrong or missing language label costs no document.
+will do, so a wrong or missing language label costs no document. A document whose own language has
+no reference is not held to the others.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokeline.executors import arrow_function
 from spokeline.llm.columns import valid_text, with_fields
@@ -83,13 +85,14 @@ def assess_quality(
     """Add ``VERDICT_COLUMNS`` to every document. A null text has no words, and is not kept.
 
     Without ``references``, they are learned by ``lang`` from all documents that pass the base
-    rules. If there are none, the base rules alone decide and the distances are null.
+    rules. Where a document's ``lang`` has none, the base rules alone decide. The distances are
+    those to the nearest reference, and null if there is none at all.
     """
     if references is None:
         references = learn_references(docs, rules.passes_base)
     verdict = ", ".join(f"{name} {kind}" for name, kind in VERDICT_COLUMNS.items())
     assess = arrow_function(partial(_assess, rules=rules, references=references), verdict)
-    return with_fields(docs, assess(valid_text("text")))
+    return with_fields(docs, assess(valid_text("text"), _has_reference(docs, references)))
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: Sequence[float]) -> np.ndarray:
@@ -103,13 +106,26 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
+def _has_reference(docs: DataFrame, references: Sequence[LanguageReference]) -> Column:
+    """Whether a document's language has a reference. Without a ``lang`` column, any counts."""
+    if "lang" not in map(str.lower, docs.columns):
+        return F.lit(bool(references))
+    return valid_text("lang").isin([language.lang for language in references])
+
+
 def _assess(
-    texts: pa.Array, rules: QualityRules, references: Sequence[LanguageReference]
+    texts: pa.Array,
+    has_reference: pa.Array,
+    rules: QualityRules,
+    references: Sequence[LanguageReference],
 ) -> pa.Array:
-    verdicts = []
+    is_exempt = ~has_reference.to_numpy(zero_copy_only=False)
+    verdicts, start = [], 0
     for batch in text_batches(texts):
         passes_base = rules.passes_base(batch)
         fits, nearest = _nearest_language(batch, rules, references)
+        fits |= is_exempt[start : start + len(fits)]
+        start += len(fits)
         counts = {name: getattr(batch, name) for name in BASE_COUNTS}
         columns = {**counts, "base_failed": ~passes_base, "kept": passes_base & fits, **nearest}
         verdicts.append(pa.record_batch(columns).to_struct_array())
@@ -121,7 +137,7 @@ def _nearest_language(
 ) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """Whether each text is within both limits of some language, and which language is nearest."""
     n_texts, class_counts = len(batch.texts), rules.class_counts(batch)
-    fits = np.full(n_texts, not references)
+    fits = np.zeros(n_texts, bool)
     names, distances = np.full(n_texts, None), np.full((2, n_texts), np.inf)
     for language in references:
         word_counts = batch.term_counts(language.common_words)

@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spokeline.llm.quality import BASE_COUNTS, assess_quality, jensen_shannon_distance
+from spokeline.llm.language_references import learn_references
+from spokeline.llm.quality import BASE_COUNTS, QualityRules, assess_quality, jensen_shannon_distance
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -27,6 +28,11 @@ def plain_counts(text):
     )
 
 
+def caseless(text, first_letter):
+    """The text in a language made up for the tests, with letters from ``first_letter`` on."""
+    return text.lower().translate({ord("a") + n: ord(first_letter) + n for n in range(26)})
+
+
 def test_base_counts_and_verdicts_without_a_reference(spark):
     parts = ["a", "b", "é", "#", "<", " ", " ", " ", "\n", "\r\n", "\xa0", "\x1c"]
     texts = [
@@ -73,3 +79,30 @@ def test_texts_unlike_every_language_go(spark):
     assert [row.kept for row in verdicts] == [True] * len(clean) + [False] * len(junk)
     assert [row.nearest_lang for row in verdicts[40:42]] == ["", "en"]
     assert {row.term for row in verdicts} == {"clash"}
+
+
+def test_a_small_language_has_its_reference_in_a_large_corpus(spark):
+    small = [caseless(prose(300, seed), "가") for seed in range(5)]
+    # A deliberately corrupted text, made up for the test.
+    small.append("### ".join(small[0].split()))
+    rows = [(n, text, "ko") for n, text in enumerate(small)]
+    rows += [(n, prose(50, n), "en") for n in range(6, 14_000)]
+
+    verdicts = sorted(assess_quality(documents(spark, rows)).where("lang = 'ko'").collect())
+
+    assert [row.kept for row in verdicts] == [True] * 5 + [False]
+    assert {row.nearest_lang for row in verdicts} == {"ko"}
+
+
+def test_base_rules_alone_decide_for_a_language_without_a_reference(spark):
+    rare = caseless(prose(300, 0), "क")
+    rows = [(n, prose(20_000, n), "en") for n in range(6)]
+    rows += [(6, rare, "hi"), (7, rare[:100], "hi"), (8, rare, "en")]
+    docs = documents(spark, rows).coalesce(1)
+    references = learn_references(docs, QualityRules().passes_base)
+
+    def kept(docs):
+        return [row.kept for row in sorted(assess_quality(docs, references=references).collect())]
+
+    assert kept(docs) == [True] * 7 + [False] * 2
+    assert kept(docs.drop("lang")) == [True] * 6 + [False] * 3
