@@ -4,7 +4,8 @@ The first pass labels each block by its link density, length and stop-word densi
 these cannot decide take, in the second pass, the label of their nearest decided neighbours.
 
 Markup supplies the setting. Blocks in menus, adverts, comments and the like are decided as bad.
-The edges of the article count as good neighbours, so its short first and last lines stay.
+The edges of the article count as good neighbours, so its short first and last lines stay. So do
+the edges of any other element with prose of its own, where the article may go on.
 """
 
 import re
@@ -13,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -37,7 +38,6 @@ class BlockRules:
 
     short_length: int = 70
     long_length: int = 200
-    article_length: int = 1000
     low_stop_density: float = 0.15
     high_stop_density: float = 0.25
     max_link_density: float = 0.33
@@ -67,12 +67,13 @@ def good_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of one page's good blocks."""
     page = _Page(*split_blocks(html))
     declared = page.declared_article()
-    article = declared or page.likely_article(rules)
-    labels = _label_stretch(page, article, rules, in_article=True)
-    if not declared and not page.stands_alone(article, rules):
-        for stretch in (range(article.start), range(article.stop, len(page.blocks))):
-            labels |= _label_stretch(page, stretch, rules, in_article=False)
-    return [page.blocks[number].text for number in sorted(labels) if labels[number] is Label.GOOD]
+    in_article = page.covered_by([declared or page.likely_article(rules)])
+    in_prose = page.covered_by([] if declared else page.prose_beside(in_article, rules))
+    in_text = [any(flags) for flags in zip(in_article, in_prose)]
+    labels: dict[int, Label] = {}
+    for is_text, stretch in groupby(declared or range(len(page.blocks)), in_text.__getitem__):
+        labels |= _label_stretch(page, list(stretch), rules, in_article, is_text)
+    return [page.blocks[number].text for number, label in labels.items() if label is Label.GOOD]
 
 
 def _main_texts(pages: pa.Array, rules: BlockRules) -> pa.Array:
@@ -98,15 +99,13 @@ def _own_label(block: Block, rules: BlockRules, in_article: bool) -> Label:
     return Label.SHORT if in_article else Label.BAD
 
 
-def _inherited_label(
-    block: Block, own: Label, before: Label, after: Label, in_article: bool
-) -> Label:
+def _inherited_label(block: Block, own: Label, before: Label, after: Label, in_text: bool) -> Label:
     """The second pass. Between a good and a bad neighbour, a heading goes with what follows it."""
     if own in (Label.GOOD, Label.BAD):
         return own
     if before is after or block.is_heading:
         return after
-    return Label.GOOD if in_article or own is Label.NEAR_GOOD else Label.BAD
+    return Label.GOOD if in_text or own is Label.NEAR_GOOD else Label.BAD
 
 
 def _nearest_decided(labels: Iterable[Label], edge: Label) -> list[Label]:
@@ -119,19 +118,24 @@ def _nearest_decided(labels: Iterable[Label], edge: Label) -> list[Label]:
 
 
 def _label_stretch(
-    page: "_Page", stretch: range, rules: BlockRules, in_article: bool
+    page: "_Page", stretch: list[int], rules: BlockRules, in_article: list[bool], in_text: bool
 ) -> dict[int, Label]:
-    """Both passes over consecutive blocks. An advert within the article is no one's neighbour."""
-    own = {
-        number: Label.BAD if is_furniture else _own_label(page.blocks[number], rules, in_article)
-        for number, is_furniture in zip(stretch, page.is_furniture[stretch.start :])
-        if not (is_furniture and in_article)
-    }
-    edge = Label.GOOD if in_article else Label.BAD
-    before = _nearest_decided(own.values(), edge)
-    after = _nearest_decided(reversed(own.values()), edge)[::-1]
+    """Both passes over consecutive blocks, which are all within the text or all outside it.
+
+    An advert within the text is no one's neighbour. The ends of the page are bad neighbours.
+    """
+    own: dict[int, Label] = {}
+    for number in stretch:
+        if not page.is_furniture[number]:
+            own[number] = _own_label(page.blocks[number], rules, in_article[number])
+        elif not in_text:
+            own[number] = Label.BAD
+    first_edge = Label.GOOD if in_text or stretch[0] > 0 else Label.BAD
+    last_edge = Label.GOOD if in_text or stretch[-1] + 1 < len(page.blocks) else Label.BAD
+    before = _nearest_decided(own.values(), first_edge)
+    after = _nearest_decided(reversed(own.values()), last_edge)[::-1]
     return {
-        number: _inherited_label(page.blocks[number], own[number], *neighbours, in_article)
+        number: _inherited_label(page.blocks[number], own[number], *neighbours, in_text)
         for number, *neighbours in zip(own, before, after)
     }
 
@@ -182,16 +186,7 @@ class _Page:
 
         Prose under a title comes first, since a discussion may be longer than its article.
         """
-        prose: Counter[Element] = Counter()
-        siblings: dict[Element, list[int]] = {}
-        for number, block in enumerate(self.blocks):
-            if (block.box.tag == "p" or block.is_heading) and not self.is_furniture[number]:
-                holder = _holder_of(block)
-                siblings.setdefault(holder, []).append(number)
-                if block.box.tag == "h1":
-                    prose.setdefault(holder, 0)
-                elif _own_label(block, rules, in_article=False) in (Label.GOOD, Label.NEAR_GOOD):
-                    prose[holder] += len(block.text)
+        prose, siblings = self._paragraphs(rules)
 
         def blocks_of(holder: Element) -> range:
             # The body holds the rest of the page too, so there only the paragraphs mark the edges.
@@ -205,10 +200,39 @@ class _Page:
 
         return blocks_of(max(prose, key=standing)) if prose else range(0)
 
-    def stands_alone(self, article: range, rules: BlockRules) -> bool:
-        """Whether the blocks are a whole article: a title, and much or most of the page's text."""
-        is_long = self._has_title(article) and self._chars(article) >= rules.article_length
-        return is_long or self._is_dominated_by(article)
+    def prose_beside(self, in_article: list[bool], rules: BlockRules) -> list[range]:
+        """The blocks of each element apart from the article whose own paragraphs are prose."""
+        taken_before = list(accumulate(in_article, initial=0))
+        prose, _ = self._paragraphs(rules)
+        return [
+            holder.blocks
+            for holder, n_chars in prose.items()
+            if n_chars >= rules.long_length
+            and holder.tag not in ("", "html", "body")
+            and taken_before[holder.blocks.start] == taken_before[holder.blocks.stop]
+        ]
+
+    def covered_by(self, parts: Iterable[range]) -> list[bool]:
+        """Whether each block is in any of the parts, which may overlap."""
+        steps = [0] * (len(self.blocks) + 1)
+        for part in parts:
+            steps[part.start] += 1
+            steps[part.stop] -= 1
+        return [depth > 0 for depth in accumulate(steps[:-1])]
+
+    def _paragraphs(self, rules: BlockRules) -> tuple[Counter[Element], dict[Element, list[int]]]:
+        """Each element's characters of prose, and the numbers of its paragraphs and headings."""
+        prose: Counter[Element] = Counter()
+        siblings: dict[Element, list[int]] = {}
+        for number, block in enumerate(self.blocks):
+            if (block.box.tag == "p" or block.is_heading) and not self.is_furniture[number]:
+                holder = _holder_of(block)
+                siblings.setdefault(holder, []).append(number)
+                if block.box.tag == "h1":
+                    prose.setdefault(holder, 0)
+                elif _own_label(block, rules, in_article=False) in (Label.GOOD, Label.NEAR_GOOD):
+                    prose[holder] += len(block.text)
+        return prose, siblings
 
     def _is_dominated_by(self, blocks: range) -> bool:
         """Whether the blocks have a title and most of the page's text."""
@@ -221,7 +245,13 @@ class _Page:
             if block.box.tag == "h1":
                 comments_end = 0
             elif block.is_heading and _COMMENTS_HEADING.fullmatch(block.text):
-                comments_end = max(comments_end, block.box.parent.blocks.stop)
+                section = block.box.parent
+                # A heading with a wrapper to itself announces the element that it opens.
+                while len(section.blocks) == 1 and section.parent:
+                    if section.parent.blocks.start != number:
+                        break
+                    section = section.parent
+                comments_end = max(comments_end, section.blocks.stop)
             self.is_furniture[number] |= number < comments_end
 
     def _with_title(self, article: range) -> range:

@@ -9,6 +9,14 @@ from tests.support import frame, rows_of
 FIRST, SECOND, OTHER = (prose(90, seed) for seed in range(3))
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us"))
 KEYWORDS = "bikes docks helmets saddles pedals tyres chains brakes lights locks bells pumps"
+SENTENCE = "The council said that it will add more of the docks to the east side in the spring."
+# Starts of an element beside the article, and whether its prose is part of the text.
+OPENINGS = [
+    ("<div>", True),
+    ('<div class="comments">', False),
+    ("<div><h2>Comments</h2>", False),
+    ("<div><header><h2>9 replies</h2></header>", False),
+]
 
 
 def test_short_blocks_inherit_from_their_decided_neighbours():
@@ -49,16 +57,29 @@ def test_links_and_teasers_around_an_article_go():
     assert good_blocks(page) == ["Title", FIRST, "End."]
 
 
-def test_unmarked_comments_after_an_unmarked_article_go():
+@pytest.mark.parametrize(("opening", "is_kept"), OPENINGS)
+def test_prose_after_an_unmarked_article_goes_only_as_comments(opening, is_kept):
     article = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}<ul><li>One<li>Two</ul>"
-    page = f"<div>{LINKS}</div><div>{article}</div><div><div><p>{OTHER}</div></div>"
-    assert good_blocks(page) == ["Title", FIRST, SECOND, "One", "Two"]
+    page = f"<div>{LINKS}</div><div>{article}</div>{opening}<div><p>{OTHER}</div></div>"
+    assert good_blocks(page) == ["Title", FIRST, SECOND, "One", "Two", *[OTHER] * is_kept]
 
 
-def test_a_discussion_longer_than_its_article_goes():
-    article, discussion = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.", f"<p>{OTHER}" * 9
-    page = f"<div>{article}</div><div>{discussion}</div>"
-    assert good_blocks(page) == ["Title", FIRST, SECOND, "End."]
+@pytest.mark.parametrize(("opening", "is_kept"), OPENINGS)
+def test_prose_longer_than_the_titled_part_goes_only_as_comments(opening, is_kept):
+    article, rest = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.", f"<p>{OTHER}" * 9
+    page = f"<div>{article}</div>{opening}{rest}</div>"
+    assert good_blocks(page) == ["Title", FIRST, SECOND, "End.", *[OTHER] * 9 * is_kept]
+
+
+@pytest.mark.parametrize("n_lead_words", [40, 130, 200, 2000])
+@pytest.mark.parametrize("body", [[SECOND] * 3, [SENTENCE] * 4], ids=["long", "medium"])
+def test_an_article_goes_on_after_an_advert_however_long_its_lead(n_lead_words, body):
+    lead, rest = prose(n_lead_words, 0), ["Later.", *body, "End."]
+    page = f"""
+        <div><h1>Title</h1><p>{lead}</div><div class="ad">Buy it now</div>
+        <div><p>{"<p>".join(rest)}<p>{KEYWORDS}<ul>{LINKS}</ul></div><p>All rights reserved
+    """
+    assert good_blocks(page) == ["Title", lead, *rest]
 
 
 def test_a_titled_lead_does_not_hide_the_body_beside_it():
