@@ -54,15 +54,16 @@ _HEADING = re.compile(r"h[1-6]")
 class Element:
     """``box`` is the nearest block-level element, ``furniture`` the nearest marked as not content.
 
-    Either may be the element itself. ``blocks`` are the numbers of the blocks inside it.
+    ``content`` is the nearest marked as content. Each may be the element itself. ``blocks`` are
+    the numbers of the blocks inside it.
     """
 
     tag: str
     parent: Element | None = None
     box: Element | None = None
     furniture: Element | None = None
+    content: Element | None = None
     blocks: range = range(0)
-    in_content: bool = False
     in_title_area: bool = False
     in_link: bool = False
     is_unread: bool = False
@@ -159,8 +160,8 @@ class _BlockReader(HTMLParser):
             parent=parent,
             box=parent.box,
             furniture=parent.furniture,
+            content=parent.content,
             blocks=range(len(self.blocks), len(self.blocks)),
-            in_content=parent.in_content,
             in_title_area=parent.in_title_area,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             is_unread=parent.is_unread or _is_unread(tag, attributes),
@@ -175,13 +176,13 @@ class _BlockReader(HTMLParser):
         """Note whether the tag and names of a block-level element make it furniture or content."""
         marks = _name_words(names, _FURNITURE_WORDS) | _name_words(names, _ADVERT_WORDS)
         marks |= {box.tag} & _FURNITURE_TAGS
-        if marks == {"header"} and box.in_content:
+        if marks == {"header"} and box.content:
             box.in_title_area = True
         elif marks and box.tag not in ("html", "body", "main"):
             box.furniture = box
         has_content_name = any(map(_CONTENT_NAME.fullmatch, names.lower().split()))
         if box.tag in ("article", "main") or has_content_name:
-            box.in_content = True
+            box.content = box
             self.contents.append(box)
 
     def _close(self, tag: str) -> None:

@@ -66,14 +66,19 @@ def main_text(html: str | Column, rules: BlockRules = BlockRules()) -> Column:
 def good_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of one page's good blocks."""
     page = _Page(*split_blocks(html))
-    declared = page.declared_article()
-    in_article = page.covered_by([declared or page.likely_article(rules)])
-    in_prose = page.covered_by([] if declared else page.prose_beside(in_article, rules))
+    in_article = page.covered_by(page.article_parts(rules))
+    in_prose = page.covered_by(page.prose_beside(in_article, rules))
     in_text = [any(flags) for flags in zip(in_article, in_prose)]
+    stretches = [list(run) for _, run in groupby(range(len(in_text)), in_text.__getitem__)]
     labels: dict[int, Label] = {}
-    for is_text, stretch in groupby(declared or range(len(page.blocks)), in_text.__getitem__):
-        labels |= _label_stretch(page, list(stretch), rules, in_article, is_text)
-    return [page.blocks[number].text for number, label in labels.items() if label is Label.GOOD]
+    for stretch in stretches:
+        if in_text[stretch[0]]:
+            labels |= _label_stretch(page, stretch, rules, in_article, in_text=True)
+    for stretch in stretches:
+        if not in_text[stretch[0]]:
+            edges = labels.get(stretch[0] - 1, Label.BAD), labels.get(stretch[-1] + 1, Label.BAD)
+            labels |= _label_stretch(page, stretch, rules, in_article, in_text=False, edges=edges)
+    return [page.blocks[number].text for number in sorted(labels) if labels[number] is Label.GOOD]
 
 
 def _main_texts(pages: pa.Array, rules: BlockRules) -> pa.Array:
@@ -118,11 +123,16 @@ def _nearest_decided(labels: Iterable[Label], edge: Label) -> list[Label]:
 
 
 def _label_stretch(
-    page: "_Page", stretch: list[int], rules: BlockRules, in_article: list[bool], in_text: bool
+    page: "_Page",
+    stretch: list[int],
+    rules: BlockRules,
+    in_article: list[bool],
+    in_text: bool,
+    edges: tuple[Label, Label] = (Label.GOOD, Label.GOOD),
 ) -> dict[int, Label]:
     """Both passes over consecutive blocks, which are all within the text or all outside it.
 
-    An advert within the text is no one's neighbour. The ends of the page are bad neighbours.
+    ``edges`` are the neighbours at both ends. An advert within the text is no one's neighbour.
     """
     own: dict[int, Label] = {}
     for number in stretch:
@@ -130,10 +140,8 @@ def _label_stretch(
             own[number] = _own_label(page.blocks[number], rules, in_article[number])
         elif not in_text:
             own[number] = Label.BAD
-    first_edge = Label.GOOD if in_text or stretch[0] > 0 else Label.BAD
-    last_edge = Label.GOOD if in_text or stretch[-1] + 1 < len(page.blocks) else Label.BAD
-    before = _nearest_decided(own.values(), first_edge)
-    after = _nearest_decided(reversed(own.values()), last_edge)[::-1]
+    before = _nearest_decided(own.values(), edges[0])
+    after = _nearest_decided(reversed(own.values()), edges[1])[::-1]
     return {
         number: _inherited_label(page.blocks[number], own[number], *neighbours, in_text)
         for number, *neighbours in zip(own, before, after)
@@ -162,31 +170,49 @@ class _Page:
             for block in blocks
         ]
         self._mark_comments()
-
-    def declared_article(self) -> range:
-        """The blocks of the best content element, with a title just before it; none if none is."""
-        free_chars = sum(
-            self._chars(range(number, number + 1))
-            for number, is_furniture in enumerate(self.is_furniture)
-            if not is_furniture
-        )
-        # An untitled element with little of the text is a teaser for another page.
+        self._free_chars: Counter[Element | None] = Counter()
+        for number, block in enumerate(blocks):
+            if not self.is_furniture[number]:
+                self._free_chars[block.box.content] += self._chars(range(number, number + 1))
+        self._much_text = self._free_chars.total() / 3
+
+    def article_parts(self, rules: BlockRules) -> list[range]:
+        """The declared parts, and the likely article if it is alone or much text beside them."""
+        declared = self.declared_parts()
+        is_declared = self.covered_by(declared)
+        likely = self.likely_article(is_declared, rules)
+        is_apart = not any(is_declared[likely.start : likely.stop])
+        if not any(declared) or (is_apart and self._chars(likely) >= self._much_text):
+            return [*declared, likely]
+        return declared
+
+    def declared_parts(self) -> list[range]:
+        """The blocks of each content element with a title or much text, and a title just before."""
+        # An untitled element with little of the text may be a teaser for another page.
         candidates = [
             element
             for element in self._contents
-            if self._has_title(element.blocks) or 3 * self._chars(element.blocks) >= free_chars
+            if self._has_title(element.blocks) or self._chars(element.blocks) >= self._much_text
+        ]
+        # An element around an article may only lay out the page, so it needs much text of its own.
+        wrappers = set()
+        for element in reversed(candidates):
+            if element.tag == "article" or element in wrappers:
+                wrappers.add(element.parent.content)
+        return [
+            self._with_title(element.blocks)
+            for element in candidates
+            if element.tag == "article"
+            or element not in wrappers
+            or self._free_chars[element] >= self._much_text
         ]
-        if not candidates:
-            return range(0)
-        best = max(candidates, key=lambda box: (box.tag == "article", self._chars(box.blocks)))
-        return self._with_title(best.blocks)
 
-    def likely_article(self, rules: BlockRules) -> range:
+    def likely_article(self, is_taken: list[bool], rules: BlockRules) -> range:
         """The blocks of the element whose own paragraphs have the most prose, if any has some.
 
         Prose under a title comes first, since a discussion may be longer than its article.
         """
-        prose, siblings = self._paragraphs(rules)
+        prose, siblings = self._paragraphs(is_taken, rules)
 
         def blocks_of(holder: Element) -> range:
             # The body holds the rest of the page too, so there only the paragraphs mark the edges.
@@ -203,7 +229,7 @@ class _Page:
     def prose_beside(self, in_article: list[bool], rules: BlockRules) -> list[range]:
         """The blocks of each element apart from the article whose own paragraphs are prose."""
         taken_before = list(accumulate(in_article, initial=0))
-        prose, _ = self._paragraphs(rules)
+        prose, _ = self._paragraphs(in_article, rules)
         return [
             holder.blocks
             for holder, n_chars in prose.items()
@@ -220,12 +246,15 @@ class _Page:
             steps[part.stop] -= 1
         return [depth > 0 for depth in accumulate(steps[:-1])]
 
-    def _paragraphs(self, rules: BlockRules) -> tuple[Counter[Element], dict[Element, list[int]]]:
-        """Each element's characters of prose, and the numbers of its paragraphs and headings."""
+    def _paragraphs(
+        self, is_taken: list[bool], rules: BlockRules
+    ) -> tuple[Counter[Element], dict[Element, list[int]]]:
+        """Of the blocks not taken, each element's characters of prose and its paragraphs."""
         prose: Counter[Element] = Counter()
         siblings: dict[Element, list[int]] = {}
         for number, block in enumerate(self.blocks):
-            if (block.box.tag == "p" or block.is_heading) and not self.is_furniture[number]:
+            is_free = not (is_taken[number] or self.is_furniture[number])
+            if is_free and (block.box.tag == "p" or block.is_heading):
                 holder = _holder_of(block)
                 siblings.setdefault(holder, []).append(number)
                 if block.box.tag == "h1":

@@ -49,12 +49,42 @@ def test_furniture_goes_and_the_whole_article_stays(wrapper):
     assert good_blocks(page) == ["Title", "Lead.", FIRST, "Short.", KEYWORDS, SECOND, "End."]
 
 
-def test_links_and_teasers_around_an_article_go():
+@pytest.mark.parametrize(("opening", "is_kept"), [("", True), *OPENINGS])
+def test_links_and_teasers_around_an_article_go(opening, is_kept):
     page = f"""
         <article><header><h1>Title</h1><p>By a writer</p></header><p>{FIRST}<p>End.
-        <h3>More</h3><ul>{LINKS}</ul></article><article>Read this next</article><p>{OTHER}
+        <h3>More</h3><ul>{LINKS}</ul></article><article>Read this next</article>
+        {opening}<p>{OTHER}
     """
-    assert good_blocks(page) == ["Title", FIRST, "End."]
+    assert good_blocks(page) == ["Title", FIRST, "End.", *[OTHER] * is_kept]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<main><article>{}</article><div class="article-body">{}</div>{}</main>',
+        "<main><article>{}</article>{}</main>{}",
+        "<article>{}</article><article>{}</article>{}",
+        "<article>{}</article><div>{}</div>{}",
+    ],
+)
+def test_the_body_outside_the_titled_article_element_stays(layout):
+    rest = f"<div>{KEYWORDS}</div><ul>{LINKS}</ul><div>All rights reserved</div>"
+    page = layout.format(f"<h1>Title</h1><p>{FIRST}", f"<p>{SECOND}<p>{OTHER}<p>End.", rest)
+    assert good_blocks(page) == ["Title", FIRST, SECOND, OTHER, "End."]
+
+
+def test_a_story_in_many_small_article_elements_stays():
+    parts = [prose(90, seed) for seed in range(8)]
+    page = "<h1>Title</h1>" + "".join(f"<article><p>{part}</article>" for part in parts)
+    assert good_blocks(page) == ["Title", *parts]
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_a_titled_teaser_does_not_replace_the_story(tag):
+    story = f"<{tag}><h1>Title</h1><p>{FIRST}<p>{KEYWORDS}<p>End.</{tag}>"
+    page = f"<article><h1>Teaser</h1></article>{story}"
+    assert good_blocks(page) == ["Teaser", "Title", FIRST, KEYWORDS, "End."]
 
 
 @pytest.mark.parametrize(("opening", "is_kept"), OPENINGS)
