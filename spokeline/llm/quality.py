@@ -106,6 +106,11 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
+def _pooled(words: np.ndarray) -> np.ndarray:
+    """Word histograms reduced to two bins: all common words, and all others."""
+    return np.stack([words[..., :-1].sum(axis=-1), words[..., -1]], axis=-1)
+
+
 def _has_reference(docs: DataFrame, references: Sequence[LanguageReference]) -> Column:
     """Whether a document's language has a reference. Without a ``lang`` column, any counts."""
     if "lang" not in map(str.lower, docs.columns):
@@ -144,7 +149,11 @@ def _nearest_language(
         by_class = jensen_shannon_distance(class_counts, language.class_shares)
         by_word = jensen_shannon_distance(word_counts, language.word_shares)
         classes_fit = rules.characters.allows(class_counts, by_class)
-        fits |= classes_fit & rules.words.allows(word_counts, by_word)
+        # Two bins vary less by chance, so they show a lack of common words in a short text too.
+        pooled_counts = _pooled(word_counts)
+        by_pool = jensen_shannon_distance(pooled_counts, _pooled(np.array(language.word_shares)))
+        pool_fits = rules.words.allows(pooled_counts, by_pool)
+        fits |= classes_fit & pool_fits & rules.words.allows(word_counts, by_word)
 
         is_nearer = (by_class + by_word < distances.sum(axis=0)) & (batch.n_words > 0)
         names[is_nearer] = language.lang

@@ -106,3 +106,21 @@ def test_base_rules_alone_decide_for_a_language_without_a_reference(spark):
 
     assert kept(docs) == [True] * 7 + [False] * 2
     assert kept(docs.drop("lang")) == [True] * 6 + [False] * 3
+
+
+def test_texts_without_common_words_go_from_the_minimum_length_on(spark):
+    def terse(text):
+        return " ".join(word for n, word in enumerate(text.split()) if len(word) > 5 or n % 3 == 0)
+
+    # Keyword lists, made up for the test.
+    keywords = [word for word in prose(600, 100).split() if len(word) > 5]
+    rows = [(n_words, " ".join(keywords[:n_words]), "en") for n_words in (79, 80, 100, 130)]
+    clean = [(1000 + seed, terse(prose(120 + seed, seed)), "en") for seed in range(60)]
+    references = learn_references(documents(spark, clean).coalesce(1), QualityRules().passes_base)
+    assert not {word.lower().strip(".") for word in keywords[:130]} & {*references[0].common_words}
+
+    docs = documents(spark, rows + clean).coalesce(1)
+    verdicts = sorted(assess_quality(docs, references=references).collect())
+
+    assert not any(row.base_failed for row in verdicts)
+    assert [row.doc_id for row in verdicts if not row.kept] == [80, 100, 130]
