@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from spokeline.models import departures, duration, station_profiles, user_type
+from spokeline.operators.lookup import BROADCAST_LIMIT_SETTING
 from spokeline.operators.trips import timed_trips
 from spokeline.queries import predictions
 from tests.support import ask, assert_same_rows, frame, loaded, rows_of, trip
@@ -46,6 +47,17 @@ def test_a_stored_duration_model_scores_unseen_and_blank_stations(spark, workspa
     assert [seconds for _, seconds in rows_of(scored)] == pytest.approx([100, 900, 300], rel=0.05)
 
 
+def test_a_duration_model_too_large_to_broadcast_scores_the_same(spark, workspace, set_conf):
+    model = workspace.folder("model")
+    rare = [trip(duration=str(60 * number), end=f"Dock {number}") for number in range(10)]
+    earlier = [trip()] * 30 + rare
+    duration.train(timed(spark, earlier), model)
+    later = timed(spark, [*earlier, trip(origin=None, end="New", usertype="?")])
+    expected = duration.score(later, model)
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    assert_same_rows(duration.score(later, model), expected)
+
+
 def test_user_types_are_told_apart(spark, ample_data):
     result = predictions.classify_user_type(spark, ample_data).toArrow()
     held_out = """

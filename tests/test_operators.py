@@ -83,6 +83,35 @@ def test_salting_spreads_identical_rows(spark, many_tasks, set_conf):
     assert sum(tasks) == 10_000 and max(tasks) <= 5000
 
 
+def sort_bytes(plan):
+    """The memory that an executed plan took for sorts ahead of its first shuffle by key."""
+    is_early_sort = plan.nodeName() == "Sort" and "hashpartitioning" not in plan.toString()
+    own = plan.metrics().apply("peakMemory").value() if is_early_sort else 0
+    children = plan.children()
+    return own + sum(sort_bytes(children.apply(index)) for index in range(children.size()))
+
+
+@pytest.mark.parametrize(
+    ("has_text", "used"),
+    [("key > 0", "text"), ("key = 0", "id")],
+    ids=["rows of rare keys", "unused columns"],
+)
+def test_salting_does_not_hold_in_memory(spark, set_conf, has_text, used):
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    n_texts, text_bytes = 30_000, 8_000
+    rows = (
+        spark.range(2 * n_texts, numPartitions=1)
+        .withColumn("key", F.col("id") * (F.col("id") % 2))
+        .withColumn("text", F.when(F.expr(has_text), F.repeat(F.lit("x"), text_bytes)))
+    )
+    totals = [F.count("*"), F.sum(F.octet_length(F.col(used).cast("string")))]
+    result = join_lookup(rows, frame(spark, [(0,)], "key LONG"), ["key"], "left").agg(*totals)
+
+    assert result.collect() == rows.agg(*totals).collect()
+    assert 0 < sort_bytes(result._jdf.queryExecution().executedPlan()) < n_texts * text_bytes / 2
+
+
 def test_a_lookup_is_measured_uncompressed(spark):
     rows = spark.range(1000).withColumn("text", F.lit("x" * 1000))
     assert Lookup.store(rows).size_bytes > 1000 * 1000
