@@ -26,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_RANK = 1 << 31
 _MATCHES_AT_ONCE = 1 << 18
+_IDS_AT_ONCE = 1 << 17
 _MEMORY_MATCHES = 1 << 19
 _LONGEST_REMEMBERED_MATCH = 32
 
@@ -162,11 +163,22 @@ def _tokens_by_id(vocabulary: str) -> pa.Array:
 
 
 def _decode_ids(id_lists: pa.Array, vocabulary: str) -> pa.Array:
+    """Decode a few rows at a time: the offsets of their tokens take many times the text's size."""
+    parts = arrays.balanced_slices(_list_offsets(id_lists), _IDS_AT_ONCE)
+    decoded = [_joined_tokens(id_lists[rows], vocabulary) for rows in parts]
+    return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+
+
+def _list_offsets(id_lists: pa.Array) -> np.ndarray:
+    return arrays.offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _joined_tokens(id_lists: pa.Array, vocabulary: str) -> pa.Array:
     tokens = _tokens_by_id(vocabulary).take(id_lists.flatten())
     if tokens.null_count:
         raise ValueError(f"some ids are null or not in {vocabulary}")
     data, token_offsets = arrays.flat_bytes(tokens)
-    return arrays.binary_array(data, token_offsets[arrays.flat_values(id_lists)[1]])
+    return arrays.binary_array(data, token_offsets[_list_offsets(id_lists)])
 
 
 def _encode_and_decode(texts: pa.Array, vocabulary: str, pattern: str) -> pa.Array:

@@ -8,6 +8,7 @@ already told apart are skipped, and the pass that parts two neighbours gives the
 (Egidi and Manzini, 2017).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,7 +73,7 @@ def merge_transforms(shards: Transforms, depth: int, max_stride: int = 32) -> Me
     ``depth`` and rounded down to a depth that a pass reached, so a stride of 1 makes them exact.
     """
     first_symbols, successor = _invert(shards)
-    jumps = _jumps(successor, max_stride)
+    jumps = _jumps(successor, depth, max_stride)
     interleave = np.argsort(first_symbols, kind="stable")
     position = _inverse(interleave)
     block = np.empty_like(position)
@@ -88,8 +89,7 @@ def merge_transforms(shards: Transforms, depth: int, max_stride: int = 32) -> Me
         if reached == depth or not len(unresolved):
             return MergedTransform(interleave, common_prefix, successor)
 
-        stride = max(step for step in jumps if step <= min(reached, depth - reached))
-        forward, backward = jumps[stride]
+        stride, forward, backward = next(jumps)
         blocks = block[unresolved]
         onward = np.sort(blocks << 32 | position[forward[interleave[unresolved]]]) & _LOW_HALF
         rows = backward[interleave[onward]]
@@ -109,13 +109,24 @@ def _invert(shards: Transforms) -> tuple[np.ndarray, np.ndarray]:
     return preceding[successor], successor
 
 
-def _jumps(successor: np.ndarray, max_stride: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each power of two, the rows that many bytes further on, and that many bytes back."""
-    jumps, stride = {}, 1
-    while stride <= max_stride:
-        jumps[stride] = successor, _inverse(successor)
-        successor, stride = successor[successor], 2 * stride
-    return jumps
+def _jumps(
+    successor: np.ndarray, depth: int, max_stride: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each pass, its stride, the rows that many bytes further on, and that many bytes back.
+
+    They are made when they are due: those of all strides would outweigh the rest of the merge.
+    """
+    reached, stride, forward, backward = 1, 1, successor, _inverse(successor)
+    while reached < depth:
+        longest = min(reached, depth - reached, max_stride)
+        if not stride <= longest < 2 * stride:
+            if stride > longest:
+                stride, forward = 1, successor
+            while 2 * stride <= longest:
+                stride, forward = 2 * stride, forward[forward]
+            backward = _inverse(forward)
+        yield stride, forward, backward
+        reached += stride
 
 
 def _suffix_ranks(text: np.ndarray, starts: np.ndarray, shard: np.ndarray) -> np.ndarray:

@@ -17,7 +17,6 @@ from spokeline.sources.scratch import materialize, release
 
 _TALLY_KEYS = {"lang": pa.string(), "term": pa.string(), "kind": pa.int32(), "share": pa.int32()}
 _TALLIES = "lang STRING, term STRING, kind INT, share INT, n LONG"
-_TALLY_ROWS_AT_ONCE = 1 << 20
 _SHARE_STEPS = 1000
 _REAL_WORD = r"^[\p{L}\p{M}']{1,40}$"
 
@@ -67,17 +66,16 @@ def learn_references(
 
 
 def _tally(batches: Iterator[pa.RecordBatch], is_usable: TextFilter) -> Iterator[dict]:
-    """Per language, counts of terms, and counts of documents by their share of each class."""
-    pending: list[pa.Table] = []
+    """Per language, counts of terms, and counts of documents by their share of each class.
+
+    Each batch is summed on its own. Spark adds up the batches, since it can spill a vocabulary.
+    """
     for rows in batches:
+        tallies: list[pa.Table] = []
         for lang in rows["lang"].unique():
             for batch in text_batches(rows["text"].filter(pc.equal(rows["lang"], lang))):
-                pending += _batch_tallies(lang, batch, is_usable(batch))
-        if sum(map(len, pending)) >= _TALLY_ROWS_AT_ONCE:
-            yield _summed(pending)
-            pending = []
-    if pending:
-        yield _summed(pending)
+                tallies += _batch_tallies(lang, batch, is_usable(batch))
+        yield _summed(tallies)
 
 
 def _batch_tallies(lang: pa.Scalar, batch: TextBatch, is_counted: np.ndarray) -> list[pa.Table]:
