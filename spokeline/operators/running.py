@@ -2,11 +2,13 @@
 
 A plain window sorts each whole group in one task. Here a group is cut into consecutive segments.
 A window runs inside each segment, and a second one, over one summary row per segment, supplies
-what the earlier segments carry in.
+what the earlier segments carry in. Only the segments that get a carry are joined back.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +74,7 @@ def with_running(
     segment_keys = [*keys, segment]
     inside = Window.partitionBy(*segment_keys).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(segment)
-    carries, results = [], []
+    carries, has_carries, results = [], [], []
     for name, running in columns.items():
         carry = f"_carried_{name}"
         part = running.aggregate(running.value)
@@ -83,9 +85,12 @@ def with_running(
             last_segment, result = _PREVIOUS_ROW, running.combine(F.col(carry), local)
         carried_segments = across.rowsBetween(Window.unboundedPreceding, last_segment)
         carries.append(running.aggregate(part).over(carried_segments).alias(carry))
+        has_carries.append(F.col(carry).isNotNull())
         results.append(result.alias(name))
 
+    carried = rows.groupBy(*segment_keys).agg(*carries).where(reduce(or_, has_carries))
+    keyed = rows.where(reduce(and_, [F.col(key).isNotNull() for key in segment_keys]))
     # The window needs this shuffle anyway. Left alone, Spark may broadcast well-compressed rows
     # and run every segment in one task.
-    carried = rows.groupBy(*segment_keys).agg(*carries).hint("shuffle_hash")
-    return rows.join(carried, segment_keys).select(*rows.columns, *results)
+    joined = keyed.join(carried.hint("shuffle_hash"), segment_keys, "left")
+    return joined.select(*rows.columns, *results)

@@ -49,6 +49,33 @@ def test_a_hot_group_is_summed_by_several_tasks(spark, groups, set_conf):
     assert max(tasks.values()) <= len(groups["hot"]) / 2
 
 
+def test_groups_within_one_segment_have_nothing_joined_to_them(spark, groups, capsys):
+    rows = as_rows(spark, groups).withColumn("segment", F.length("key"))
+    counted = with_running(rows, ["key"], ["step"], {"place": running_sum(F.lit(1))}, "segment")
+    assert all(row.place == row.step + 1 for row in counted.collect())
+    counted.explain()
+    # Spark drops a join from the plan when it finds that there is no row to join.
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert "Join" not in executed
+
+
+def test_running_aggregates_skip_null_keys_and_keep_null_values_and_repeats(spark, many_tasks):
+    keyed = [("a", 1, None, 0), ("a", 2, 5, 1), ("a", 2, 5, 1), ("a", 3, None, 4), ("", 1, None, 4)]
+    # A row without a segment is not returned, but counts as the first of its group.
+    unkeyed = [(None, 1, 1, 0), (None, 2, 1, 1), ("a", 0, 1, None)]
+    rows = frame(spark, keyed + unkeyed, f"{ROWS}, segment INT")
+    so_far = running_sum(F.col("value"))
+
+    def run(rows, **columns):
+        return with_running(rows, ["key"], ["step"], columns, "segment").drop("value", "segment")
+
+    sums = [("a", 1, 1), ("a", 2, 6), ("a", 2, 11), ("a", 3, 11), ("", 1, None)]
+    assert_same_rows(run(rows, sum=so_far), sums)
+    totals = [(*row, 11 if row[0] else None) for row in sums]
+    assert_same_rows(run(rows, sum=so_far, total=so_far.whole_group()), totals)
+    assert_same_rows(run(rows.limit(0), sum=so_far), [])
+
+
 def test_percentiles_are_values_at_rounded_up_positions(spark, groups, many_tasks):
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     expected = [
